@@ -68,6 +68,28 @@ class TargetDatabase:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
         self._written.discard(table.lower())
 
+    def owns(self, table: str) -> bool:
+        return table.lower() in self._written
+
+    def commit(self, staged: str, table: str) -> DataFrame:
+        """Put the staged table in place of ``table``.
+
+        A table this run wrote is swapped by renames and then dropped. A table left by an earlier
+        run (for example a partly written one) is overwritten as a whole from the staged rows; its
+        storage is never deleted by hand.
+        """
+        if not self.exists(table):
+            self.rename(staged, table)
+        elif self.owns(table):
+            retired = f"{table}__old"
+            self.rename(table, retired)
+            self.rename(staged, table)
+            self.drop(retired)
+        else:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(table)} SELECT * FROM {self.qualified(staged)}")
+            self.drop(staged)
+        return self.read(table)
+
     def replace(self, table: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Write ``df`` under a new name, run ``check`` on the stored rows, then swap it in.
 
@@ -82,12 +104,4 @@ class TargetDatabase:
         except Exception:
             self.drop(staged)
             raise
-        if self.exists(table):
-            retired = f"{table}__old"
-            self.rename(table, retired)
-            self.rename(staged, table)
-            if retired in self._written:
-                self.drop(retired)
-        else:
-            self.rename(staged, table)
-        return self.read(table)
+        return self.commit(staged, table)
