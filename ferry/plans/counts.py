@@ -29,3 +29,9 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
         "techdoc", "productdocument", "employee", "product", "billofmaterials", "person", "address",
         "businessentityaddress", "emailaddress", "personphone", "salescustomer", "refcode")
 ) + " ORDER BY row_count DESC, table_name"
+
+
+def reconcile_table_counts(source: dict[str, DataFrame], target: dict[str, DataFrame]) -> DataFrame:
+    """Row counts of two sets of tables compared name by name (ignoring case), every difference
+    flagged."""
+    return counts.reconcile_row_counts(counts.table_row_counts(source), counts.table_row_counts(target))

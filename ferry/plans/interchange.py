@@ -135,3 +135,17 @@ EXPORT_ADDRESS_SQL = _records_sql("address")
 LOAD_DOCUMENT_SQL = "SELECT * FROM techdoc"
 LOAD_PERSON_SQL = "SELECT * FROM person"
 LOAD_BILLOFMATERIALS_SQL = "SELECT * FROM billofmaterials"
+
+
+def load_folders(spark: SparkSession, table: str, folders: dict[str, str]) -> DataFrame:
+    """Load each interchange folder into its own fresh target and report ``case, status, rows_loaded``.
+
+    Every record is validated before anything reaches a target; a damaged folder is refused whole,
+    loads nothing and names its failing file in ``failed_file``.
+    """
+    rows = []
+    for case, folder in folders.items():
+        target = TargetDatabase.fresh(spark, f"load_{case}")
+        result = load_table(spark, folder, TABLES[table], target, table, raise_on_error=False)
+        rows.append((case, result.status, result.rows_loaded, result.failed_file))
+    return spark.createDataFrame(rows, "case string, status string, rows_loaded bigint, failed_file string")

@@ -73,12 +73,20 @@ def _total_length(matches: Column) -> Column:
     return F.aggregate(matches, F.lit(0).cast("bigint"), lambda acc, m: acc + F.length(m))
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """``_file, value``: each file of a folder as one whole text value."""
+    return spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), F.col("value"))
+
+
 def parse_interchange(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Typed rows of an interchange folder, bound by position to the spec, plus ``_file`` and
     ``_valid`` (false for a malformed record, or for every record of a file that does not parse to
     its end)."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_file"), F.col("value"))
+    return parse_files(read_files(spark, path), spec)
+
+
+def split_records(files: DataFrame) -> DataFrame:
+    """``_file, _file_ok, record``: the records of whole-file texts, terminators removed."""
     matched = files.select(
         "_file", F.regexp_extract_all("value", F.lit(RECORD_PATTERN), 0).alias("_records"),
         F.length("value").alias("_size"))
@@ -87,16 +95,21 @@ def parse_interchange(spark: SparkSession, path: str, spec: TableSpec) -> DataFr
     # Only the file name and its check travel with each exploded record, never the file's record list.
     records = (checked.select("_file", "_file_ok", F.explode_outer("_records").alias("_match"))
                .where(F.col("_match").isNotNull()))
+    return records.select("_file", "_file_ok", _record_body(F.col("_match")).alias("record"))
+
+
+def parse_files(files: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed rows of whole-file texts (columns ``_file, value``); see ``parse_interchange``."""
     n = len(spec.columns)
-    fields = records.select(
-        "_file", "_file_ok", F.concat(_record_body(F.col("_match")), F.lit(FIELD_SEPARATOR)).alias("_line"),
+    fields = split_records(files).select(
+        "_file", "_file_ok", F.concat(F.col("record"), F.lit(FIELD_SEPARATOR)).alias("_line"),
     ).select(
         "_file", "_file_ok", F.length("_line").alias("_line_size"),
         F.regexp_extract_all("_line", F.lit(FIELD_PATTERN), 0).alias("_fields"),
     )
     decoded, checks = [], []
     for i, c in enumerate(spec.columns):
-        raw = F.col("_fields")[i]
+        raw = F.get(F.col("_fields"), i)
         text = F.substring(raw, F.lit(1), F.length(raw) - 1)
         value, valid = decode_field(text, c)
         decoded.append(value.alias(c.name))
