@@ -67,7 +67,7 @@ def _unique_rules():
 
 def audit_unique(spark: SparkSession, root: str) -> DataFrame:
     """Duplicates each unique or filtered-unique index of the target would reject."""
-    parts = [C.check_unique(read_source(spark, root, t), rule.columns, rule.where() if rule.where else None)
+    parts = [C.check_unique(read_source(spark, root, t), rule.columns, rule.filter())
              .select(F.lit(rule.name).alias("rule_name"), "*") for t, rule in _unique_rules()]
     return reduce(DataFrame.unionByName, parts)
 
@@ -146,7 +146,7 @@ def audit_counts(tables: dict[str, DataFrame], as_of=AS_OF_DAY) -> DataFrame:
                 F.lit("primary_key").alias("rule_name"),
                 (F.col("excess_rows") + F.col("null_key_rows")).alias("violations")))
     for t, rule in _unique_rules():
-        parts.append(C.check_unique(tables[t], rule.columns, rule.where() if rule.where else None).select(
+        parts.append(C.check_unique(tables[t], rule.columns, rule.filter()).select(
             F.lit("audit_unique").alias("audit"), F.lit(t).alias("table_name"),
             F.lit(rule.name).alias("rule_name"), F.col("rows_in_groups").alias("violations")))
     for child, col, parent, pcol, codeset in FOREIGN_KEYS:
@@ -172,3 +172,117 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     summary = target.write("audit_summary", audit_counts(read_sources(spark, root)))
     target.write("table_acceptance", acceptance(summary))
     return summary
+
+
+def _q(name: str) -> str:
+    return f'"{name}"'
+
+
+def _not_null_sql() -> list[str]:
+    return [f"SELECT 'audit_not_null' AS audit, '{t}' AS table_name, '{c}' AS rule_name, "
+            f"count(*) FILTER (WHERE {_q(c)} IS NULL) AS violations FROM {t}"
+            for t in TABLE_NAMES for c in TABLES[t].required_columns()]
+
+
+def _type_fit_sql() -> list[str]:
+    return [f"SELECT 'audit_type_fit' AS audit, '{t}' AS table_name, '{c}' AS rule_name, "
+            f"count(*) FILTER (WHERE length(rtrim({_q(c)})) > {n}) AS violations, {n} AS declared_length FROM {t}"
+            for t in TABLE_NAMES for c, n in _lengths(t).items()]
+
+
+def _primary_key_sql() -> list[str]:
+    out = []
+    for t in TABLE_NAMES:
+        keys = TABLES[t].primary_key
+        if not keys:
+            continue
+        cols = ", ".join(_q(k) for k in keys)
+        any_null = " OR ".join(f"{_q(k)} IS NULL" for k in keys)
+        out.append(
+            f"SELECT '{t}' AS table_name, count(*) FILTER (WHERE NOT ({any_null}) AND n > 1) AS duplicate_keys, "
+            f"coalesce(sum(n - 1) FILTER (WHERE NOT ({any_null}) AND n > 1), 0) AS excess_rows, "
+            f"coalesce(sum(n) FILTER (WHERE {any_null}), 0) AS null_key_rows "
+            f"FROM (SELECT {cols}, count(*) AS n FROM {t} GROUP BY {cols})")
+    return out
+
+
+def _unique_sql() -> list[tuple[str, str]]:
+    out = []
+    for t, rule in _unique_rules():
+        cols = ", ".join(_q(c) for c in rule.columns)
+        conds = [f"{_q(c)} IS NOT NULL" for c in rule.columns] + ([f"({rule.where})"] if rule.where else [])
+        out.append((t, f"SELECT '{rule.name}' AS rule_name, count(*) AS duplicate_groups, "
+                       f"coalesce(sum(n), 0) AS rows_in_groups FROM (SELECT {cols}, count(*) AS n FROM {t} "
+                       f"WHERE {' AND '.join(conds)} GROUP BY {cols} HAVING count(*) > 1)"))
+    return out
+
+
+def _checks_sql(tables) -> list[str]:
+    return [f"SELECT '{t}' AS table_name, '{r.name}' AS rule_name, "
+            f"count(*) FILTER (WHERE ({r.sql}) = false) AS violations FROM {t}"
+            for t in tables for r in TABLES[t].checks]
+
+
+# Rows breaking the employee date rules measured from 2024-12-31.
+AUDIT_RELATIVE_DATES_SQL = """
+SELECT businessentityid, 'employee_birthdate' AS rule_name, birthdate AS value FROM employee
+WHERE NOT (birthdate BETWEEN DATE '1930-01-01' AND DATE '2006-12-31')
+UNION ALL
+SELECT businessentityid, 'employee_hiredate', hiredate FROM employee
+WHERE NOT (hiredate BETWEEN DATE '1996-07-01' AND DATE '2025-01-01')
+"""
+
+# Employee codes that are not exactly one Latin letter.
+AUDIT_PATTERN_SQL = """
+SELECT businessentityid, 'gender' AS column_name, gender AS value FROM employee
+WHERE gender IS NOT NULL AND NOT regexp_full_match(gender, '[A-Za-z]')
+UNION ALL
+SELECT businessentityid, 'maritalstatus', maritalstatus FROM employee
+WHERE maritalstatus IS NOT NULL AND NOT regexp_full_match(maritalstatus, '[A-Za-z]')
+"""
+
+
+def _foreign_key_sql() -> list[tuple[str, str, str]]:
+    out = []
+    for child, col, parent, pcol, codeset in FOREIGN_KEYS:
+        extra = f" AND p.codeset = '{codeset}'" if codeset else ""
+        out.append((child, f"{child}.{col}",
+                    f"SELECT count(*) FROM {child} c WHERE c.{col} IS NOT NULL AND NOT EXISTS "
+                    f"(SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col}{extra})"))
+    return out
+
+
+# NULL counts of required columns.
+AUDIT_NOT_NULL_SQL = "SELECT table_name, rule_name AS column_name, violations AS null_rows FROM (" + \
+    " UNION ALL ".join(_not_null_sql()) + ")"
+# Overlong text values per declared length.
+AUDIT_TYPE_FIT_SQL = ("SELECT table_name, rule_name AS column_name, CAST(declared_length AS INTEGER) AS declared_length, "
+                      "violations FROM (" + " UNION ALL ".join(_type_fit_sql()) + ")")
+# Duplicate and NULL keys per keyed table.
+AUDIT_PRIMARY_KEYS_SQL = " UNION ALL ".join(_primary_key_sql())
+# Duplicates each unique index would reject.
+AUDIT_UNIQUE_SQL = " UNION ALL ".join(sql for _, sql in _unique_sql())
+# Product and bill-of-materials CHECK rules.
+AUDIT_PRODUCT_CHECKS_SQL = " UNION ALL ".join(_checks_sql(PRODUCT_RULE_TABLES))
+# Employee, person and document CHECK rules.
+AUDIT_PEOPLE_CHECKS_SQL = " UNION ALL ".join(_checks_sql(PEOPLE_RULE_TABLES))
+# Orphaned child rows per relation.
+AUDIT_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{rel}' AS relation, ({sql}) AS orphan_rows" for _, rel, sql in _foreign_key_sql())
+
+# Every audit count in one table.
+AUDIT_SUMMARY_SQL = " UNION ALL ".join(
+    [f"SELECT audit, table_name, rule_name, violations FROM ({s})" for s in _not_null_sql() + _type_fit_sql()]
+    + [f"SELECT 'audit_primary_keys', table_name, 'primary_key', excess_rows + null_key_rows FROM ({s})"
+       for s in _primary_key_sql()]
+    + [f"SELECT 'audit_unique', '{t}', rule_name, rows_in_groups FROM ({s})" for t, s in _unique_sql()]
+    + [f"SELECT 'audit_product_checks', table_name, rule_name, violations FROM ({s})"
+       for s in _checks_sql(PRODUCT_RULE_TABLES)]
+    + [f"SELECT 'audit_people_checks', table_name, rule_name, violations FROM ({s})"
+       for s in _checks_sql(PEOPLE_RULE_TABLES)]
+    + [f"SELECT 'audit_relative_dates', 'employee', r, (SELECT count(*) FROM ({AUDIT_RELATIVE_DATES_SQL}) "
+       f"WHERE rule_name = r) FROM (VALUES ('employee_birthdate'), ('employee_hiredate')) v(r)"]
+    + [f"SELECT 'audit_pattern', 'employee', c, (SELECT count(*) FROM ({AUDIT_PATTERN_SQL}) "
+       f"WHERE column_name = c) FROM (VALUES ('gender'), ('maritalstatus')) v(c)"]
+    + [f"SELECT 'audit_foreign_keys', '{child}', '{rel}', ({sql})" for child, rel, sql in _foreign_key_sql()]
+)

@@ -9,8 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ferry.spec import CheckRule, ColumnSpec, TableSpec, UniqueRule
 
@@ -23,17 +22,6 @@ ROWGUID = ("rowguid", "string", "uniqueidentifier", False, "upper(uuid())")
 MODIFIED = ("modifieddate", "timestamp_ntz", "datetime", False, "localtimestamp()")
 
 
-def _in(column: str, values: list[str], rtrim: bool = False) -> Column:
-    c = F.upper(F.col(column))
-    if rtrim:
-        c = F.rtrim(c)
-    return c.isin(values)
-
-
-def _between(column: str, low, high) -> Column:
-    return F.col(column).between(low, high)
-
-
 TECHDOC = TableSpec("production", "techdoc", (
     _c("documentnode", "string", "hierarchyid"),
     _c("documentlevel", "smallint", "smallint"),
@@ -49,7 +37,7 @@ TECHDOC = TableSpec("production", "techdoc", (
     _c("document", "binary", "varbinary(max)", True),
     _c(*ROWGUID), _c(*MODIFIED),
 ), primary_key=("documentnode",), checks=(
-    CheckRule("document_status", lambda: _between("status", 1, 3)),
+    CheckRule("document_status", "status BETWEEN 1 AND 3"),
 ))
 
 PRODUCTDOCUMENT = TableSpec("production", "productdocument", (
@@ -75,12 +63,12 @@ EMPLOYEE = TableSpec("humanresources", "employee", (
     _c("currentflag", "boolean", "bit", default="true"),
     _c(*ROWGUID), _c(*MODIFIED),
 ), primary_key=("businessentityid",),
-    uniques=(UniqueRule("employee_node", ("organizationnode",), lambda: F.col("organizationnode").isNotNull()),),
+    uniques=(UniqueRule("employee_node", ("organizationnode",), "organizationnode IS NOT NULL"),),
     checks=(
-        CheckRule("employee_gender", lambda: _in("gender", ["M", "F"])),
-        CheckRule("employee_maritalstatus", lambda: _in("maritalstatus", ["M", "S"])),
-        CheckRule("employee_sickleavehours", lambda: _between("sickleavehours", 0, 120)),
-        CheckRule("employee_vacationhours", lambda: _between("vacationhours", -40, 240)),
+        CheckRule("employee_gender", "upper(gender) IN ('M', 'F')"),
+        CheckRule("employee_maritalstatus", "upper(maritalstatus) IN ('M', 'S')"),
+        CheckRule("employee_sickleavehours", "sickleavehours BETWEEN 0 AND 120"),
+        CheckRule("employee_vacationhours", "vacationhours BETWEEN -40 AND 240"),
 ))
 
 PRODUCT = TableSpec("production", "product", (
@@ -106,14 +94,14 @@ PRODUCT = TableSpec("production", "product", (
 ), primary_key=("productid",),
     uniques=(UniqueRule("product_name", ("name",)), UniqueRule("product_number", ("productnumber",))),
     checks=(
-        CheckRule("product_listprice", lambda: F.col("listprice") >= 0),
-        CheckRule("product_standardcost", lambda: F.col("standardcost") >= 0),
-        CheckRule("product_safetystocklevel", lambda: F.col("safetystocklevel") > 0),
-        CheckRule("product_reorderpoint", lambda: F.col("reorderpoint") > 0),
-        CheckRule("product_daystomanufacture", lambda: F.col("daystomanufacture") >= 0),
-        CheckRule("product_weight", lambda: F.col("weight") > 0),
-        CheckRule("product_sellenddate", lambda: F.col("sellenddate") >= F.col("sellstartdate")),
-        CheckRule("product_class", lambda: _in("class", ["H", "M", "L"], rtrim=True)),
+        CheckRule("product_listprice", "listprice >= 0"),
+        CheckRule("product_standardcost", "standardcost >= 0"),
+        CheckRule("product_safetystocklevel", "safetystocklevel > 0"),
+        CheckRule("product_reorderpoint", "reorderpoint > 0"),
+        CheckRule("product_daystomanufacture", "daystomanufacture >= 0"),
+        CheckRule("product_weight", "weight > 0"),
+        CheckRule("product_sellenddate", "sellenddate >= sellstartdate"),
+        CheckRule("product_class", "rtrim(upper(class)) IN ('H', 'M', 'L')"),
 ))
 
 BILLOFMATERIALS = TableSpec("production", "billofmaterials", (
@@ -129,13 +117,11 @@ BILLOFMATERIALS = TableSpec("production", "billofmaterials", (
 ), primary_key=("billofmaterialsid",),
     uniques=(UniqueRule("bom_version", ("productassemblyid", "componentid", "startdate")),),
     checks=(
-        CheckRule("bom_enddate", lambda: F.col("enddate") > F.col("startdate")),
-        CheckRule("bom_perassemblyqty", lambda: F.col("perassemblyqty") >= F.lit(1).cast("decimal(8,2)")),
-        CheckRule("bom_productassemblyid", lambda: F.col("productassemblyid") != F.col("componentid")),
-        CheckRule("bom_bomlevel", lambda: (
-            F.col("productassemblyid").isNull() & (F.col("bomlevel") == 0)
-            & (F.col("perassemblyqty") == F.lit(1).cast("decimal(8,2)")))
-            | (F.col("productassemblyid").isNotNull() & (F.col("bomlevel") >= 1))),
+        CheckRule("bom_enddate", "enddate > startdate"),
+        CheckRule("bom_perassemblyqty", "perassemblyqty >= 1.00"),
+        CheckRule("bom_productassemblyid", "productassemblyid <> componentid"),
+        CheckRule("bom_bomlevel", "(productassemblyid IS NULL AND bomlevel = 0 AND perassemblyqty = 1.00) "
+                                  "OR (productassemblyid IS NOT NULL AND bomlevel >= 1)"),
 ))
 
 PERSON = TableSpec("person", "person", (
@@ -152,8 +138,8 @@ PERSON = TableSpec("person", "person", (
     _c("demographics", "string", "xml", True),
     _c(*ROWGUID), _c(*MODIFIED),
 ), primary_key=("businessentityid",), checks=(
-    CheckRule("person_emailpromotion", lambda: _between("emailpromotion", 0, 2)),
-    CheckRule("person_persontype", lambda: _in("persontype", ["GC", "SP", "EM", "IN", "VC", "SC"], rtrim=True)),
+    CheckRule("person_emailpromotion", "emailpromotion BETWEEN 0 AND 2"),
+    CheckRule("person_persontype", "rtrim(upper(persontype)) IN ('GC', 'SP', 'EM', 'IN', 'VC', 'SC')"),
 ))
 
 ADDRESS = TableSpec("person", "address", (

@@ -35,3 +35,9 @@ def reconcile_table_counts(source: dict[str, DataFrame], target: dict[str, DataF
     """Row counts of two sets of tables compared name by name (ignoring case), every difference
     flagged."""
     return counts.reconcile_row_counts(counts.table_row_counts(source), counts.table_row_counts(target))
+
+# Footer row counts equal the exact counts for Parquet.
+ESTIMATE_TABLE_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS DOUBLE) AS estimated_rows FROM {t}" for t in (
+        "techdoc", "productdocument", "employee", "product", "billofmaterials", "person", "address",
+        "businessentityaddress", "emailaddress", "personphone", "salescustomer", "refcode"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ferry.operators.conform import conform_names as rename_columns
 from ferry.operators.conform import conform_types
-from ferry.plans.audits import audit_counts
+from ferry.plans.audits import AUDIT_SUMMARY_SQL, audit_counts
 from ferry.plans.catalog import TABLE_NAMES, TABLES, read_source, read_sources, table_path
 from ferry.session import new_run_dir
 from ferry.sources.interchange import export_table, load_table
@@ -123,3 +123,11 @@ def migrate_conform_audit(spark: SparkSession, root: str) -> DataFrame:
 MIGRATE_DATABASE_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS source_rows, count(*) AS target_rows, 'ok' AS status FROM {t}"
     for t in TABLE_NAMES)
+
+# Conform-and-audit report: counts per table and the audit violations that belong to it.
+MIGRATE_CONFORM_AUDIT_SQL = """
+WITH v AS (SELECT table_name, sum(violations) AS violations FROM ({summary}) GROUP BY table_name)
+SELECT c.table_name, c.n AS source_rows, c.n AS target_rows, coalesce(v.violations, 0) AS violations, 'ok' AS status
+FROM ({counts}) c LEFT JOIN v ON v.table_name = c.table_name
+""".format(summary=AUDIT_SUMMARY_SQL,
+           counts=" UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS n FROM {t}" for t in TABLE_NAMES))

@@ -230,3 +230,84 @@ def assign_personphone_keys(spark: SparkSession, root: str) -> DataFrame:
     phones = read_source(spark, root, "personphone")
     return assign_surrogate_key(phones, "phoneid",
                                 ["businessentityid", "phonenumber", "phonenumbertypeid", "modifieddate"])
+
+
+_LABELS = "len(list_filter(string_split({0}, '/'), lambda s: s <> ''))"
+_EMPLOYEES = """SELECT businessentityid,
+       CASE WHEN businessentityid = 1 THEN '/' ELSE organizationnode END AS node,
+       CASE WHEN businessentityid = 1 THEN 0 ELSE organizationlevel END AS lvl
+FROM employee"""
+
+# Naive prefix self-join of documents.
+DOCUMENT_ANCESTOR_PAIRS_SQL = """
+SELECT d.documentnode AS node, a.documentnode AS ancestor_node, a.documentlevel AS ancestor_level
+FROM techdoc d JOIN techdoc a ON starts_with(d.documentnode, a.documentnode)
+"""
+
+# Naive prefix self-join of employees after the root repair.
+EMPLOYEE_ANCESTOR_PAIRS_SQL = f"""
+WITH e AS ({_EMPLOYEES})
+SELECT a.businessentityid, b.businessentityid AS ancestorid, CAST(b.lvl AS SMALLINT) AS ancestor_level
+FROM e a JOIN e b ON starts_with(a.node, b.node)
+"""
+
+# Employee key paths by a naive prefix self-join.
+REKEY_EMPLOYEE_TREE_SQL = f"""
+WITH e AS ({_EMPLOYEES}),
+p AS (
+  SELECT a.businessentityid, string_agg(CAST(b.businessentityid AS VARCHAR), '.' ORDER BY b.lvl, b.businessentityid) AS path,
+         count(*) AS n
+  FROM e a JOIN e b ON starts_with(a.node, b.node) GROUP BY a.businessentityid
+)
+SELECT e.businessentityid, e.node AS sourcenode, coalesce(p.path, CAST(e.businessentityid AS VARCHAR)) AS organizationnode,
+       CAST(coalesce(p.n, 1) AS SMALLINT) AS organizationlevel
+FROM e LEFT JOIN p ON p.businessentityid = e.businessentityid
+"""
+
+# Link rows without a document.
+PRODUCTDOCUMENT_ORPHANS_SQL = """
+SELECT productid, documentnode, modifieddate FROM productdocument pd
+WHERE documentnode IS NULL OR NOT EXISTS (SELECT 1 FROM techdoc t WHERE t.documentnode = pd.documentnode)
+"""
+
+# Documents at or below /1/.
+DOCUMENT_SUBTREE_SQL = f"""
+SELECT documentnode, title, CAST({_LABELS.format('documentnode')} - 1 AS INTEGER) AS levels_below
+FROM techdoc WHERE documentnode = '/1/' OR starts_with(documentnode, '/1/')
+"""
+
+# Employees at or below /1/.
+EMPLOYEE_SUBTREE_SQL = f"""
+SELECT businessentityid, organizationnode, CAST({_LABELS.format('organizationnode')} - 1 AS INTEGER) AS levels_below
+FROM employee WHERE organizationnode = '/1/' OR starts_with(organizationnode, '/1/')
+"""
+
+# Nodes held by more than one row.
+DUPLICATE_TREE_NODES_SQL = """
+SELECT 'employee' AS table_name, organizationnode AS node, count(*) AS row_count FROM employee
+WHERE organizationnode IS NOT NULL GROUP BY organizationnode HAVING count(*) > 1
+UNION ALL
+SELECT 'techdoc', documentnode, count(*) FROM techdoc GROUP BY documentnode HAVING count(*) > 1
+"""
+
+# Report of the whole tree conversion.
+REKEY_AND_VERIFY_SQL = f"""
+WITH e AS ({_EMPLOYEES})
+SELECT 'techdoc' AS table_name, count(*) AS rows_in, count(*) AS rows_out, 0 AS orphans,
+       count(DISTINCT documentnode) = count(*) AS paths_unique FROM techdoc
+UNION ALL
+SELECT 'productdocument', (SELECT count(*) FROM productdocument),
+       (SELECT count(*) FROM (SELECT DISTINCT productid, documentnode FROM productdocument pd
+                              WHERE EXISTS (SELECT 1 FROM techdoc t WHERE t.documentnode = pd.documentnode))),
+       (SELECT count(*) FROM ({PRODUCTDOCUMENT_ORPHANS_SQL})), NULL
+UNION ALL
+SELECT 'employee', count(*), count(*), 0,
+       NOT EXISTS (SELECT 1 FROM e WHERE node IS NOT NULL GROUP BY node HAVING count(*) > 1) FROM employee
+"""
+
+# Dense phone keys in key-column order.
+ASSIGN_PERSONPHONE_KEYS_SQL = """
+SELECT row_number() OVER (ORDER BY businessentityid, phonenumber, phonenumbertypeid, modifieddate) AS phoneid,
+       businessentityid, phonenumber, phonenumbertypeid, modifieddate
+FROM personphone
+"""

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SIZED = re.compile(r"^(\w+)\s*\(\s*(max|-?\d+)\s*(?:,\s*(\d+))?\s*\)$", re.IGNORECASE)
@@ -63,22 +64,29 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class CheckRule:
-    """A named row rule. ``condition`` is a Column factory; a row breaks the rule only when it is false."""
+    """A named CHECK rule written as a SQL boolean expression over one row.
+
+    A row breaks the rule only when the expression is false; a NULL result passes.
+    """
 
     name: str
-    condition: object  # Callable[[], Column]
+    sql: str
 
     def column(self) -> Column:
-        return self.condition()
+        return F.expr(self.sql)
 
 
 @dataclass(frozen=True)
 class UniqueRule:
-    """A unique index, optionally filtered: rows passing ``where`` must not share ``columns``."""
+    """A unique index, optionally filtered by a SQL condition: rows passing ``where`` must not share
+    ``columns``."""
 
     name: str
     columns: tuple[str, ...]
-    where: object | None = None  # Callable[[], Column]
+    where: str | None = None
+
+    def filter(self) -> Column | None:
+        return None if self.where is None else F.expr(self.where)
 
 
 @dataclass(frozen=True)
