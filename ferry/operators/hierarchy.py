@@ -29,13 +29,15 @@ def ancestor_pairs(df: DataFrame, key: str, node: str, level: str, ancestors: Da
 
 def build_key_paths(df: DataFrame, key: str, node: str, level: str) -> DataFrame:
     """``node, key_path``: for each distinct non-NULL node, the keys of all rows whose node is a prefix
-    of it, ordered by their level and then key. Absent ancestors are simply not found."""
+    of it, ordered by their level (NULL levels last) and then key. Absent ancestors are simply not
+    found."""
     nodes = df.where(F.col(node).isNotNull()).select(node).distinct()
     anc = df.where(F.col(node).isNotNull()).select(
         F.col(node).alias("anc_node"), F.col(level).alias("anc_level"), F.col(key).alias("anc_key"))
     chains = (nodes.select(node, F.explode(path_prefixes(node)).alias("anc_node"))
               .join(anc, "anc_node")
-              .groupBy(node).agg(F.array_sort(F.collect_list(F.struct("anc_level", "anc_key"))).alias("chain")))
+              .groupBy(node).agg(F.array_sort(F.collect_list(
+                  F.struct(F.col("anc_level").isNull().alias("no_level"), "anc_level", "anc_key"))).alias("chain")))
     return chains.select(node, F.transform("chain", lambda s: s["anc_key"]).alias("key_path"))
 
 

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -32,17 +33,28 @@ def root():
 @pytest.fixture(scope="session")
 def duck(root):
     con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
     for name in TABLE_NAMES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(root, name + '.parquet')}')")
     return con
 
 
+def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
 def rows_of(df):
-    return sorted((tuple(r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
 
 
 def same_rows(df, con, sql):
     got = rows_of(df)
-    expected = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=repr)
+    expected = sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
     assert len(got) == len(expected)
     assert got == expected
