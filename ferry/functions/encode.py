@@ -50,3 +50,32 @@ def encode_value(spec: ColumnSpec) -> Column:
 def encode_record(spec: TableSpec) -> Column:
     """The whole row as one interchange record, without its line terminator."""
     return F.concat_ws(FIELD_SEPARATOR, *[encode_value(c) for c in spec.columns])
+
+
+def _encode_class(df, spec: TableSpec, wanted) -> "DataFrame":
+    cols = []
+    for c in df.columns:
+        cs = spec.column(c)
+        cols.append(encode_value(cs).alias(c) if wanted(cs) else F.col(c))
+    return df.select(*cols)
+
+
+def encode_text_columns(df, spec: TableSpec):
+    """Quote every text and XML column (NULL becomes bare ``null``); other columns are unchanged."""
+    return _encode_class(df, spec, lambda c: c.is_quoted_text)
+
+
+def encode_timestamp_columns(df, spec: TableSpec):
+    """Write every timestamp column as ``yyyy-MM-dd HH:mm:ss.SSS`` text or ``null``."""
+    return _encode_class(df, spec, lambda c: c.dtype.lower().startswith("timestamp"))
+
+
+def encode_binary_columns(df, spec: TableSpec):
+    """Write every binary and geography column as ``\\x`` plus lower-case hex, or ``null``."""
+    return _encode_class(df, spec, lambda c: c.dtype.lower() == "binary" or c.base_type in BINARY_TYPES)
+
+
+def encode_scalar_columns(df, spec: TableSpec):
+    """Write numbers, booleans, dates, GUIDs and tree paths as bare text, or ``null``."""
+    return _encode_class(df, spec, lambda c: not c.is_quoted_text and c.dtype.lower() != "binary"
+                         and not c.dtype.lower().startswith("timestamp"))

@@ -141,6 +141,31 @@ def count_orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> Data
             .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows")))
 
 
+def count_orphans_by_parent(children: Sequence[tuple[str, DataFrame, str, str | None]], parent_keys: DataFrame,
+                           key: str, group: str | None = None) -> DataFrame:
+    """``relation, orphan_rows`` for several relations that share one parent table.
+
+    ``children`` holds ``(relation, child, column, group_value)``. Each child is reduced to one row
+    per distinct reference with its row count, the children are stacked, and one anti join against the
+    parent's keys (on ``key``, and on ``group`` when the parent holds several key sets, such as the
+    code sets of a code table) finds the orphans of all of them. The parent is read and shuffled once,
+    however many relations point at it.
+    """
+    parts = []
+    for relation, child, column, group_value in children:
+        refs = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(F.count("*").alias("n"))
+        parts.append(refs.select(F.lit(relation).alias("relation"), F.lit(group_value).alias("_group"), "_ref", "n"))
+    stacked = reduce(DataFrame.unionByName, parts)
+    keys = parent_keys.select(F.col(group).alias("_group") if group else F.lit(None).cast("string").alias("_group"),
+                              F.col(key).alias("_ref"))
+    on = ["_group", "_ref"] if group else ["_ref"]
+    if not group:
+        stacked = stacked.drop("_group")
+        keys = keys.drop("_group")
+    return (stacked.join(keys.distinct() if group else keys, on, "left_anti")
+            .groupBy("relation").agg(F.sum("n").cast("bigint").alias("orphan_rows")))
+
+
 def guard_deletes(current: DataFrame, proposed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys of ``current`` that ``proposed`` lacks: the rows a write of ``proposed`` would delete."""
     return current.select(*keys).join(proposed.select(*keys), list(keys), "left_anti")

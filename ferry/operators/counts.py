@@ -91,3 +91,38 @@ def reconcile_row_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     return joined.select("table_name", F.col("source_rows").cast("bigint"), F.col("target_rows").cast("bigint"),
                          (F.col("target_rows") - F.col("source_rows")).cast("bigint").alias("difference"),
                          status.alias("status"))
+
+
+def table_fingerprint(df: DataFrame) -> DataFrame:
+    """One row: ``rows`` and two sums of 64-bit row hashes over all columns.
+
+    The sums do not depend on row order or partitioning and count repeated rows each time, so two
+    tables with equal fingerprints hold the same multiset of rows except with negligible probability.
+    Sums are taken as decimals, which cannot overflow.
+    """
+    cols = [F.col(c) for c in df.columns]
+    return df.agg(
+        F.count("*").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(20,0)")), F.lit(0)).cast("decimal(38,0)").alias("h1"),
+        F.coalesce(F.sum(F.xxhash64(F.lit("ferry"), *cols).cast("decimal(20,0)")), F.lit(0))
+        .cast("decimal(38,0)").alias("h2"),
+    )
+
+
+def reconcile_contents(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, source_rows, target_rows, status`` per table on either side (names compared in
+    lower case): ``match`` when counts and fingerprints agree, ``changed`` otherwise, or
+    ``missing_in_target`` / ``missing_in_source``."""
+    def prints(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
+        parts = [table_fingerprint(df).select(F.lit(name.lower()).alias("table_name"), "*")
+                 for name, df in tables.items()]
+        return reduce(DataFrame.unionByName, parts).select(
+            "table_name", *[F.col(c).alias(f"{tag}_{c}") for c in ("rows", "h1", "h2")])
+
+    joined = prints(source, "s").join(prints(target, "t"), "table_name", "full_outer")
+    same = ((F.col("s_rows") == F.col("t_rows")) & (F.col("s_h1") == F.col("t_h1")) & (F.col("s_h2") == F.col("t_h2")))
+    status = (F.when(F.col("t_rows").isNull(), "missing_in_target")
+              .when(F.col("s_rows").isNull(), "missing_in_source")
+              .when(same, "match").otherwise("changed"))
+    return joined.select("table_name", F.col("s_rows").alias("source_rows"), F.col("t_rows").alias("target_rows"),
+                         status.alias("status"))

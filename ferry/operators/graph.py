@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ferry.session import materialize
@@ -64,8 +64,9 @@ def traverse_edges(edges: DataFrame, starts: DataFrame, src: str, dst: str,
             frontier.alias("f").join(edges.alias("e"), F.col("f.node") == F.col(f"e.{src}"))
             .select("f.start", F.lit(depth).alias("depth"), "f.n_paths", *[F.col(f"e.{c}") for c in edge_cols])
         )
-        level = materialize(level)
-        if level.isEmpty():
+        seen = Observation(f"level_{depth}")
+        level = materialize(level.observe(seen, F.count(F.lit(1)).alias("rows")))
+        if seen.get["rows"] == 0:
             break
         if depth > max_depth:
             raise CycleError(f"traversal passed {max_depth} levels; the graph has a reachable cycle")

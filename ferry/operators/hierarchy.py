@@ -8,7 +8,7 @@ root prefix, shared by every row, is a hot key that adaptive skew handling split
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ferry.functions.paths import dotted_path, is_under, label_count, path_prefixes
@@ -71,3 +71,40 @@ def duplicate_nodes(df: DataFrame, node: str) -> DataFrame:
     """``node, row_count`` for non-NULL nodes held by two or more rows."""
     return (df.where(F.col(node).isNotNull()).groupBy(F.col(node).alias("node"))
             .agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1))
+
+
+def remap_foreign_key(child: DataFrame, parent: DataFrame, natural_key: str, new_key: str,
+                      parent_natural_key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Swap a child's natural reference (for example a document path) for the parent's surrogate key.
+
+    Returns ``(remapped, orphans)``: the inner join, and the child rows whose reference is NULL or
+    matches no parent, which the inner join drops.
+    """
+    pkey = parent_natural_key or natural_key
+    keys = parent.select(F.col(pkey).alias(natural_key), F.col(new_key))
+    remapped = child.join(keys, natural_key)
+    orphans = child.join(keys.select(natural_key), natural_key, "left_anti")
+    return remapped, orphans
+
+
+def rekey_hierarchy(df: DataFrame, node: str, level: str, key: str | None = None, path: str | None = None,
+                    root: Column | None = None, root_node: str = "/") -> DataFrame:
+    """The whole tree conversion: optional surrogate keys, root repair, key paths, new levels.
+
+    ``key`` names an existing key column; when it is None a dense key ``id`` is generated. ``root``
+    selects the row to repair as the root (node ``root_node``, level 0) before paths are built. The
+    result keeps every column, replaces ``node`` by the dotted key path (the old value moves to
+    ``source_<node>``) and ``level`` by the number of labels in it.
+    """
+    from ferry.operators.keys import assign_surrogate_key
+    from ferry.operators.mutate import update_where
+
+    if key is None:
+        df = assign_surrogate_key(df, "id")
+        key = "id"
+    if root is not None:
+        df = update_where(df, root, {node: F.lit(root_node), level: F.lit(0)})
+    paths = rekey_paths(df, key, node, level)
+    out = paths.withColumn(f"source_{node}", F.col(node)).withColumn(node, F.col("new_path")) \
+        .withColumn(level, F.col("new_level"))
+    return out.drop("new_path", "new_level") if path is None else out.withColumnRenamed("new_path", path)

@@ -98,22 +98,27 @@ def audit_pattern(spark: SparkSession, root: str) -> DataFrame:
     return C.check_pattern(read_source(spark, root, "employee"), "businessentityid", CODE_COLUMNS, CODE_PATTERN)
 
 
-def _parent_keys(tables: dict[str, DataFrame], parent: str, column: str, codeset: str | None) -> DataFrame:
-    df = tables[parent]
-    if codeset is not None:
-        df = df.where(F.col("codeset") == codeset)
-    return df.select(column)
+def foreign_key_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``relation, child_table, orphan_rows`` for every relation, zero included; one anti join per
+    parent table."""
+    spark = next(iter(tables.values())).sparkSession
+    by_parent: dict[tuple[str, str], list] = {}
+    for child, col, parent, pcol, codeset in FOREIGN_KEYS:
+        by_parent.setdefault((parent, pcol), []).append((f"{child}.{col}", tables[child], col, codeset))
+    parts = []
+    for (parent, pcol), children in by_parent.items():
+        grouped = any(codeset for *_, codeset in children)
+        parts.append(C.count_orphans_by_parent(children, tables[parent], pcol, "codeset" if grouped else None))
+    found = reduce(DataFrame.unionByName, parts)
+    names = spark.createDataFrame([(f"{c}.{col}", c) for c, col, *_ in FOREIGN_KEYS],
+                                  "relation string, child_table string")
+    return names.join(found, "relation", "left").select(
+        "relation", "child_table", F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"))
 
 
 def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Child rows whose reference finds no parent, for every relation without a foreign key."""
-    tables = read_sources(spark, root)
-    parts = [
-        C.count_orphans(tables[child], col, _parent_keys(tables, parent, pcol, codeset))
-        .select(F.lit(f"{child}.{col}").alias("relation"), "orphan_rows")
-        for child, col, parent, pcol, codeset in FOREIGN_KEYS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return foreign_key_counts(read_sources(spark, root)).select("relation", "orphan_rows")
 
 
 def _row_rules(table: str, as_of) -> list[tuple[tuple[str, str], Column]]:
@@ -149,10 +154,9 @@ def audit_counts(tables: dict[str, DataFrame], as_of=AS_OF_DAY) -> DataFrame:
         parts.append(C.check_unique(tables[t], rule.columns, rule.filter()).select(
             F.lit("audit_unique").alias("audit"), F.lit(t).alias("table_name"),
             F.lit(rule.name).alias("rule_name"), F.col("rows_in_groups").alias("violations")))
-    for child, col, parent, pcol, codeset in FOREIGN_KEYS:
-        parts.append(C.count_orphans(tables[child], col, _parent_keys(tables, parent, pcol, codeset)).select(
-            F.lit("audit_foreign_keys").alias("audit"), F.lit(child).alias("table_name"),
-            F.lit(f"{child}.{col}").alias("rule_name"), F.col("orphan_rows").alias("violations")))
+    parts.append(foreign_key_counts(tables).select(
+        F.lit("audit_foreign_keys").alias("audit"), F.col("child_table").alias("table_name"),
+        F.col("relation").alias("rule_name"), F.col("orphan_rows").alias("violations")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -169,8 +173,9 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     a fresh target database and returns the stored summary.
     """
     target = TargetDatabase.fresh(spark, "audit_summary")
-    summary = target.write("audit_summary", audit_counts(read_sources(spark, root)))
-    target.write("table_acceptance", acceptance(summary))
+    # One row per rule: the size depends on the rule set, not on the data, so one file is enough.
+    summary = target.write("audit_summary", audit_counts(read_sources(spark, root)).coalesce(1))
+    target.write("table_acceptance", acceptance(summary).coalesce(1))
     return summary
 
 

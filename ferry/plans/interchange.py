@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ferry.operators.counts import reconcile_contents
 from ferry.plans.catalog import TABLES, read_source
 from ferry.session import new_run_dir
 from ferry.sources.interchange import encode_table, export_table, load_table
@@ -67,8 +68,8 @@ def export_address(spark: SparkSession, root: str) -> DataFrame:
 def round_trip(spark: SparkSession, root: str, table: str, line_seps=("\n",)) -> DataFrame:
     """Export a table, load the folder back into a typed target table, and return the stored rows.
 
-    With several record terminators, each folder is loaded and the results must be equal as
-    multisets.
+    With several record terminators, each folder is loaded and the results must hold the same rows
+    (equal counts and content fingerprints).
     """
     target = TargetDatabase.fresh(spark, f"load_{table}")
     out_dir = new_run_dir(spark, "interchange")
@@ -78,8 +79,10 @@ def round_trip(spark: SparkSession, root: str, table: str, line_seps=("\n",)) ->
         name = table if i == 0 else f"{table}_variant{i}"
         load_table(spark, folder, TABLES[table], target, name)
         current = target.read(name)
-        if loaded is not None and (loaded.exceptAll(current).count() or current.exceptAll(loaded).count()):
-            raise RoundTripError(f"{table}: loads with different record terminators differ")
+        if loaded is not None:
+            check = reconcile_contents({table: loaded}, {table: current}).first()
+            if check["status"] != "match":
+                raise RoundTripError(f"{table}: loads with different record terminators differ")
         loaded = loaded if loaded is not None else current
     return loaded
 

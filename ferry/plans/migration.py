@@ -7,7 +7,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor, as_completed
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators.conform import conform_names as rename_columns
@@ -15,6 +15,7 @@ from ferry.operators.conform import conform_types
 from ferry.plans.audits import AUDIT_SUMMARY_SQL, audit_counts
 from ferry.plans.catalog import TABLE_NAMES, TABLES, read_source, read_sources, table_path
 from ferry.session import new_run_dir
+from ferry.operators.counts import reconcile_contents
 from ferry.sources.interchange import export_table, load_table
 from ferry.sources.target import TargetDatabase
 
@@ -38,17 +39,16 @@ def list_base_tables(spark: SparkSession, root: str, names: list[str] | None = N
 
 
 def migrate_table(spark: SparkSession, root: str, table: str, target: TargetDatabase, folder: str) -> tuple:
-    """Export one table, load it into ``target`` and compare counts. Returns a report row; a failure is
-    reported, not raised, so other tables carry on."""
+    """Export one table, load it into ``target`` and compare counts. Both counts are taken while the
+    rows are written, so no extra pass is made. Returns a report row; a failure is reported, not
+    raised, so other tables carry on."""
     try:
-        source = read_source(spark, root, table)
-        source_rows = source.count()
         path = os.path.join(folder, table)
-        export_table(source, TABLES[table], path)
+        source_rows = export_table(read_source(spark, root, table), TABLES[table], path)
         result = load_table(spark, path, TABLES[table], target, table, raise_on_error=False)
         if result.status != "loaded":
             return (table, source_rows, None, "failed")
-        target_rows = target.read(table).count()
+        target_rows = result.rows_loaded
         return (table, source_rows, target_rows, "ok" if target_rows == source_rows else "failed")
     except Exception:
         return (table, None, None, "failed")
@@ -104,16 +104,20 @@ def migrate_conform_audit(spark: SparkSession, root: str) -> DataFrame:
     """
     target = TargetDatabase.fresh(spark, "migrate_conform_audit")
     sources = read_sources(spark, root)
-    audits = target.write("audit_summary", audit_counts(sources))
+    audits = target.write("audit_summary", audit_counts(sources).coalesce(1))
     violations = {r["table_name"]: r["v"] for r in
                   audits.groupBy("table_name").agg(F.sum("violations").alias("v")).collect()}
-    rows = []
-    for table in TABLE_NAMES:
+
+    def move(table: str) -> tuple:
+        seen = Observation(f"conform_{table}")
         conformed = rename_columns(conform_types(sources[table], TABLES[table]))
-        written = target.write(table, conformed)
-        source_rows, target_rows = sources[table].count(), written.count()
-        rows.append((table, source_rows, target_rows, int(violations.get(table, 0)),
-                     "ok" if source_rows == target_rows else "failed"))
+        written = target.write(table, conformed.observe(seen, F.count(F.lit(1)).alias("rows")))
+        source_rows, target_rows = int(seen.get["rows"]), written.count()
+        return (table, source_rows, target_rows, int(violations.get(table, 0)),
+                "ok" if source_rows == target_rows else "failed")
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        rows = list(pool.map(move, TABLE_NAMES))
     report = spark.createDataFrame(
         rows, "table_name string, source_rows bigint, target_rows bigint, violations bigint, status string")
     return target.write("migration_report", report)
@@ -131,3 +135,19 @@ SELECT c.table_name, c.n AS source_rows, c.n AS target_rows, coalesce(v.violatio
 FROM ({counts}) c LEFT JOIN v ON v.table_name = c.table_name
 """.format(summary=AUDIT_SUMMARY_SQL,
            counts=" UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS n FROM {t}" for t in TABLE_NAMES))
+
+
+def reconcile_table_contents(spark: SparkSession, root: str) -> DataFrame:
+    """Migrate every table, then compare each target table with its source by row count and an
+    order-insensitive content fingerprint, catching changed values that row counts miss."""
+    target = TargetDatabase.fresh(spark, "reconcile_table_contents")
+    migrate_tables(spark, root, target)
+    sources = read_sources(spark, root)
+    targets = {t: target.read(t) for t in TABLE_NAMES if target.exists(t)}
+    return reconcile_contents(sources, targets)
+
+
+# Every table arrives unchanged.
+RECONCILE_TABLE_CONTENTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS source_rows, count(*) AS target_rows, 'match' AS status FROM {t}"
+    for t in TABLE_NAMES)

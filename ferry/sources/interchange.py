@@ -53,13 +53,16 @@ def encode_table(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) ->
 
 
 def export_table(df: DataFrame, spec: TableSpec, path: str, line_sep: str = "\n",
-                 max_records_per_file: int | None = None) -> None:
+                 max_records_per_file: int | None = None) -> int:
     """Write ``df`` as an interchange folder at ``path``: one record per row, each ending with
-    ``line_sep``. Column order follows the spec."""
-    (encode_table(df, spec).write.mode("overwrite")
+    ``line_sep``. Column order follows the spec. Returns the number of records written, counted
+    while writing."""
+    seen = Observation(f"export_{spec.name}")
+    (encode_table(df, spec).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
      .option("lineSep", line_sep)
      .option("maxRecordsPerFile", max_records_per_file or records_per_file(spec))
      .text(path))
+    return int(seen.get["rows"])
 
 
 def _record_body(match: Column) -> Column:

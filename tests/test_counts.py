@@ -28,3 +28,12 @@ def test_reconcile_statuses(spark):
     got = {r.table_name: (r.difference, r.status) for r in counts.reconcile_row_counts(src, tgt).collect()}
     assert got == {"a": (0, "match"), "b": (-1, "mismatch"), "c": (None, "missing_in_target"),
                    "d": (None, "missing_in_source")}
+
+
+def test_content_fingerprints_catch_changed_values(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y")], "k int, v string")
+    same_rows_other_order = spark.createDataFrame([(2, "y"), (1, "x"), (2, "y")], "k int, v string").repartition(3)
+    changed = spark.createDataFrame([(1, "x"), (2, "y"), (2, "z")], "k int, v string")
+    got = {r.table_name: r.status for r in counts.reconcile_contents(
+        {"A": a, "b": a, "c": a}, {"a": same_rows_other_order, "b": changed, "d": a}).collect()}
+    assert got == {"a": "match", "b": "changed", "c": "missing_in_target", "d": "missing_in_source"}

@@ -128,3 +128,14 @@ def test_round_trip_property(spark, values, line_sep):
     load_table(spark, path, spec, target)
     back = target.read("prop")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_type_class_encoders(spark):
+    from ferry.functions.encode import (encode_binary_columns, encode_scalar_columns, encode_text_columns,
+                                        encode_timestamp_columns)
+    df = frame(spark).where("id = 1")
+    assert encode_text_columns(df, SPEC).first().txt == '"null"'
+    assert encode_timestamp_columns(df, SPEC).first().at == "2024-02-29 12:00:00.123"
+    assert encode_binary_columns(df, SPEC).first().blob == "\\x00ff01"
+    row = encode_scalar_columns(df, SPEC).first()
+    assert (row.id, row.flag, row.amount, row.day) == ("1", "1", "-0.2150", "2024-02-29")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferry.functions.paths import label_count, path_prefixes
-from ferry.operators.hierarchy import ancestor_pairs, rekey_paths
+from ferry.operators.hierarchy import ancestor_pairs, rekey_hierarchy, rekey_paths, remap_foreign_key
 from ferry.operators.keys import assign_surrogate_key
 from ferry.plans import trees
 from tests.conftest import same_rows
@@ -81,3 +81,18 @@ def test_rebuild_and_remap(spark, root, duck):
     expected = duck.execute("""SELECT count(*) FROM (SELECT DISTINCT productid, documentnode FROM productdocument pd
                                WHERE documentnode IN (SELECT documentnode FROM techdoc))""").fetchone()[0]
     assert links.count() == expected
+
+
+def test_rekey_hierarchy_with_generated_keys_and_root_repair(spark):
+    df = spark.createDataFrame([("a", None, None), ("b", "/1/", 1), ("c", "/1/1/", 2)], "name string, node string, lvl smallint")
+    out = rekey_hierarchy(df, "node", "lvl", root=F.col("name") == "a").orderBy("id").collect()
+    assert [(r.name, r.node, r.lvl, r.source_node) for r in out] == [
+        ("a", "1", 1, "/"), ("b", "1.2", 2, "/1/"), ("c", "1.2.3", 3, "/1/1/")]
+
+
+def test_remap_foreign_key_reports_orphans(spark):
+    child = spark.createDataFrame([(1, "/1/"), (2, "/9/"), (3, None), (4, "/1/")], "pid int, node string")
+    parent = spark.createDataFrame([("/1/", 10)], "node string, docid int")
+    remapped, orphans = remap_foreign_key(child, parent, "node", "docid")
+    assert sorted(r.pid for r in remapped.collect()) == [1, 4]
+    assert sorted(r.pid for r in orphans.collect()) == [2, 3]
