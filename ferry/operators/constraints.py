@@ -61,6 +61,16 @@ def check_type_fit(df: DataFrame, lengths: dict[str, int]) -> DataFrame:
                          "violations")
 
 
+def check_cast_fit(df: DataFrame, target_types: dict[str, str]) -> DataFrame:
+    """``column_name, target_type, violations``: non-NULL values the target type cannot hold (for
+    example money too large for ``decimal(18,2)`` or text that is not a number), found with
+    ``try_cast``."""
+    rules = [((c,), F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()) for c, t in target_types.items()]
+    counts = rule_counts(df, rules, ("column_name",))
+    types = F.create_map(*[x for c, t in target_types.items() for x in (F.lit(c), F.lit(t))])
+    return counts.select("column_name", types[F.col("column_name")].alias("target_type"), "violations")
+
+
 def check_predicates(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     """``rule_name, violations`` for named CHECK rules; only a false result breaks a rule."""
     return rule_counts(df, [((name,), violates(rule)) for name, rule in rules])

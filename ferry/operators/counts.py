@@ -52,25 +52,34 @@ def _footer_rows(batches):
 
     for pdf in batches:
         rows = []
-        for path in pdf["file"]:
+        for path in pdf["path"]:
             filesystem, inner = fs.FileSystem.from_uri(path)
             with filesystem.open_input_file(inner) as handle:
                 rows.append(pq.ParquetFile(handle).metadata.num_rows)
         yield pd.DataFrame({"table_name": pdf["table_name"], "rows": rows})
 
 
-def estimate_row_counts(spark: SparkSession, tables: Mapping[str, DataFrame], files_per_task: int = 64) -> DataFrame:
+def list_files(spark: SparkSession, paths: Mapping[str, str], suffix: str = ".parquet") -> DataFrame:
+    """``table_name, path, length`` of every data file under each table folder, as a distributed
+    listing: file contents are not read and the list never passes through the driver as data."""
+    parts = [
+        spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").option("recursiveFileLookup", "true")
+        .load(path).select(F.lit(name).alias("table_name"), "path", "length")
+        for name, path in paths.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def estimate_row_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """``table_name, estimated_rows`` from the row counts in Parquet file footers.
 
     Reads no data pages: each task opens the footers of its share of the files. The figure is the
     stored row count, so it is exact for Parquet and always positive for a table with rows.
     """
-    listing = [(name, f) for name, df in tables.items() for f in df.inputFiles()]
-    files = spark.createDataFrame(listing or [("", "")], "table_name string, file string").where(F.col("file") != "")
-    n_parts = max(1, (len(listing) + files_per_task - 1) // files_per_task)
-    counts = (files.repartition(n_parts).mapInPandas(_footer_rows, "table_name string, rows long")
+    files = list_files(spark, paths).where(F.col("length") > 0)
+    counts = (files.select("table_name", "path").mapInPandas(_footer_rows, "table_name string, rows long")
               .groupBy("table_name").agg(F.sum("rows").cast("double").alias("estimated_rows")))
-    return _names(spark, tables).join(counts, "table_name", "left").select(
+    return _names(spark, paths).join(counts, "table_name", "left").select(
         "table_name", F.coalesce("estimated_rows", F.lit(0.0)).alias("estimated_rows"))
 
 

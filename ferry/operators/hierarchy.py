@@ -8,6 +8,8 @@ root prefix, shared by every row, is a hot key that adaptive skew handling split
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def rekey_paths(df: DataFrame, key: str, node: str, level: str) -> DataFrame:
 
 def recompute_levels(df: DataFrame, path: str, level: str, sep: str = ".") -> DataFrame:
     """Set ``level`` to the number of labels in a dotted ``path``; the root has 1."""
-    return df.withColumn(level, F.size(F.split(F.col(path), F.lit(sep), -1)).cast("smallint"))
+    return df.withColumn(level, F.size(F.split(F.col(path), re.escape(sep), -1)).cast("smallint"))
 
 
 def subtree(df: DataFrame, node: str, root: str) -> DataFrame:

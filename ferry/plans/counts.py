@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.operators import counts
-from ferry.plans.catalog import read_sources
+from ferry.plans.catalog import TABLE_NAMES, read_sources, table_path
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -20,7 +20,7 @@ def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def estimate_table_rows(spark: SparkSession, root: str) -> DataFrame:
     """Fast row count of every table from Parquet footers, to size a migration before it runs."""
-    return counts.estimate_row_counts(spark, read_sources(spark, root))
+    return counts.estimate_row_counts(spark, {t: table_path(root, t) for t in TABLE_NAMES})
 
 
 # Exact counts, largest first.

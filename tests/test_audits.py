@@ -72,3 +72,12 @@ def test_summary_rows_of_one_table_come_from_one_scan(spark, root):
     from ferry.plans.catalog import read_sources
     plan = audits.audit_counts(read_sources(spark, root, None))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") >= 12
+
+
+def test_cast_fit_counts_values_the_target_cannot_hold(spark):
+    from decimal import Decimal
+    df = spark.createDataFrame([(Decimal("12.3456"), "12"), (Decimal("123456789012345678.0000"), "x1"), (None, None)],
+                               "money decimal(38,4), code string")
+    got = {r.column_name: (r.target_type, r.violations) for r in
+           C.check_cast_fit(df, {"money": "decimal(18,2)", "code": "int"}).collect()}
+    assert got == {"money": ("decimal(18,2)", 1), "code": ("int", 1)}

@@ -96,3 +96,9 @@ def test_remap_foreign_key_reports_orphans(spark):
     remapped, orphans = remap_foreign_key(child, parent, "node", "docid")
     assert sorted(r.pid for r in remapped.collect()) == [1, 4]
     assert sorted(r.pid for r in orphans.collect()) == [2, 3]
+
+
+def test_recompute_levels_counts_labels(spark):
+    from ferry.operators.hierarchy import recompute_levels
+    df = spark.createDataFrame([("1",), ("1.2.7",)], "path string").withColumn("lvl", F.lit(0))
+    assert [r.lvl for r in recompute_levels(df, "path", "lvl").collect()] == [1, 3]
