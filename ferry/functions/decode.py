@@ -1,6 +1,7 @@
 """Decoding of interchange fields back into typed values, with a validity flag per field.
 
-Every decoder returns ``(value, valid)``. ``valid`` is false for text the declared type cannot
+Every decoder returns ``(value, valid)``. Fields are expected as the interchange splitter yields them:
+either a run without quotes and separators, or one complete quoted value. ``valid`` is false for text the declared type cannot
 hold (an unquoted text field, odd-length or non-hex binary, a malformed number or date), so a loader
 can refuse a whole table instead of loading NULLs in its place.
 """
@@ -18,7 +19,6 @@ _DEC = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TS = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 _HEX = r"\A\\x([0-9a-fA-F]{2})*\z"
-_QUOTED = r'(?s)\A"(.*)"\z'
 
 
 def decode_field(field: Column, spec: ColumnSpec) -> tuple[Column, Column]:
@@ -26,9 +26,11 @@ def decode_field(field: Column, spec: ColumnSpec) -> tuple[Column, Column]:
     dtype = spec.dtype.lower()
     base = spec.base_type
     if spec.is_quoted_text:
-        inner = F.regexp_extract(field, _QUOTED, 1)
+        # Fields come from a splitter that only yields quote-free runs or complete quoted values
+        # (inner quotes doubled), so a leading quote is enough to know the value is well quoted.
+        inner = F.substring(field, F.lit(2), F.length(field) - 2)
         value = F.replace(inner, F.lit('""'), F.lit('"'))
-        ok = field.rlike(_QUOTED)
+        ok = field.startswith('"') & (F.length(field) >= 2)
     elif dtype == "string":
         value, ok = field, F.lit(True)
     elif dtype == "boolean":

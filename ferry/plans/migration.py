@@ -22,7 +22,7 @@ from ferry.sources.target import TargetDatabase
 REPORT_SCHEMA = "table_name string, source_rows bigint, target_rows bigint, status string"
 LOG_TABLE = "migration_log"
 # Tables moved at the same time; each is already a distributed job, this fills the gaps between them.
-PARALLEL_TABLES = 4
+PARALLEL_TABLES = 8
 
 
 def list_base_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:

@@ -25,7 +25,7 @@ from ferry.functions.encode import FIELD_SEPARATOR, encode_record
 from ferry.spec import TableSpec
 
 RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)*+\r?\n'
-FIELD_PATTERN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^~"]*+)~'
+FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^~"]*+)~'
 
 # Records per file for tables with unbounded text or binary columns, and for the others.
 WIDE_RECORDS_PER_FILE = 20_000
@@ -108,16 +108,16 @@ def parse_files(files: DataFrame, spec: TableSpec) -> DataFrame:
         "_file", "_file_ok", F.concat(F.col("record"), F.lit(FIELD_SEPARATOR)).alias("_line"),
     ).select(
         "_file", "_file_ok", F.length("_line").alias("_line_size"),
-        F.regexp_extract_all("_line", F.lit(FIELD_PATTERN), 0).alias("_fields"),
+        F.regexp_extract_all("_line", F.lit(FIELD_PATTERN), 1).alias("_fields"),
     )
     decoded, checks = [], []
     for i, c in enumerate(spec.columns):
-        raw = F.get(F.col("_fields"), i)
-        text = F.substring(raw, F.lit(1), F.length(raw) - 1)
-        value, valid = decode_field(text, c)
+        value, valid = decode_field(F.get(F.col("_fields"), i), c)
         decoded.append(value.alias(c.name))
         checks.append(valid)
-    shape_ok = (F.size("_fields") == n) & (_total_length(F.col("_fields")) == F.col("_line_size"))
+    # Each field was matched with its separator, so the fields consume their lengths plus one each.
+    consumed = _total_length(F.col("_fields")) + F.size("_fields")
+    shape_ok = (F.size("_fields") == n) & (consumed == F.col("_line_size"))
     valid = F.col("_file_ok") & shape_ok
     for check in checks:
         valid = valid & check
