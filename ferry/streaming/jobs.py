@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,23 @@ from ferry.spec import TableSpec
 BOM_RULES = ("bom_enddate", "bom_perassemblyqty", "bom_productassemblyid", "bom_bomlevel")
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(query_writer, checkpoint: str, one_batch: bool = False) -> None:
+    """Start the query and stop it when what has arrived is drained, or after exactly one
+    micro-batch (as when a job is stopped part-way).
+
+    Progress lives in ``checkpoint``, so the next run resumes with the first unprocessed file.
+    """
+    writer = query_writer.option("checkpointLocation", checkpoint)
+    if not one_batch:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    else:
+        # The first micro-batch starts at once; the next would wait an hour, so stopping after the
+        # first progress report leaves exactly one batch committed.
+        query = writer.trigger(processingTime="1 hour").start()
+        while query.isActive and query.lastProgress is None:
+            time.sleep(0.1)
+        query.stop()
     if query.exception() is not None:
         raise query.exception()
 
@@ -31,13 +46,13 @@ def file_stream(spark: SparkSession, folder: str, spec: TableSpec, files_per_bat
 
 
 def stream_export(spark: SparkSession, source: str, spec: TableSpec, out: str, checkpoint: str,
-                  files_per_batch: int | None = None, line_sep: str = "\n") -> None:
+                  files_per_batch: int | None = None, line_sep: str = "\n", one_batch: bool = False) -> None:
     """Encode rows as interchange records as their files arrive and write headerless text files.
 
     The text sink commits files through its own log, so each record lands once even after restarts.
     """
     rows = file_stream(spark, source, spec, files_per_batch).select(encode_record(spec).alias("value"))
-    _run(rows.writeStream.format("text").option("path", out).option("lineSep", line_sep), checkpoint)
+    _run(rows.writeStream.format("text").option("path", out).option("lineSep", line_sep), checkpoint, one_batch)
 
 
 def exported_records(spark: SparkSession, out: str, key: str) -> DataFrame:
@@ -48,7 +63,7 @@ def exported_records(spark: SparkSession, out: str, key: str) -> DataFrame:
 
 
 def stream_load(spark: SparkSession, watch: str, spec: TableSpec, target: str, quarantine: str,
-                checkpoint: str, files_per_batch: int | None = None) -> None:
+                checkpoint: str, files_per_batch: int | None = None, one_batch: bool = False) -> None:
     """Load interchange files as they land in ``watch`` into a typed table at ``target``.
 
     A file holding any malformed record contributes no rows; it is kept whole under ``quarantine``.
@@ -69,7 +84,7 @@ def stream_load(spark: SparkSession, watch: str, spec: TableSpec, target: str, q
         parsed.unpersist()
         batch.unpersist()
 
-    _run(files.writeStream.foreachBatch(load_batch), checkpoint)
+    _run(files.writeStream.foreachBatch(load_batch), checkpoint, one_batch)
 
 
 def loaded_rows(spark: SparkSession, target: str, spec: TableSpec) -> DataFrame:
@@ -77,7 +92,7 @@ def loaded_rows(spark: SparkSession, target: str, spec: TableSpec) -> DataFrame:
 
 
 def stream_bom_audit(spark: SparkSession, source: str, spec: TableSpec, out: str, checkpoint: str,
-                     files_per_batch: int | None = None) -> None:
+                     files_per_batch: int | None = None, one_batch: bool = False) -> None:
     """Audit bill-of-materials rows as their files arrive.
 
     Each micro-batch stores its count per row rule and its rows per key; running totals are sums over
@@ -94,7 +109,7 @@ def stream_bom_audit(spark: SparkSession, source: str, spec: TableSpec, out: str
          .parquet(os.path.join(out, "keys", f"batch_id={batch_id}")))
         batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(audit_batch), checkpoint)
+    _run(stream.writeStream.foreachBatch(audit_batch), checkpoint, one_batch)
 
 
 def bom_audit_totals(spark: SparkSession, out: str) -> DataFrame:

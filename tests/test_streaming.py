@@ -20,8 +20,11 @@ def test_stream_audit_equals_batch_after_restart(spark, root):
     source = _files(spark, root, "billofmaterials")
     work = new_run_dir(spark, "audit")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    jobs.stream_bom_audit(spark, source, spec, out, ck, files_per_batch=1, one_batch=True)
+    first = {r.rule_name: r.violations for r in jobs.bom_audit_totals(spark, out).collect()}
     jobs.stream_bom_audit(spark, source, spec, out, ck, files_per_batch=1)
     jobs.stream_bom_audit(spark, source, spec, out, ck, files_per_batch=1)
+    assert len(os.listdir(os.path.join(out, "rules"))) == 4 and sum(first.values()) >= 0
     got = {r.rule_name: r.violations for r in jobs.bom_audit_totals(spark, out).collect()}
     bom = read_source(spark, root, "billofmaterials")
     expected_keys = bom.groupBy("billofmaterialsid").count().where("count > 1").agg(F.sum(F.col("count") - 1)).first()[0]
@@ -35,6 +38,9 @@ def test_stream_export_has_each_record_once(spark, root):
     source = _files(spark, root, "techdoc")
     work = new_run_dir(spark, "export")
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    jobs.stream_export(spark, source, spec, out, ck, files_per_batch=1, one_batch=True)
+    partial = jobs.exported_records(spark, out, "documentnode").count()
+    assert 0 < partial < read_source(spark, root, "techdoc").count()
     jobs.stream_export(spark, source, spec, out, ck, files_per_batch=1)
     jobs.stream_export(spark, source, spec, out, ck, files_per_batch=1)
     got = jobs.exported_records(spark, out, "documentnode")
