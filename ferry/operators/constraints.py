@@ -8,7 +8,6 @@ a hot key costs one partial row per task rather than a shuffle of all its rows.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -179,7 +178,3 @@ def count_orphans_by_parent(children: Sequence[tuple[str, DataFrame, str, str |
 def guard_deletes(current: DataFrame, proposed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys of ``current`` that ``proposed`` lacks: the rows a write of ``proposed`` would delete."""
     return current.select(*keys).join(proposed.select(*keys), list(keys), "left_anti")
-
-
-def sanitize_rule_name(text: str) -> str:
-    return re.sub(r"[^0-9a-zA-Z_]+", "_", text)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ferry.operators.conform import apply_defaults, conform_types, name_map
 from ferry.plans.catalog import TABLE_NAMES, TABLES, read_source

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.functions.paths import is_under
 from ferry.operators.hierarchy import ancestor_pairs, duplicate_nodes, rekey_paths, subtree
 from ferry.operators.keys import assign_surrogate_key
 from ferry.operators.layout import write_sorted_projection

@@ -4,7 +4,6 @@ range files."""
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from ferry.operators.graph import valid_at
 from ferry.operators.hierarchy import subtree
