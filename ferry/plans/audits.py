@@ -222,7 +222,7 @@ def _unique_sql() -> list[tuple[str, str]]:
     return out
 
 
-def _checks_sql(tables) -> list[str]:
+def _check_rule_sql(tables) -> list[str]:
     return [f"SELECT '{t}' AS table_name, '{r.name}' AS rule_name, "
             f"count(*) FILTER (WHERE ({r.sql}) = false) AS violations FROM {t}"
             for t in tables for r in TABLES[t].checks]
@@ -268,9 +268,9 @@ AUDIT_PRIMARY_KEYS_SQL = " UNION ALL ".join(_primary_key_sql())
 # Duplicates each unique index would reject.
 AUDIT_UNIQUE_SQL = " UNION ALL ".join(sql for _, sql in _unique_sql())
 # Product and bill-of-materials CHECK rules.
-AUDIT_PRODUCT_CHECKS_SQL = " UNION ALL ".join(_checks_sql(PRODUCT_RULE_TABLES))
+AUDIT_PRODUCT_CHECKS_SQL = " UNION ALL ".join(_check_rule_sql(PRODUCT_RULE_TABLES))
 # Employee, person and document CHECK rules.
-AUDIT_PEOPLE_CHECKS_SQL = " UNION ALL ".join(_checks_sql(PEOPLE_RULE_TABLES))
+AUDIT_PEOPLE_CHECKS_SQL = " UNION ALL ".join(_check_rule_sql(PEOPLE_RULE_TABLES))
 # Orphaned child rows per relation.
 AUDIT_FOREIGN_KEYS_SQL = " UNION ALL ".join(
     f"SELECT '{rel}' AS relation, ({sql}) AS orphan_rows" for _, rel, sql in _foreign_key_sql())
@@ -282,9 +282,9 @@ AUDIT_SUMMARY_SQL = " UNION ALL ".join(
        for s in _primary_key_sql()]
     + [f"SELECT 'audit_unique', '{t}', rule_name, rows_in_groups FROM ({s})" for t, s in _unique_sql()]
     + [f"SELECT 'audit_product_checks', table_name, rule_name, violations FROM ({s})"
-       for s in _checks_sql(PRODUCT_RULE_TABLES)]
+       for s in _check_rule_sql(PRODUCT_RULE_TABLES)]
     + [f"SELECT 'audit_people_checks', table_name, rule_name, violations FROM ({s})"
-       for s in _checks_sql(PEOPLE_RULE_TABLES)]
+       for s in _check_rule_sql(PEOPLE_RULE_TABLES)]
     + [f"SELECT 'audit_relative_dates', 'employee', r, (SELECT count(*) FROM ({AUDIT_RELATIVE_DATES_SQL}) "
        f"WHERE rule_name = r) FROM (VALUES ('employee_birthdate'), ('employee_hiredate')) v(r)"]
     + [f"SELECT 'audit_pattern', 'employee', c, (SELECT count(*) FROM ({AUDIT_PATTERN_SQL}) "
