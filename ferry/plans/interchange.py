@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.operators.counts import reconcile_contents
-from ferry.plans.catalog import TABLES, read_source
+from ferry.plans.catalog import TABLES, export_bound, read_source
 from ferry.session import new_run_dir
 from ferry.sources.interchange import encode_table, export_table, load_table
 from ferry.sources.target import TargetDatabase
@@ -26,7 +26,7 @@ def export_folder(spark: SparkSession, root: str, table: str, out_dir: str | Non
                   line_sep: str = "\n") -> str:
     """Export one source table, read with its declared schema, to ``<out_dir>/<table>``."""
     out = os.path.join(out_dir or new_run_dir(spark, "interchange"), table)
-    export_table(read_source(spark, root, table), TABLES[table], out, line_sep)
+    export_table(read_source(spark, root, table), TABLES[table], out, line_sep, export_bound(spark, root, table))
     return out
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ferry.operators.conform import conform_names as rename_columns
 from ferry.operators.conform import conform_types
 from ferry.plans.audits import AUDIT_SUMMARY_SQL, audit_counts
-from ferry.plans.catalog import TABLE_NAMES, TABLES, read_source, read_sources, table_path
+from ferry.plans.catalog import TABLE_NAMES, TABLES, export_bound, read_source, read_sources, table_path
 from ferry.session import new_run_dir
 from ferry.operators.counts import reconcile_contents
 from ferry.sources.interchange import export_table, load_table
@@ -44,7 +44,8 @@ def migrate_table(spark: SparkSession, root: str, table: str, target: TargetData
     raised, so other tables carry on."""
     try:
         path = os.path.join(folder, table)
-        source_rows = export_table(read_source(spark, root, table), TABLES[table], path)
+        source_rows = export_table(read_source(spark, root, table), TABLES[table], path,
+                                   max_records_per_file=export_bound(spark, root, table))
         result = load_table(spark, path, TABLES[table], target, table, raise_on_error=False)
         if result.status != "loaded":
             return (table, source_rows, None, "failed")

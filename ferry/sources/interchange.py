@@ -42,8 +42,21 @@ class LoadError(RuntimeError):
         self.file = file
 
 
-def records_per_file(spec: TableSpec) -> int:
+# Aim for interchange files of about this many bytes, so one task can hold a whole file in memory.
+TARGET_FILE_BYTES = 64 * 1024 * 1024
+
+
+def records_per_file(spec: TableSpec, average_row_bytes: float | None = None) -> int:
+    """Records per interchange file.
+
+    With a measured average row size (see ``ferry.operators.counts.average_row_bytes``) files aim at
+    ``TARGET_FILE_BYTES``, counting binary twice for its hex form. Without one, a fixed bound is used
+    that depends on whether the table has unbounded text or binary columns.
+    """
     wide = any(c.length is None and (c.is_quoted_text or c.dtype == "binary") for c in spec.columns)
+    if average_row_bytes:
+        per_record = 2.0 * average_row_bytes + len(spec.columns) * 4
+        return int(min(NARROW_RECORDS_PER_FILE, max(100, TARGET_FILE_BYTES // per_record)))
     return WIDE_RECORDS_PER_FILE if wide else NARROW_RECORDS_PER_FILE
 
 

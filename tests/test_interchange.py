@@ -139,3 +139,14 @@ def test_type_class_encoders(spark):
     assert encode_binary_columns(df, SPEC).first().blob == "\\x00ff01"
     row = encode_scalar_columns(df, SPEC).first()
     assert (row.id, row.flag, row.amount, row.day) == ("1", "1", "-0.2150", "2024-02-29")
+
+
+def test_file_bound_follows_row_size(spark, root):
+    from ferry.operators.counts import average_row_bytes
+    from ferry.plans.catalog import TABLES as CATALOG, table_path
+    from ferry.sources.interchange import records_per_file
+    wide = average_row_bytes(spark, table_path(root, "techdoc"))
+    narrow = average_row_bytes(spark, table_path(root, "personphone"))
+    assert wide > narrow > 0
+    assert records_per_file(CATALOG["techdoc"], wide) < records_per_file(CATALOG["personphone"], narrow)
+    assert records_per_file(CATALOG["techdoc"], 10 * 1024 * 1024) == 100
