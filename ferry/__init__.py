@@ -10,3 +10,16 @@ The library is a set of DataFrame-to-DataFrame functions:
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Ship this package's functions to Python workers by value, so executors need not have the
+    package installed for the few steps that run Python (footer reads, blob files)."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

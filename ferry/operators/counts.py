@@ -150,9 +150,13 @@ def reconcile_contents(source: Mapping[str, DataFrame], target: Mapping[str, Dat
     """``table_name, source_rows, target_rows, status`` per table on either side (names compared in
     lower case): ``match`` when counts and fingerprints agree, ``changed`` otherwise, or
     ``missing_in_target`` / ``missing_in_source``."""
+    spark = next(iter([*source.values(), *target.values()])).sparkSession
+
     def prints(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
         parts = [table_fingerprint(df).select(F.lit(name.lower()).alias("table_name"), "*")
                  for name, df in tables.items()]
+        if not parts:
+            parts = [spark.createDataFrame([], "table_name string, rows bigint, h1 decimal(38,0), h2 decimal(38,0)")]
         return reduce(DataFrame.unionByName, parts).select(
             "table_name", *[F.col(c).alias(f"{tag}_{c}") for c in ("rows", "h1", "h2")])
 
