@@ -38,14 +38,30 @@ def list_base_tables(spark: SparkSession, root: str, names: list[str] | None = N
     return present
 
 
-def migrate_table(spark: SparkSession, root: str, table: str, target: TargetDatabase, folder: str) -> tuple:
+def jdbc_reader(spark: SparkSession, url: str, properties: dict | None = None,
+                partition_columns: dict[str, str] | None = None, num_partitions: int = 8):
+    """A table reader for ``migrate_tables`` that scans a database over JDBC, in parallel ranges of the
+    given partition column per table, casting columns to the declared schema."""
+    from ferry.sources.jdbc import scan_table
+
+    def read(table: str) -> DataFrame:
+        spec = TABLES[table]
+        df = scan_table(spark, url, table, properties, (partition_columns or {}).get(table), num_partitions)
+        by_name = {c.lower(): c for c in df.columns}
+        return df.select(*[F.col(by_name[c.name.lower()]).cast(c.dtype).alias(c.name) for c in spec.columns])
+    return read
+
+
+def migrate_table(spark: SparkSession, root: str, table: str, target: TargetDatabase, folder: str,
+                  read=None) -> tuple:
     """Export one table, load it into ``target`` and compare counts. Both counts are taken while the
     rows are written, so no extra pass is made. Returns a report row; a failure is reported, not
     raised, so other tables carry on."""
     try:
         path = os.path.join(folder, table)
-        source_rows = export_table(read_source(spark, root, table), TABLES[table], path,
-                                   max_records_per_file=export_bound(spark, root, table))
+        source = read(table) if read else read_source(spark, root, table)
+        bound = None if read else export_bound(spark, root, table)
+        source_rows = export_table(source, TABLES[table], path, max_records_per_file=bound)
         result = load_table(spark, path, TABLES[table], target, table, raise_on_error=False)
         if result.status != "loaded":
             return (table, source_rows, None, "failed")
@@ -66,22 +82,23 @@ def completed_tables(target: TargetDatabase) -> dict[str, tuple]:
     return done
 
 
-def migrate_tables(spark: SparkSession, root: str, target: TargetDatabase, names: list[str] | None = None,
-                   parallel: int = PARALLEL_TABLES) -> DataFrame:
+def migrate_tables(spark: SparkSession, root: str | None, target: TargetDatabase, names: list[str] | None = None,
+                   parallel: int = PARALLEL_TABLES, read=None) -> DataFrame:
     """Move every listed base table and return the report, also written as the table
     ``migration_report``.
 
     Finished tables are logged one by one, so a stopped run can be resumed by calling this again on
     the same target: logged tables are left untouched, a partly written table is replaced as a whole
-    and the remaining tables are moved.
+    and the remaining tables are moved. ``read`` (a function of the table name, such as
+    ``jdbc_reader``) replaces the Parquet source under ``root``.
     """
-    tables = list_base_tables(spark, root, names)
+    tables = list(names or TABLE_NAMES) if read else list_base_tables(spark, root, names)
     done = completed_tables(target)
     folder = new_run_dir(spark, "interchange")
     rows = dict(done)
     todo = [t for t in tables if t not in done]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {pool.submit(migrate_table, spark, root, t, target, folder): t for t in todo}
+        futures = {pool.submit(migrate_table, spark, root, t, target, folder, read): t for t in todo}
         for future in as_completed(futures):
             row = future.result()
             rows[row[0]] = row

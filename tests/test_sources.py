@@ -60,3 +60,20 @@ def test_target_never_drops_foreign_tables(spark):
     except PermissionError:
         pass
     assert os.path.isdir(os.path.join(first.location, "kept"))
+
+
+def test_migration_from_a_database(spark, root):
+    from ferry.plans.migration import jdbc_reader, migrate_tables
+
+    url = derby_url()
+    for name in ("employee", "refcode"):
+        jdbc.write_table(read_source(spark, root, name), url, name.upper(), mode="overwrite")
+    read = jdbc_reader(spark, url, partition_columns={"employee": "businessentityid"}, num_partitions=3)
+    target = TargetDatabase.fresh(spark, "from_db")
+    report = {r.table_name: (r.source_rows, r.target_rows, r.status) for r in
+              migrate_tables(spark, None, target, ["employee", "refcode"], read=read).collect()}
+    for name in ("employee", "refcode"):
+        n = read_source(spark, root, name).count()
+        assert report[name] == (n, n, "ok")
+        source = read_source(spark, root, name)
+        assert target.read(name).exceptAll(source).count() == 0 and source.exceptAll(target.read(name)).count() == 0
