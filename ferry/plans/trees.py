@@ -25,10 +25,10 @@ class TreeCheckError(RuntimeError):
 def rekeyed_documents(techdoc: DataFrame) -> DataFrame:
     """techdoc with a generated ``documentid`` and the positional node replaced by a key path.
 
-    Columns: documentid, sourcenode (the old node), documentnode (the new dotted path),
+    Keys follow the source node order, so a rerun over the same table gives the same keys. Columns: documentid, sourcenode (the old node), documentnode (the new dotted path),
     documentlevel (labels in the new path), then the other source columns. Stored once.
     """
-    keyed = assign_surrogate_key(techdoc, "documentid")
+    keyed = assign_surrogate_key(techdoc, "documentid", ["documentnode"])
     paths = rekey_paths(keyed, "documentid", "documentnode", "documentlevel")
     rest = [c for c in techdoc.columns if c not in ("documentnode", "documentlevel")]
     return materialize(paths.select(
@@ -174,7 +174,7 @@ def rebuild_document_table(spark: SparkSession, root: str) -> DataFrame:
     target = TargetDatabase.fresh(spark, "rebuild_document_table")
     old = target.write("techdoc", techdoc)
     expected = old.count()
-    keyed = assign_surrogate_key(techdoc, "documentid")
+    keyed = assign_surrogate_key(techdoc, "documentid", ["documentnode"])
     rebuilt = keyed.select("documentid", F.col("documentid").cast("string").alias("documentpath"), *techdoc.columns)
 
     def check(stored: DataFrame) -> None:
@@ -310,3 +310,30 @@ SELECT row_number() OVER (ORDER BY businessentityid, phonenumber, phonenumbertyp
        businessentityid, phonenumber, phonenumbertypeid, modifieddate
 FROM personphone
 """
+
+_DOCUMENT_KEYS = "SELECT row_number() OVER (ORDER BY documentnode) AS documentid, * FROM techdoc"
+
+# Document key paths by a naive prefix self-join, keys in node order.
+REKEY_DOCUMENT_TREE_SQL = f"""
+WITH d AS ({_DOCUMENT_KEYS}),
+p AS (
+  SELECT a.documentid,
+         string_agg(CAST(b.documentid AS VARCHAR), '.' ORDER BY b.documentlevel, b.documentid) AS path, count(*) AS n
+  FROM d a JOIN d b ON starts_with(a.documentnode, b.documentnode) GROUP BY a.documentid
+)
+SELECT d.documentid, d.documentnode AS sourcenode, p.path AS documentnode, CAST(p.n AS SMALLINT) AS documentlevel
+FROM d JOIN p ON p.documentid = d.documentid
+"""
+
+# Links re-pointed to the node-ordered document keys.
+REMAP_PRODUCTDOCUMENT_SQL = f"""
+WITH d AS ({_DOCUMENT_KEYS})
+SELECT pd.productid, pd.documentnode, d.documentid, max(pd.modifieddate) AS modifieddate
+FROM productdocument pd JOIN d ON d.documentnode = pd.documentnode
+GROUP BY pd.productid, pd.documentnode, d.documentid
+"""
+
+# The rebuilt document table.
+REBUILD_DOCUMENT_TABLE_SQL = f"""
+SELECT documentid, CAST(documentid AS VARCHAR) AS documentpath, * EXCLUDE (documentid) FROM ({_DOCUMENT_KEYS})
+"""

@@ -52,6 +52,7 @@ def test_surrogate_keys_are_dense_and_ordered(spark):
 
 
 @pytest.mark.parametrize("name", ["document_ancestor_pairs", "employee_ancestor_pairs", "rekey_employee_tree",
+                                  "rekey_document_tree", "remap_productdocument", "rebuild_document_table",
                                   "productdocument_orphans", "document_subtree", "employee_subtree",
                                   "duplicate_tree_nodes", "rekey_and_verify", "assign_personphone_keys"])
 def test_tree_jobs_match_naive_sql(spark, root, duck, name):
