@@ -160,6 +160,14 @@ def count_orphans_by_parent(children: Sequence[tuple[str, DataFrame, str, str |
     code sets of a code table) finds the orphans of all of them. The parent is read and shuffled once,
     however many relations point at it.
     """
+    return (orphan_references_by_parent(children, parent_keys, key, group)
+            .groupBy("relation").agg(F.sum("rows").cast("bigint").alias("orphan_rows")))
+
+
+def orphan_references_by_parent(children: Sequence[tuple[str, DataFrame, str, str | None]], parent_keys: DataFrame,
+                                key: str, group: str | None = None) -> DataFrame:
+    """``relation, reference, rows``: each distinct reference that finds no parent, with the number of
+    child rows holding it (see ``count_orphans_by_parent``)."""
     parts = []
     for relation, child, column, group_value in children:
         refs = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(F.count("*").alias("n"))
@@ -171,8 +179,9 @@ def count_orphans_by_parent(children: Sequence[tuple[str, DataFrame, str, str |
     if not group:
         stacked = stacked.drop("_group")
         keys = keys.drop("_group")
-    return (stacked.join(keys.distinct() if group else keys, on, "left_anti")
-            .groupBy("relation").agg(F.sum("n").cast("bigint").alias("orphan_rows")))
+    orphans = stacked.join(keys.distinct() if group else keys, on, "left_anti")
+    return orphans.select("relation", F.col("_ref").cast("string").alias("reference"),
+                          F.col("n").cast("bigint").alias("rows"))
 
 
 def guard_deletes(current: DataFrame, proposed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -102,20 +102,29 @@ def foreign_key_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``relation, child_table, orphan_rows`` for every relation, zero included; one anti join per
     parent table."""
     spark = next(iter(tables.values())).sparkSession
-    by_parent: dict[tuple[str, str], list] = {}
-    for child, col, parent, pcol, codeset in FOREIGN_KEYS:
-        by_parent.setdefault((parent, pcol), []).append((f"{child}.{col}", tables[child], col, codeset))
-    parts = []
-    for (parent, pcol), children in by_parent.items():
-        grouped = any(codeset for *_, codeset in children)
-        parts.append(C.count_orphans_by_parent(children, tables[parent], pcol, "codeset" if grouped else None))
-    found = reduce(DataFrame.unionByName, parts)
+    found = reduce(DataFrame.unionByName, [C.count_orphans_by_parent(*args) for args in _by_parent(tables)])
     names = spark.createDataFrame([(f"{c}.{col}", c) for c, col, *_ in FOREIGN_KEYS],
                                   "relation string, child_table string")
     return names.join(found, "relation", "left").select(
         "relation", "child_table", F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"))
 
 
+def _by_parent(tables: dict[str, DataFrame]):
+    groups: dict[tuple[str, str], list] = {}
+    for child, col, parent, pcol, codeset in FOREIGN_KEYS:
+        groups.setdefault((parent, pcol), []).append((f"{child}.{col}", tables[child], col, codeset))
+    for (parent, pcol), children in groups.items():
+        grouped = any(codeset for *_, codeset in children)
+        yield children, tables[parent], pcol, "codeset" if grouped else None
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Each reference value that finds no parent, per relation, with the number of child rows holding
+    it, so broken links can be repaired before the target enforces them."""
+    tables = read_sources(spark, root)
+    return reduce(DataFrame.unionByName, [C.orphan_references_by_parent(*args) for args in _by_parent(tables)])
+
+
 def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Child rows whose reference finds no parent, for every relation without a foreign key."""
     return foreign_key_counts(read_sources(spark, root)).select("relation", "orphan_rows")
@@ -291,3 +300,11 @@ AUDIT_SUMMARY_SQL = " UNION ALL ".join(
        f"WHERE column_name = c) FROM (VALUES ('gender'), ('maritalstatus')) v(c)"]
     + [f"SELECT 'audit_foreign_keys', '{child}', '{rel}', ({sql})" for child, rel, sql in _foreign_key_sql()]
 )
+
+
+# Orphan reference values per relation.
+ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{child}.{col}' AS relation, CAST(c.{col} AS VARCHAR) AS reference, count(*) AS rows FROM {child} c "
+    f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col}"
+    f"{f" AND p.codeset = '{codeset}'" if codeset else ''}) GROUP BY c.{col}"
+    for child, col, parent, pcol, codeset in FOREIGN_KEYS)

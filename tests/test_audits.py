@@ -11,6 +11,7 @@ from tests.conftest import same_rows
 @pytest.mark.parametrize("name", [
     "audit_not_null", "audit_type_fit", "audit_primary_keys", "audit_unique", "audit_product_checks",
     "audit_people_checks", "audit_relative_dates", "audit_pattern", "audit_foreign_keys", "audit_summary",
+    "orphan_references",
 ])
 def test_audits_match_naive_sql(spark, root, duck, name):
     same_rows(getattr(audits, name)(spark, root), duck, getattr(audits, name.upper() + "_SQL"))
