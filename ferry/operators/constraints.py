@@ -168,11 +168,12 @@ def orphan_references_by_parent(children: Sequence[tuple[str, DataFrame, str, st
                                 key: str, group: str | None = None) -> DataFrame:
     """``relation, reference, rows``: each distinct reference that finds no parent, with the number of
     child rows holding it (see ``count_orphans_by_parent``)."""
-    parts = []
-    for relation, child, column, group_value in children:
-        refs = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref")).agg(F.count("*").alias("n"))
-        parts.append(refs.select(F.lit(relation).alias("relation"), F.lit(group_value).alias("_group"), "_ref", "n"))
-    stacked = reduce(DataFrame.unionByName, parts)
+    parts = [child.where(F.col(column).isNotNull()).select(
+        F.lit(relation).alias("relation"), F.lit(group_value).cast("string").alias("_group"), F.col(column).alias("_ref"))
+        for relation, child, column, group_value in children]
+    # One grouping for all children of the parent; partial counts on the map side absorb hot references.
+    stacked = (reduce(DataFrame.unionByName, parts).groupBy("relation", "_group", "_ref")
+               .agg(F.count("*").alias("n")))
     keys = parent_keys.select(F.col(group).alias("_group") if group else F.lit(None).cast("string").alias("_group"),
                               F.col(key).alias("_ref"))
     on = ["_group", "_ref"] if group else ["_ref"]
