@@ -144,6 +144,18 @@ def bom_path_edges(reached: DataFrame) -> DataFrame:
     ).drop("_copy")
 
 
+def _stored(df: DataFrame, total_of: str | None = None):
+    """Checkpoint ``df`` and return it with its row count (and the sum of ``total_of``), both
+    gathered while it is written, so no extra job reads it back."""
+    seen = Observation(f"stored_{id(df)}")
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if total_of:
+        metrics.append(F.sum(total_of).alias("total"))
+    stored = materialize(df.observe(seen, *metrics))
+    got = seen.get
+    return (stored, got["rows"], got["total"]) if total_of else (stored, got["rows"])
+
+
 def nodes_on_cycles(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Nodes that reach themselves through one or more edges (column ``node``).
 
@@ -152,47 +164,42 @@ def nodes_on_cycles(edges: DataFrame, src: str, dst: str) -> DataFrame:
     a backward sweep from each component's smallest node. A node is on a cycle when its component has
     two or more nodes or it has an edge to itself.
     """
-    e = materialize(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-                    .select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct())
-    size = e.count()
+    e, size = _stored(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+                      .select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct())
     while True:
         peeled = (e.join(e.select(F.col("d").alias("s")).distinct(), "s", "left_semi")
                   .join(e.select(F.col("s").alias("d")).distinct(), "d", "left_semi"))
-        peeled = materialize(peeled.select("s", "d"))
-        new_size = peeled.count()
-        e = peeled
+        e, new_size = _stored(peeled.select("s", "d"))
         if new_size == size:
             break
         size = new_size
     self_loops = e.where(F.col("s") == F.col("d")).select(F.col("s").alias("node"))
     found: list[DataFrame] = [self_loops]
-    nodes = materialize(e.select(F.col("s").alias("node")).union(e.select(F.col("d").alias("node"))).distinct())
-    while not e.isEmpty():
-        labels = materialize(nodes.select("node", F.col("node").alias("label")))
-        total = labels.agg(F.sum("label")).first()[0]
+    nodes, _ = _stored(e.select(F.col("s").alias("node")).union(e.select(F.col("d").alias("node"))).distinct())
+    while size:
+        labels, _, total = _stored(nodes.select("node", F.col("node").alias("label")), "label")
         while True:
             pushed = e.join(labels.withColumnRenamed("node", "s"), "s").select(F.col("d").alias("node"), "label")
-            labels = materialize(labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")))
-            new_total = labels.agg(F.sum("label")).first()[0]
+            labels, _, new_total = _stored(
+                labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")), "label")
             if new_total == total:
                 break
             total = new_total
-        same = (e.join(labels.withColumnRenamed("node", "s"), "s")
-                .join(labels.select(F.col("node").alias("d"), F.col("label").alias("dlabel")), "d")
-                .where(F.col("label") == F.col("dlabel")).select("s", "d", "label"))
-        same = materialize(same)
-        member = materialize(labels.where(F.col("node") == F.col("label")))
+        same, _ = _stored(e.join(labels.withColumnRenamed("node", "s"), "s")
+                          .join(labels.select(F.col("node").alias("d"), F.col("label").alias("dlabel")), "d")
+                          .where(F.col("label") == F.col("dlabel")).select("s", "d", "label"))
+        member, members = _stored(labels.where(F.col("node") == F.col("label")))
         while True:
             back = (same.join(member.select(F.col("node").alias("d"), "label"), ["d", "label"])
                     .select(F.col("s").alias("node"), "label"))
-            grown = materialize(member.unionByName(back).distinct())
-            if grown.count() == member.count():
+            grown, grown_size = _stored(member.unionByName(back).distinct())
+            if grown_size == members:
                 break
-            member = grown
+            member, members = grown, grown_size
         sizes = member.groupBy("label").agg(F.count("*").alias("n"))
         found.append(member.join(sizes.where(F.col("n") >= 2), "label").select("node"))
         done = member.select("node")
-        nodes = materialize(nodes.join(done, "node", "left_anti"))
-        e = materialize(same.join(done.withColumnRenamed("node", "s"), "s", "left_anti")
-                        .join(done.withColumnRenamed("node", "d"), "d", "left_anti").select("s", "d"))
+        nodes, _ = _stored(nodes.join(done, "node", "left_anti"))
+        e, size = _stored(same.join(done.withColumnRenamed("node", "s"), "s", "left_anti")
+                          .join(done.withColumnRenamed("node", "d"), "d", "left_anti").select("s", "d"))
     return reduce(DataFrame.unionByName, found).distinct()

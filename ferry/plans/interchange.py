@@ -23,10 +23,11 @@ class RoundTripError(RuntimeError):
 
 
 def export_folder(spark: SparkSession, root: str, table: str, out_dir: str | None = None,
-                  line_sep: str = "\n") -> str:
+                  line_sep: str = "\n", records_per_file: int | None = None) -> str:
     """Export one source table, read with its declared schema, to ``<out_dir>/<table>``."""
     out = os.path.join(out_dir or new_run_dir(spark, "interchange"), table)
-    export_table(read_source(spark, root, table), TABLES[table], out, line_sep, export_bound(spark, root, table))
+    bound = records_per_file or export_bound(spark, root, table)
+    export_table(read_source(spark, root, table), TABLES[table], out, line_sep, bound)
     return out
 
 
@@ -74,8 +75,9 @@ def round_trip(spark: SparkSession, root: str, table: str, line_seps=("\n",)) ->
     target = TargetDatabase.fresh(spark, f"load_{table}")
     out_dir = new_run_dir(spark, "interchange")
     loaded = None
+    bound = export_bound(spark, root, table)
     for i, sep in enumerate(line_seps):
-        folder = export_folder(spark, root, table, os.path.join(out_dir, f"variant{i}"), sep)
+        folder = export_folder(spark, root, table, os.path.join(out_dir, f"variant{i}"), sep, bound)
         name = table if i == 0 else f"{table}_variant{i}"
         load_table(spark, folder, TABLES[table], target, name)
         current = target.read(name)
