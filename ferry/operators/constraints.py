@@ -154,11 +154,11 @@ def count_orphans_by_parent(children: Sequence[tuple[str, DataFrame, str, str |
                            key: str, group: str | None = None) -> DataFrame:
     """``relation, orphan_rows`` for several relations that share one parent table.
 
-    ``children`` holds ``(relation, child, column, group_value)``. Each child is reduced to one row
-    per distinct reference with its row count, the children are stacked, and one anti join against the
-    parent's keys (on ``key``, and on ``group`` when the parent holds several key sets, such as the
+    ``children`` holds ``(relation, child, column, group_value)``. The children's references are
+    stacked and reduced to one row per distinct reference with its row count, and one anti join against
+    the parent's keys (on ``key``, and on ``group`` when the parent holds several key sets, such as the
     code sets of a code table) finds the orphans of all of them. The parent is read and shuffled once,
-    however many relations point at it.
+    however many relations point at it, and a reference held by very many rows crosses the join once.
     """
     return (orphan_references_by_parent(children, parent_keys, key, group)
             .groupBy("relation").agg(F.sum("rows").cast("bigint").alias("orphan_rows")))
@@ -180,7 +180,7 @@ def orphan_references_by_parent(children: Sequence[tuple[str, DataFrame, str, st
     if not group:
         stacked = stacked.drop("_group")
         keys = keys.drop("_group")
-    orphans = stacked.join(keys.distinct() if group else keys, on, "left_anti")
+    orphans = stacked.join(keys, on, "left_anti")
     return orphans.select("relation", F.col("_ref").cast("string").alias("reference"),
                           F.col("n").cast("bigint").alias("rows"))
 
