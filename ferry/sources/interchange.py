@@ -172,3 +172,35 @@ def load_table(spark: SparkSession, path: str, spec: TableSpec, target, table: s
         return LoadResult(name, "failed", 0, stats["bad"], stats["bad_file"])
     target.commit(staged, name)
     return LoadResult(name, "loaded", stats["rows"], 0, None)
+
+
+def read_interchange_native(spark: SparkSession, path: str, spec: TableSpec, line_sep: str | None = None) -> DataFrame:
+    """Read interchange files with Spark's CSV reader, for single files too large to hold in memory.
+
+    The CSV parser streams through each file, so memory stays bounded whatever the file size. It
+    cannot tell the quoted text ``"null"`` from NULL: both come back as NULL, which is the one
+    difference from ``load_table``. Give ``line_sep`` (the files' record terminator): without it the
+    reader accepts either terminator but turns a CRLF inside a value into LF. Malformed records fail
+    the read. Non-text fields are decoded and checked as ``load_table`` does.
+    """
+    reader = spark.read
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
+    raw = (reader.schema(", ".join(f"`{c.name}` string" for c in spec.columns))
+           .option("sep", FIELD_SEPARATOR).option("quote", '"').option("escape", '"')
+           .option("nullValue", "null").option("emptyValue", "").option("multiLine", True)
+           .option("mode", "FAILFAST").option("header", False).csv(path))
+    cols, checks = [], []
+    for c in spec.columns:
+        if c.is_quoted_text:
+            cols.append(F.col(c.name).alias(c.name))
+            continue
+        token = F.coalesce(F.col(c.name), F.lit("null"))
+        value, valid = decode_field(token, c)
+        cols.append(value.alias(c.name))
+        checks.append(valid)
+    ok = F.lit(True)
+    for check in checks:
+        ok = ok & check
+    return raw.select(*cols, F.when(ok, F.lit(True)).otherwise(F.raise_error(
+        F.lit(f"{spec.name}: a field does not match its declared type"))).alias("_ok")).drop("_ok")

@@ -7,6 +7,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from ferry.functions.encode import encode_record
 from ferry.plans import interchange
 from ferry.session import new_run_dir
@@ -150,3 +152,22 @@ def test_file_bound_follows_row_size(spark, root):
     assert wide > narrow > 0
     assert records_per_file(CATALOG["techdoc"], wide) < records_per_file(CATALOG["personphone"], narrow)
     assert records_per_file(CATALOG["techdoc"], 10 * 1024 * 1024) == 100
+
+
+@pytest.mark.parametrize("line_sep", ["\n", "\r\n"])
+def test_native_reader_matches_except_for_quoted_null(spark, line_sep):
+    from ferry.sources.interchange import read_interchange_native
+    df = frame(spark)
+    path = new_run_dir(spark, "native")
+    export_table(df, SPEC, path, line_sep=line_sep)
+    back = read_interchange_native(spark, path, SPEC, line_sep)
+    # Quoted "null" is read as NULL by the CSV reader; everything else comes back exactly.
+    expected = df.withColumn("txt", F.when(F.col("txt") == "null", F.lit(None)).otherwise(F.col("txt")))
+    assert expected.exceptAll(back).count() == 0 and back.exceptAll(expected).count() == 0
+
+
+def test_native_reader_refuses_mistyped_fields(spark):
+    from ferry.sources.interchange import read_interchange_native
+    path = _write(spark, GOOD.replace("~1~1.0000", "~2~1.0000"))
+    with pytest.raises(Exception, match="declared type"):
+        read_interchange_native(spark, path, SPEC, "\n").collect()
