@@ -190,17 +190,13 @@ def read_interchange_native(spark: SparkSession, path: str, spec: TableSpec, lin
            .option("sep", FIELD_SEPARATOR).option("quote", '"').option("escape", '"')
            .option("nullValue", "null").option("emptyValue", "").option("multiLine", True)
            .option("mode", "FAILFAST").option("header", False).csv(path))
-    cols, checks = [], []
+    cols = []
     for c in spec.columns:
         if c.is_quoted_text:
             cols.append(F.col(c.name).alias(c.name))
             continue
         token = F.coalesce(F.col(c.name), F.lit("null"))
         value, valid = decode_field(token, c)
-        cols.append(value.alias(c.name))
-        checks.append(valid)
-    ok = F.lit(True)
-    for check in checks:
-        ok = ok & check
-    return raw.select(*cols, F.when(ok, F.lit(True)).otherwise(F.raise_error(
-        F.lit(f"{spec.name}: a field does not match its declared type"))).alias("_ok")).drop("_ok")
+        failure = F.raise_error(F.lit(f"{spec.name}.{c.name}: a field does not match its declared type"))
+        cols.append(F.when(valid, value).otherwise(failure.cast(c.dtype)).alias(c.name))
+    return raw.select(*cols)
