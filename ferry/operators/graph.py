@@ -9,6 +9,7 @@ is checkpointed to the shared folder, which keeps plans short and survives execu
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -64,7 +65,7 @@ def traverse_edges(edges: DataFrame, starts: DataFrame, src: str, dst: str,
             frontier.alias("f").join(edges.alias("e"), F.col("f.node") == F.col(f"e.{src}"))
             .select("f.start", F.lit(depth).alias("depth"), "f.n_paths", *[F.col(f"e.{c}") for c in edge_cols])
         )
-        seen = Observation(f"level_{depth}")
+        seen = Observation(f"level_{depth}_{uuid.uuid4().hex[:8]}")
         level = materialize(level.observe(seen, F.count(F.lit(1)).alias("rows")))
         if seen.get["rows"] == 0:
             break
@@ -147,7 +148,7 @@ def bom_path_edges(reached: DataFrame) -> DataFrame:
 def _stored(df: DataFrame, total_of: str | None = None):
     """Checkpoint ``df`` and return it with its row count (and the sum of ``total_of``), both
     gathered while it is written, so no extra job reads it back."""
-    seen = Observation(f"stored_{id(df)}")
+    seen = Observation(f"stored_{id(df)}_{uuid.uuid4().hex[:8]}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if total_of:
         metrics.append(F.sum(total_of).alias("total"))

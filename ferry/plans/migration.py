@@ -5,6 +5,7 @@ the way."""
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -127,7 +128,7 @@ def migrate_conform_audit(spark: SparkSession, root: str) -> DataFrame:
                   audits.groupBy("table_name").agg(F.sum("violations").alias("v")).collect()}
 
     def move(table: str) -> tuple:
-        seen = Observation(f"conform_{table}")
+        seen = Observation(f"conform_{table}_{uuid.uuid4().hex[:8]}")
         conformed = rename_columns(conform_types(sources[table], TABLES[table]))
         written = target.write(table, conformed.observe(seen, F.count(F.lit(1)).alias("rows")))
         source_rows, target_rows = int(seen.get["rows"]), written.count()

@@ -15,6 +15,7 @@ declared column count, and each field must decode under its declared type.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -70,7 +71,7 @@ def export_table(df: DataFrame, spec: TableSpec, path: str, line_sep: str = "\n"
     """Write ``df`` as an interchange folder at ``path``: one record per row, each ending with
     ``line_sep``. Column order follows the spec. Returns the number of records written, counted
     while writing."""
-    seen = Observation(f"export_{spec.name}")
+    seen = Observation(f"export_{spec.name}_{uuid.uuid4().hex[:8]}")
     (encode_table(df, spec).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
      .option("lineSep", line_sep)
      .option("maxRecordsPerFile", max_records_per_file or records_per_file(spec))
@@ -159,7 +160,7 @@ def load_table(spark: SparkSession, path: str, spec: TableSpec, target, table: s
     """
     name = table or spec.name
     parsed = parse_interchange(spark, path, spec)
-    seen = Observation(f"load_{name}")
+    seen = Observation(f"load_{name}_{uuid.uuid4().hex[:8]}")
     observed = parsed.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("_valid")).alias("bad"),
                               F.min(F.when(~F.col("_valid"), F.col("_file"))).alias("bad_file"))
     staged = f"{name}__load"
