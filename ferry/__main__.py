@@ -1,6 +1,7 @@
 """Run one named job from the command line.
 
     python -m ferry JOB ROOT [--master local[*]] [--checkpoint-dir DIR] [--show N | --write PATH]
+    python -m ferry --list
 
 JOB is a job name from ``ferry.plans`` (for example ``bill_of_materials`` or ``audit_summary``);
 ROOT is the folder holding the source tables. Without ``--write`` the first rows are printed.
@@ -16,6 +17,20 @@ PLAN_MODULES = ["bom", "audits", "conform", "counts", "trees", "interchange", "m
                 "mutations"]
 
 
+def list_jobs() -> list[tuple[str, str]]:
+    """``(name, first line of its description)`` for every job taking ``(spark, root)``."""
+    import inspect
+
+    jobs = []
+    for module_name in PLAN_MODULES:
+        module = importlib.import_module(f"ferry.plans.{module_name}")
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "root"]:
+                jobs.append((name, (fn.__doc__ or "").strip().split("\n")[0]))
+    return sorted(jobs)
+
+
 def find_job(name: str):
     for module_name in PLAN_MODULES:
         module = importlib.import_module(f"ferry.plans.{module_name}")
@@ -27,14 +42,21 @@ def find_job(name: str):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ferry", description=__doc__.split("\n")[0])
-    parser.add_argument("job")
-    parser.add_argument("root")
+    parser.add_argument("job", nargs="?")
+    parser.add_argument("root", nargs="?")
+    parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder for checkpoints and written tables")
     parser.add_argument("--shuffle-partitions", type=int, default=8)
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--write", default=None, help="write the result as Parquet to this path instead")
     args = parser.parse_args(argv)
+    if args.list:
+        for name, doc in list_jobs():
+            print(f"{name:28s} {doc}")
+        return 0
+    if not args.job or not args.root:
+        parser.error("JOB and ROOT are required")
 
     from ferry.session import build_session
 
