@@ -91,34 +91,52 @@ def loaded_rows(spark: SparkSession, target: str, spec: TableSpec) -> DataFrame:
     return spark.read.parquet(target).select(*spec.column_names)
 
 
-def stream_bom_audit(spark: SparkSession, source: str, spec: TableSpec, out: str, checkpoint: str,
-                     files_per_batch: int | None = None, one_batch: bool = False) -> None:
-    """Audit bill-of-materials rows as their files arrive.
-
-    Each micro-batch stores its count per row rule and its rows per key; running totals are sums over
-    the stored batches, so they equal a batch audit of everything read so far.
+def stream_audit(spark: SparkSession, source: str, spec: TableSpec, out: str, checkpoint: str,
+                 rules: list[str] | None = None, files_per_batch: int | None = None, one_batch: bool = False) -> None:
+    """Audit any table's rows as their files arrive: the named CHECK rules (all of the spec's by
+    default) and its primary key.
+
+    Each micro-batch stores its count per rule and its rows per key value; running totals are sums
+    over the stored batches (``audit_totals``), so they equal a batch audit of everything read so far,
+    and a replayed batch overwrites its own output.
     """
-    rules = [(r.name, r.column()) for r in spec.checks if r.name in BOM_RULES]
+    chosen = [(r.name, r.column()) for r in spec.checks if rules is None or r.name in rules]
+    keys = list(spec.primary_key)
     stream = file_stream(spark, source, spec, files_per_batch)
 
     def audit_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        counts = rule_counts(batch, [((name,), violates(rule)) for name, rule in rules])
-        counts.write.mode("overwrite").parquet(os.path.join(out, "rules", f"batch_id={batch_id}"))
-        (batch.groupBy("billofmaterialsid").agg(F.count("*").alias("n")).write.mode("overwrite")
-         .parquet(os.path.join(out, "keys", f"batch_id={batch_id}")))
+        if chosen:
+            counts = rule_counts(batch, [((name,), violates(rule)) for name, rule in chosen])
+            counts.write.mode("overwrite").parquet(os.path.join(out, "rules", f"batch_id={batch_id}"))
+        if keys:
+            (batch.groupBy(*keys).agg(F.count("*").alias("n")).write.mode("overwrite")
+             .parquet(os.path.join(out, "keys", f"batch_id={batch_id}")))
         batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(audit_batch), checkpoint, one_batch)
 
 
-def bom_audit_totals(spark: SparkSession, out: str) -> DataFrame:
-    """``rule_name, violations``: running totals over every audited batch, including
-    ``bom_primary_key`` (rows beyond the first per billofmaterialsid across all batches)."""
+def audit_totals(spark: SparkSession, out: str, spec: TableSpec, key_rule: str) -> DataFrame:
+    """``rule_name, violations``: running totals over every audited batch, with ``key_rule`` counting
+    the rows beyond the first per primary-key value across all batches."""
+    keys = list(spec.primary_key)
     rules = (spark.read.parquet(os.path.join(out, "rules")).groupBy("rule_name")
              .agg(F.sum("violations").cast("bigint").alias("violations")))
-    per_key = spark.read.parquet(os.path.join(out, "keys")).groupBy("billofmaterialsid").agg(F.sum("n").alias("n"))
-    keys = per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0))
-                       .cast("bigint").alias("violations")).select(F.lit("bom_primary_key").alias("rule_name"),
-                                                                   "violations")
-    return rules.unionByName(keys)
+    per_key = spark.read.parquet(os.path.join(out, "keys")).groupBy(*keys).agg(F.sum("n").alias("n"))
+    excess = per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n") - 1)), F.lit(0))
+                         .cast("bigint").alias("violations")).select(F.lit(key_rule).alias("rule_name"), "violations")
+    return rules.unionByName(excess)
+
+
+def stream_bom_audit(spark: SparkSession, source: str, spec: TableSpec, out: str, checkpoint: str,
+                     files_per_batch: int | None = None, one_batch: bool = False) -> None:
+    """Audit bill-of-materials rows as their files arrive: the four row rules and the key."""
+    stream_audit(spark, source, spec, out, checkpoint, list(BOM_RULES), files_per_batch, one_batch)
+
+
+def bom_audit_totals(spark: SparkSession, out: str) -> DataFrame:
+    """``rule_name, violations`` of the bill-of-materials stream audit, ``bom_primary_key`` included."""
+    from ferry.plans.catalog import TABLES
+
+    return audit_totals(spark, out, TABLES["billofmaterials"], "bom_primary_key")

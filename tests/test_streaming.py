@@ -66,3 +66,16 @@ def test_stream_load_quarantines_bad_files(spark, root):
     source = read_source(spark, root, "techdoc")
     assert loaded.exceptAll(source).count() == 0 and source.exceptAll(loaded).count() == 0
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_stream_audit_of_any_table(spark, root):
+    spec = TABLES["person"]
+    source = _files(spark, root, "person")
+    work = new_run_dir(spark, "person-audit")
+    out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
+    jobs.stream_audit(spark, source, spec, out, ck, files_per_batch=2)
+    got = {r.rule_name: r.violations for r in jobs.audit_totals(spark, out, spec, "person_primary_key").collect()}
+    person = read_source(spark, root, "person")
+    for rule in spec.checks:
+        assert got[rule.name] == person.where(rule.column() == F.lit(False)).count()
+    assert got["person_primary_key"] == person.count() - person.select("businessentityid").distinct().count()
