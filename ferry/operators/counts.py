@@ -167,3 +167,21 @@ def reconcile_contents(source: Mapping[str, DataFrame], target: Mapping[str, Dat
               .when(same, "match").otherwise("changed"))
     return joined.select("table_name", F.col("s_rows").alias("source_rows"), F.col("t_rows").alias("target_rows"),
                          status.alias("status"))
+
+
+def column_profile(df: DataFrame, relative_error: float = 0.05) -> DataFrame:
+    """``column_name, null_rows, approx_distinct, max_length`` for every column, in one pass.
+
+    Distinct counts are HyperLogLog estimates (``relative_error`` is the target standard error), so
+    the pass needs no shuffle of values; ``max_length`` is the longest text without trailing spaces
+    (NULL for non-text columns).
+    """
+    aggs, entries = [], []
+    for i, (name, dtype) in enumerate(df.dtypes):
+        c = F.col(f"`{name}`")
+        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.approx_count_distinct(c, relative_error).alias(f"d{i}"),
+                 (F.max(F.length(F.rtrim(c))) if dtype == "string" else F.lit(None).cast("int")).alias(f"l{i}")]
+        entries.append(F.struct(F.lit(name).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("null_rows"),
+                                F.col(f"d{i}").cast("bigint").alias("approx_distinct"),
+                                F.col(f"l{i}").cast("int").alias("max_length")))
+    return df.agg(*aggs).select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferry.operators import counts
 from ferry.plans.catalog import TABLE_NAMES, read_sources, table_path
@@ -41,3 +42,13 @@ ESTIMATE_TABLE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS DOUBLE) AS estimated_rows FROM {t}" for t in (
         "techdoc", "productdocument", "employee", "product", "billofmaterials", "person", "address",
         "businessentityaddress", "emailaddress", "personphone", "salescustomer", "refcode"))
+
+
+def table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and column: NULL count, approximate distinct count and longest text, to check
+    declared types and keys before a migration. One pass per table."""
+    from functools import reduce
+
+    parts = [counts.column_profile(df).select(F.lit(name).alias("table_name"), "*")
+             for name, df in read_sources(spark, root).items()]
+    return reduce(DataFrame.unionByName, parts)

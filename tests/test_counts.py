@@ -38,3 +38,17 @@ def test_content_fingerprints_catch_changed_values(spark):
     got = {r.table_name: r.status for r in counts.reconcile_contents(
         {"A": a, "b": a, "c": a}, {"a": same_rows_other_order, "b": changed, "d": a}).collect()}
     assert got == {"a": "match", "b": "changed", "c": "missing_in_target", "d": "missing_in_source"}
+
+
+def test_table_profile_is_close_to_exact(spark, root, duck):
+    from ferry.plans import counts as jobs
+    got = {(r.table_name, r.column_name): r for r in jobs.table_profile(spark, root).collect()}
+    for table, column in [("person", "lastname"), ("billofmaterials", "componentid"), ("address", "addressline2")]:
+        nulls, distinct, longest = duck.execute(
+            f'SELECT count(*) FILTER (WHERE "{column}" IS NULL), count(DISTINCT "{column}"), '
+            f'max(length(rtrim(CAST("{column}" AS VARCHAR)))) FROM {table}').fetchone()
+        row = got[(table, column)]
+        assert row.null_rows == nulls
+        assert abs(row.approx_distinct - distinct) <= max(2, 0.15 * distinct)
+        if row.max_length is not None:
+            assert row.max_length == longest
