@@ -104,7 +104,9 @@ def explode_bom(bom: DataFrame, product: DataFrame, starts: DataFrame, check_dat
         .select("productassemblyid", "componentid", "perassemblyqty", "bomlevel")
         .join(product.select(F.col("productid").alias("componentid")), "componentid", "left_semi")
     )
-    edges = materialize(edges)
+    # Stored hash-partitioned by assembly: the checkpoint keeps that layout, so when a frontier is too
+    # large to broadcast, each level's join shuffles only the frontier, never the edges again.
+    edges = materialize(edges.repartition("productassemblyid"))
     starts = starts.select(F.col("start"), F.col("start").alias("node"))
     return traverse_edges(edges, starts, "productassemblyid", "componentid", max_depth)
 
