@@ -11,19 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 _WORK_CONF = "spark.ferry.workDir"
 
 
-def build_session(master: str = "local[*]", app: str = "ferry", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "ferry", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on, UTC time and no web UI."""
+    """A session with adaptive execution on, UTC time and no web UI.
+
+    ``master`` and ``shuffle_partitions`` are set only when given, so a submitted job keeps the cluster's own.
+    """
     builder = (
-        SparkSession.builder.master(master).appName(app)
+        SparkSession.builder.appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -48,7 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="ferry-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
