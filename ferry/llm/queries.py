@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import exact, mixing, sharding
+from ferry.llm import exact, mixing, sharding, simhash, tokens
 from ferry.llm.storage import store
 
 
@@ -13,6 +15,11 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _tokenizer(name: str, folder: str | None) -> str:
+    """A tokenizer file in ``folder``, or else in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document the mixture takes, with its source's size and target."""
     sizes = store(mixing.measure(_table(spark, root, "documents")), "sizes")
@@ -31,3 +38,15 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     return sharding.assign_shards(_table(spark, root, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of near copies it belongs to."""
+    return simhash.near_duplicates(_table(spark, root, "documents")).select(
+        "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def tokenize_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Position, length and checksum of each document's ids, read back from the token files."""
+    files = tokens.tokenize(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers))
+    return tokens.token_index(files)
