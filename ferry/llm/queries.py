@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import exact, mixing, sharding, simhash, tokens
+from ferry.llm import exact, mixing, packing, sharding, simhash, tokens, winnowing
 from ferry.llm.storage import store
 
 
@@ -50,3 +50,13 @@ def tokenize_documents(spark: SparkSession, root: str, tokenizers: str | None =
     """Position, length and checksum of each document's ids, read back from the token files."""
     files = tokens.tokenize(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers))
     return tokens.token_index(files)
+
+
+def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of each document's pieces in training sequences of 4,096 tokens."""
+    return packing.pack_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json", tokenizers))
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Winnowed fingerprints of each document and of an edited copy, and how alike they and the next document are."""
+    return winnowing.compare_with_next(_table(spark, root, "documents"))

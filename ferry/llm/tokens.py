@@ -6,9 +6,12 @@ pages, so a reader of a few documents, or of lengths only, skips the rest.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ferry.session import new_run_dir
 
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 1 << 19
+#: A worker remembers the ids of this many words, and as many of the words before them.
+REMEMBERED = 1 << 18
 #: A space right after other white space. Elsewhere a text can be split before each space without changing its tokens.
 _RUN = re.compile(r"\s ")
 
@@ -28,42 +31,76 @@ FILE_OPTIONS = {
 }
 
 
-def text_encoder(tokenizer_json: str, space_joins_word: bool) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids, as little-endian unsigned 32-bit integers.
+#: Byte-level vocabularies write bytes as characters: printable ones of Latin-1 as themselves, others from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
-    The tokenizer sees each distinct word once and its ids are remembered, which is exact: both kinds of tokenizer
-    end a token before a space. ``space_joins_word`` tells that a space belongs to the word after it; without it, white
-    space must leave no tokens. Special tokens' names in a text are ordinary text.
-    """
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
+class _Words(dict):
+    """Ids by word. A word that is not there is encoded; the words used longest ago are forgotten."""
+
+    def __init__(self, tokenizer, space_joins_word: bool):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        self.before = " " if space_joins_word else ""
 
-    def ids(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def encode(text: str) -> bytes:
-        if not space_joins_word:
-            words = text.split(" ")
-        elif _RUN.search(text):
-            return ids([text])[0]
+    def encode_word(self, word: str) -> bytes:
+        """The ids of ``word``; one of letters alone is a single piece, which can go to the model at once."""
+        stem, last = word[:-1], word[-1:]
+        if last in (".", ",") and stem.lower().isalpha():
+            return self[stem] + self.encode(last)
+        if not self.before:
+            plain = word.lower() if word.isascii() or "Σ" not in word and is_normalized("NFC", word) else ""
         else:
-            first, *rest = text.split(" ")
-            words = [first, *map(" ".__add__, rest)]
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            known.update(zip(new, ids(new)))
-            return b"".join(map(known.__getitem__, words))
+            plain = word
+        if not plain.isalpha():
+            return self.encode(self.before + word)
+        if not plain.isascii():
+            plain = plain.encode().decode("latin-1").translate(_BYTE_CHARS)
+        piece = self.before.replace(" ", chr(_BYTE_CHARS[32])) + plain
+        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or self.encode_word(word)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+
+def text_encoder(memory: dict, space_joins_word: bool) -> Callable[[str], bytes]:
+    """A function from a text to its ids, as little-endian unsigned 32-bit integers.
+
+    ``memory`` holds the tokenizer's JSON under ``"file"``. The loaded tokenizer and the ids of words are kept there
+    too: as the value of a broadcast it lives as long as the Python worker, so later tasks find them. Encoding word by
+    word is exact, because both kinds of tokenizer end a token before a space. ``space_joins_word`` tells that a space
+    belongs to the word after it; without it, white space must leave no tokens. Special tokens' names in a text are
+    ordinary text.
+    """
+    if "words" not in memory:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(memory["file"])
+        tokenizer.encode_special_tokens = True
+        memory["words"] = _Words(tokenizer, space_joins_word)
+    words = memory["words"]
+
+    def joined(text: str) -> bytes:
+        return b"".join(map(words.__getitem__, text.split(" ")))
+
+    def first_apart(text: str) -> bytes:
+        if _RUN.search(text):
+            return words.encode(text)
+        first, space, rest = text.partition(" ")
+        return words.encode(first) + (joined(rest) if space else b"")
 
-    return lambda texts: [encode(t) for t in texts]
+    return first_apart if space_joins_word else joined
 
 
 def read_text(path: str) -> str:
@@ -77,7 +114,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -
     Every file holds one range of ids, in order, and ``part`` numbers the ranges. NULL counts as an empty text, and
     NULL ids come first. Rows that share an id are ordered by text.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_text(tokenizer_file))
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"file": read_text(tokenizer_file)})
     end = np.array([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +122,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -
         for batch in batches:
             for at in range(0, len(batch), 512):
                 some = batch.slice(at, 512)
-                ids = [x + end for x in encode(some["text"].to_pylist())]
+                ids = [encode(t.as_py()) + end for t in some["text"]]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 values = pa.Array.from_buffers(pa.int32(), int(sizes.sum()), [None, pa.py_buffer(b"".join(ids))])
                 offsets = pa.array(np.concatenate([[0], sizes.cumsum()]).astype(np.int32))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ferry.llm import tokens
 from ferry.llm.tokens import read_text, text_encoder, token_index, tokenize
 
 ODD = ["", " ", "a  b", "a \n b", " lead", "trail ", "it's 12,5% <|endoftext|> x", "Á b ́c", "x\x85y\x1cz \xa0w",
@@ -19,14 +20,15 @@ def tokenizer_file(name):
 
 
 @pytest.mark.parametrize("name,joins", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
-def test_remembered_words_give_the_ids_of_whole_texts(name, joins):
+def test_remembered_words_give_the_ids_of_whole_texts(name, joins, monkeypatch):
     draw = random.Random(3)
-    texts = ODD + ["".join(draw.choice(["ab", " ", "  ", "\n", "'s", "9", "é", ".", "　", "Zz"]) for _ in range(40))
+    texts = ODD + ["".join(draw.choice(["ab", " ", "  ", "\n", "'s", "9", "é", ".", "　", "Zz", "\u212b", "İ", "한", "\u1112\u1161", "x,", "ß."]) for _ in range(40))
                    for _ in range(300)]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
     expected = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
-    assert text_encoder(read_text(tokenizer_file(name)), joins)(texts) == expected
+    monkeypatch.setattr(tokens, "REMEMBERED", 7)
+    assert list(map(text_encoder({"file": read_text(tokenizer_file(name))}, joins), texts)) == expected
 
 
 def test_files_round_trip_in_document_order(spark):
