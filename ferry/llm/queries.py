@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import exact, mixing, packing, sharding, simhash, tokens, winnowing
+from ferry.llm import exact, language, mixing, packing, pages, sharding, simhash, tokens, toxicity, winnowing
 from ferry.llm.storage import store
 
 
@@ -60,3 +60,31 @@ def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Winnowed fingerprints of each document and of an edited copy, and how alike they and the next document are."""
     return winnowing.compare_with_next(_table(spark, root, "documents"))
+
+
+def extract_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    return pages.extract_main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, from the CRC-32 of its id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(-1))
+
+
+def identify_languages(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The language of each document, learned from two of three folds and predicted from the text."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    pieces = language.read_pieces(_tokenizer("piece_bpe_32k.model", tokenizers))
+    model = language.fit(docs.filter((_fold(3) != 1) & F.col("lang").isNotNull()), pieces)
+    return language.predict(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from four of five folds of the labelled documents."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").select("doc_id", "toxic").filter(_fold(5) != 0)
+    scored = toxicity.score(docs, toxicity.fit(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
