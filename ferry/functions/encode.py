@@ -15,8 +15,6 @@ from ferry.spec import BINARY_TYPES, ColumnSpec, TableSpec
 
 FIELD_SEPARATOR = "~"
 NULL_TOKEN = "null"
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-PRECISE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -34,8 +32,10 @@ def encode_value(spec: ColumnSpec) -> Column:
     elif dtype == "string":
         text = c
     elif dtype.startswith("timestamp"):
-        fmt = PRECISE_TIMESTAMP_FORMAT if base == "datetime2" else TIMESTAMP_FORMAT
-        text = F.date_format(c, fmt)
+        # Cast, not formatted: formatting would read a zoneless time in the session's zone.
+        whole = c.cast("string")
+        fraction = F.rpad(F.substring(whole, 21, 6), 6, "0")
+        text = F.concat(F.substring(whole, 1, 19), F.lit("."), F.left(fraction, F.lit(6 if base == "datetime2" else 3)))
     elif dtype == "date":
         text = F.date_format(c, DATE_FORMAT)
     elif dtype == "boolean":

@@ -60,14 +60,24 @@ def check_type_fit(df: DataFrame, lengths: dict[str, int]) -> DataFrame:
                          "violations")
 
 
+def fits_type(value: Column, target_type: str) -> Column:
+    """Whether a value can be stored as ``target_type``: an integer, decimal or date type, or ``uuid``.
+
+    The value's text counts without outer spaces. Digits are 0-9; further decimals are rounded, not refused.
+    """
+    text = F.btrim(value.cast("string"))
+    if target_type == "uuid":
+        return text.rlike(r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\z")
+    pattern = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z" if target_type == "date" else
+               r"^[+-]?[0-9]+(\.[0-9]+)?\z" if target_type.startswith("decimal") else r"^[+-]?[0-9]+\z")
+    return text.rlike(pattern) & text.try_cast(target_type).isNotNull()
+
+
 def check_cast_fit(df: DataFrame, target_types: dict[str, str]) -> DataFrame:
-    """``column_name, target_type, violations``: non-NULL values the target type cannot hold (for
-    example money too large for ``decimal(18,2)`` or text that is not a number), found with
-    ``try_cast``."""
-    rules = [((c,), F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()) for c, t in target_types.items()]
-    counts = rule_counts(df, rules, ("column_name",))
-    types = F.create_map(*[x for c, t in target_types.items() for x in (F.lit(c), F.lit(t))])
-    return counts.select("column_name", types[F.col("column_name")].alias("target_type"), "violations")
+    """``column_name, target_type, violations``: values that the target type cannot hold (see ``fits_type``).
+    NULL fits every type."""
+    rules = [((c, t), F.col(c).isNotNull() & ~fits_type(F.col(c), t)) for c, t in target_types.items()]
+    return rule_counts(df, rules, ("column_name", "target_type"))
 
 
 def check_predicates(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
@@ -137,19 +147,6 @@ def check_relative_dates(df: DataFrame, key: str, rules: Sequence[tuple[str, str
     return reduce(DataFrame.unionByName, per_rule)
 
 
-def count_orphans(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """One row ``orphan_rows``: child rows with a non-NULL reference that no parent key matches.
-
-    The child side is first reduced to one row per distinct reference with its row count, so a
-    reference used by a third of the rows travels through the join as one row.
-    """
-    refs = (child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ref"))
-            .agg(F.count("*").alias("n")))
-    keys = parent_keys.select(F.col(parent_keys.columns[0]).alias("_ref"))
-    return (refs.join(keys, "_ref", "left_anti")
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows")))
-
-
 def count_orphans_by_parent(children: Sequence[tuple[str, DataFrame, str, str | None]], parent_keys: DataFrame,
                            key: str, group: str | None = None) -> DataFrame:
     """``relation, orphan_rows`` for several relations that share one parent table.

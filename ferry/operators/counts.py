@@ -59,34 +59,6 @@ def _footer_rows(batches):
         yield pd.DataFrame({"table_name": pdf["table_name"], "rows": rows})
 
 
-def _footer_sizes(batches):
-    import pyarrow.parquet as pq
-    from pyarrow import fs
-
-    for pdf in batches:
-        rows, sizes = [], []
-        for path in pdf["path"]:
-            filesystem, inner = fs.FileSystem.from_uri(path)
-            with filesystem.open_input_file(inner) as handle:
-                meta = pq.ParquetFile(handle).metadata
-                rows.append(meta.num_rows)
-                sizes.append(sum(meta.row_group(i).total_byte_size for i in range(meta.num_row_groups)))
-        yield pd.DataFrame({"rows": rows, "bytes": sizes})
-
-
-def average_row_bytes(spark: SparkSession, path: str) -> float | None:
-    """Average uncompressed size of a row of the Parquet table at ``path``, from file footers only.
-
-    None when the table has no rows.
-    """
-    files = list_files(spark, {"t": path}).where(F.col("length") > 0).select("path")
-    totals = (files.mapInPandas(_footer_sizes, "rows long, bytes long")
-              .agg(F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes")).first())
-    if not totals["rows"]:
-        return None
-    return totals["bytes"] / totals["rows"]
-
-
 def list_files(spark: SparkSession, paths: Mapping[str, str], suffix: str = ".parquet") -> DataFrame:
     """``table_name, path, length`` of every data file under each table folder, as a distributed
     listing: file contents are not read and the list never passes through the driver as data."""
@@ -137,7 +109,8 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     tables with equal fingerprints hold the same multiset of rows except with negligible probability.
     Sums are taken as decimals, which cannot overflow.
     """
-    cols = [F.col(c) for c in df.columns]
+    # The hash skips NULLs, so each column goes in with a flag; else a value could move to an empty neighbour unseen.
+    cols = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
     return df.agg(
         F.count("*").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(20,0)")), F.lit(0)).cast("decimal(38,0)").alias("h1"),

@@ -12,25 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sorted_projection(df: DataFrame, keys: Sequence[str | Column], include: Sequence[str] = (),
+def key_order(keys: Sequence[str]) -> list[Column]:
+    """Sort columns for keys such as ``"lastname"`` or ``"startdate desc"``; NULLs come last either way."""
+    return [F.desc_nulls_last(k.split()[0]) if k.endswith(" desc") else F.asc_nulls_last(k) for k in keys]
+
+
+def sorted_projection(df: DataFrame, keys: Sequence[str], include: Sequence[str] | None = None,
                       where: Column | None = None, partitions: int | None = None) -> DataFrame:
-    """The content of a covering or filtered index: ``keys`` (ascending, or Columns such as
-    ``F.desc``) plus ``include`` columns, rows passing ``where``, range-partitioned and sorted."""
+    """The content of a covering or filtered index: ``keys`` (see ``key_order``), then the ``include``
+    columns (None: all others), of the rows that pass ``where``, range-partitioned and sorted by key."""
     rows = df if where is None else df.where(where)
-    key_names = [k for k in keys if isinstance(k, str)]
-    cols = list(dict.fromkeys([*key_names, *include])) or df.columns
-    if not include and key_names:
-        cols = df.columns
+    names = [k.split()[0] for k in keys]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.select(*cols).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    order = key_order(keys)
+    columns = dict.fromkeys([*names, *(df.columns if include is None else include)])
+    return rows.select(*columns).repartitionByRange(n, *order).sortWithinPartitions(*order)
 
 
-def write_sorted_projection(df: DataFrame, keys: Sequence[str | Column], target, table: str,
-                            include: Sequence[str] = (), where: Column | None = None) -> DataFrame:
+def write_sorted_projection(df: DataFrame, keys: Sequence[str], target, table: str,
+                            include: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
     """Write ``sorted_projection`` as a table of ``target`` and return the stored rows."""
     return target.write(table, sorted_projection(df, keys, include, where))
-
-
-def sorted_key_order(keys: Sequence[str]) -> list[Column]:
-    """Ascending keys with NULLs last, the target's default index order."""
-    return [F.asc_nulls_last(k) for k in keys]

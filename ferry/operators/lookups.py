@@ -1,21 +1,10 @@
-"""Size-checked broadcasts for lookup tables."""
+"""Code lists kept together in one table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join only after counting the rows; larger inputs are left to the planner,
-    which shuffles them (or broadcasts adaptively from measured sizes)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def code_lookup(refcode: DataFrame, codeset: str, key: str, columns: dict[str, str]) -> DataFrame:
     """One code set of a combined code table as its own lookup: ``key`` plus renamed columns."""
     rows = refcode.where(F.col("codeset") == codeset)

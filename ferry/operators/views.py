@@ -2,7 +2,7 @@
 
 Each is a chain of inner joins (the required parts) followed by left joins (e-mail and phone,
 which may be missing). Nothing is deduplicated: two addresses, two e-mails and two phones give
-eight rows. Code lookups go through a size-checked broadcast; the large tables join by shuffle,
+eight rows. Spark broadcasts the code lists by their measured size; the large tables join by shuffle,
 with adaptive skew handling for hot keys such as a shared head-office address.
 """
 
@@ -11,21 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferry.operators.lookups import broadcast_if_small, code_lookup
+from ferry.operators.lookups import code_lookup
 
 PERSON_NAME = ["title", "firstname", "middlename", "lastname", "suffix"]
 
 
 def _phone_lookup(refcode: DataFrame) -> DataFrame:
-    return broadcast_if_small(code_lookup(refcode, "phonenumbertype", "codeid", {"name": "phonenumbertype"}))
+    return code_lookup(refcode, "phonenumbertype", "codeid", {"name": "phonenumbertype"})
 
 
 def _address_parts(refcode: DataFrame) -> tuple[DataFrame, DataFrame]:
-    province = broadcast_if_small(refcode.where(F.col("codeset") == "stateprovince").select(
+    province = refcode.where(F.col("codeset") == "stateprovince").select(
         F.col("codeid").alias("stateprovinceid"), F.col("name").alias("province_name"),
-        F.col("parentcode").alias("countrycode")))
-    country = broadcast_if_small(refcode.where(F.col("codeset") == "countryregion").select(
-        F.col("code").alias("countrycode"), F.col("name").alias("country_name")))
+        F.col("parentcode").alias("countrycode"))
+    country = refcode.where(F.col("codeset") == "countryregion").select(
+        F.col("code").alias("countrycode"), F.col("name").alias("country_name"))
     return province, country
 
 
@@ -44,7 +44,7 @@ def individual_customer_view(person: DataFrame, businessentityaddress: DataFrame
     """Individual customers (accounts without a store) with each address, its type, province and
     country, and optional e-mail and phone."""
     province, country = _address_parts(refcode)
-    addr_type = broadcast_if_small(code_lookup(refcode, "addresstype", "codeid", {"name": "addresstype"}))
+    addr_type = code_lookup(refcode, "addresstype", "codeid", {"name": "addresstype"})
     accounts = salescustomer.where(F.col("storeid").isNull()).select(F.col("personid").alias("businessentityid"))
     links = businessentityaddress.select("businessentityid", "addressid",
                                          F.col("addresstypeid").alias("_addresstype_key"))
@@ -69,9 +69,9 @@ def sales_person_view(salesperson: DataFrame, employee: DataFrame, person: DataF
     """Salespeople with job title, address, province, country, territory and sales figures, and
     optional e-mail and phone."""
     province, country = _address_parts(refcode)
-    territory = broadcast_if_small(refcode.where(F.col("codeset") == "salesterritory").select(
+    territory = refcode.where(F.col("codeset") == "salesterritory").select(
         F.col("codeid").alias("territoryid"), F.col("name").alias("territory"),
-        F.col("Group").alias("territorygroup")))
+        F.col("Group").alias("territorygroup"))
     core = (salesperson.select("businessentityid", "territoryid", "salesquota", "salesytd", "saleslastyear")
             .join(employee.select("businessentityid", "jobtitle"), "businessentityid")
             .join(person.select("businessentityid", *PERSON_NAME, "emailpromotion"), "businessentityid")
@@ -96,7 +96,7 @@ def store_contacts_view(store: DataFrame, contact: DataFrame, person: DataFrame,
     ``store`` has ``businessentityid, name``; ``contact`` links a store (``businessentityid``) to a
     person (``personid``) with a ``contacttypeid``.
     """
-    ctype = broadcast_if_small(code_lookup(refcode, "contacttype", "codeid", {"name": "contacttype"}))
+    ctype = code_lookup(refcode, "contacttype", "codeid", {"name": "contacttype"})
     core = (store.select("businessentityid", "name")
             .join(contact.select("businessentityid", "personid", F.col("contacttypeid").alias("_contacttype_key")),
                   "businessentityid")

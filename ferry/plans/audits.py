@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators import constraints as C
-from ferry.plans.catalog import AS_OF_DAY, FOREIGN_KEYS, TABLE_NAMES, TABLES, read_source, read_sources
+from ferry.plans.catalog import AS_OF_DAY, FOREIGN_KEYS, TABLE_NAMES, TABLES, read_source, read_sources, table_path
 from ferry.sources.target import TargetDatabase
 
 # Whole-value pattern of one-letter employee codes.
@@ -52,6 +52,39 @@ def audit_type_fit(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+MONEY = "decimal(18,2)"
+# Types that the target gives to columns stored as text or as wider numbers.
+TARGET_TYPES = {
+    "pricestaging": {"productid": "bigint", "startdate": "date", "minimumqty": "smallint", "listprice": MONEY},
+    "product": {"standardcost": MONEY, "listprice": MONEY},
+    "salesperson": {"salesquota": MONEY, "salesytd": MONEY, "saleslastyear": MONEY},
+    **dict.fromkeys(["techdoc", "employee", "person", "address", "businessentityaddress", "emailaddress", "salescustomer",
+                     "store", "businessentitycontact"], {}),
+}
+
+
+def audit_cast_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Values that their target type cannot hold, per table and column, before a load rejects them."""
+    parts = [C.check_cast_fit(spark.read.parquet(table_path(root, t)), types | {"rowguid": "uuid"})
+             .select(F.lit(t).alias("table_name"), "column_name", "target_type", F.col("violations").alias("unfit_values"))
+             for t, types in TARGET_TYPES.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Values that don't fit, one branch per column.
+_FITS = {
+    "uuid": "regexp_full_match(v, '[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}')",
+    "date": "regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(v AS date) IS NOT NULL",
+    MONEY: "regexp_full_match(v, '[+-]?[0-9]+([.][0-9]+)?') AND try_cast(v AS decimal(18,2)) IS NOT NULL",
+    "bigint": "regexp_full_match(v, '[+-]?[0-9]+') AND try_cast(v AS bigint) IS NOT NULL",
+    "smallint": "regexp_full_match(v, '[+-]?[0-9]+') AND try_cast(v AS smallint) IS NOT NULL",
+}
+AUDIT_CAST_FIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{kind}' AS target_type, count(*) FILTER (WHERE NOT ({_FITS[kind]})) "
+    f"AS unfit_values FROM (SELECT trim({c}::varchar) AS v FROM {t}) WHERE v IS NOT NULL"
+    for t, types in TARGET_TYPES.items() for c, kind in (types | {"rowguid": "uuid"}).items())
+
+
 def audit_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate and NULL primary keys of every keyed table."""
     parts = [C.check_primary_key(read_source(spark, root, t), TABLES[t].primary_key)

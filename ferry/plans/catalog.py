@@ -235,13 +235,5 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(spec.struct).parquet(table_path(root, name))
 
 
-def export_bound(spark: SparkSession, root: str, name: str) -> int:
-    """Records per interchange file for a source table, sized from its Parquet footers."""
-    from ferry.operators.counts import average_row_bytes
-    from ferry.sources.interchange import records_per_file
-
-    return records_per_file(TABLES[name], average_row_bytes(spark, table_path(root, name)))
-
-
 def read_sources(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     return {n: read_source(spark, root, n) for n in (names or TABLE_NAMES)}

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.operators.counts import reconcile_contents
-from ferry.plans.catalog import TABLES, export_bound, read_source
+from ferry.plans.catalog import TABLES, read_source
 from ferry.session import new_run_dir
-from ferry.sources.interchange import encode_table, export_table, load_table
+from ferry.sources.interchange import encode_table, export_table, load_table, records_per_file
 from ferry.sources.target import TargetDatabase
 
 KEYS = {
@@ -23,11 +23,10 @@ class RoundTripError(RuntimeError):
 
 
 def export_folder(spark: SparkSession, root: str, table: str, out_dir: str | None = None,
-                  line_sep: str = "\n", records_per_file: int | None = None) -> str:
+                  line_sep: str = "\n", max_records: int | None = None) -> str:
     """Export one source table, read with its declared schema, to ``<out_dir>/<table>``."""
     out = os.path.join(out_dir or new_run_dir(spark, "interchange"), table)
-    bound = records_per_file or export_bound(spark, root, table)
-    export_table(read_source(spark, root, table), TABLES[table], out, line_sep, bound)
+    export_table(read_source(spark, root, table), TABLES[table], out, line_sep, max_records)
     return out
 
 
@@ -75,7 +74,7 @@ def round_trip(spark: SparkSession, root: str, table: str, line_seps=("\n",)) ->
     target = TargetDatabase.fresh(spark, f"load_{table}")
     out_dir = new_run_dir(spark, "interchange")
     loaded = None
-    bound = export_bound(spark, root, table)
+    bound = records_per_file(encode_table(read_source(spark, root, table), TABLES[table]))
     for i, sep in enumerate(line_seps):
         folder = export_folder(spark, root, table, os.path.join(out_dir, f"variant{i}"), sep, bound)
         name = table if i == 0 else f"{table}_variant{i}"

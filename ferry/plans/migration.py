@@ -4,6 +4,7 @@ the way."""
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor, as_completed
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ferry.operators.conform import conform_names as rename_columns
 from ferry.operators.conform import conform_types
 from ferry.plans.audits import AUDIT_SUMMARY_SQL, audit_counts
-from ferry.plans.catalog import TABLE_NAMES, TABLES, export_bound, read_source, read_sources, table_path
+from ferry.plans.catalog import TABLE_NAMES, TABLES, read_source, read_sources
 from ferry.session import new_run_dir
 from ferry.operators.counts import reconcile_contents
 from ferry.sources.interchange import export_table, load_table
@@ -22,23 +23,11 @@ from ferry.sources.target import TargetDatabase
 
 REPORT_SCHEMA = "table_name string, source_rows bigint, target_rows bigint, status string"
 LOG_TABLE = "migration_log"
+log = logging.getLogger(__name__)
 # Tables moved at the same time; each is already a distributed job, this fills the gaps between them.
 PARALLEL_TABLES = 8
 
 
-def list_base_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
-    """Catalog tables whose data is present under ``root``. Views and helper tables have no entry in
-    the catalog, so they are never listed."""
-    present = []
-    for name in names or TABLE_NAMES:
-        try:
-            spark.read.schema(TABLES[name].struct).parquet(table_path(root, name)).inputFiles()
-        except Exception:
-            continue
-        present.append(name)
-    return present
-
-
 def jdbc_reader(spark: SparkSession, url: str, properties: dict | None = None,
                 partition_columns: dict[str, str] | None = None, num_partitions: int = 8):
     """A table reader for ``migrate_tables`` that scans a database over JDBC, in parallel ranges of the
@@ -56,19 +45,20 @@ def jdbc_reader(spark: SparkSession, url: str, properties: dict | None = None,
 def migrate_table(spark: SparkSession, root: str, table: str, target: TargetDatabase, folder: str,
                   read=None) -> tuple:
     """Export one table, load it into ``target`` and compare counts. Both counts are taken while the
-    rows are written, so no extra pass is made. Returns a report row; a failure is reported, not
-    raised, so other tables carry on."""
+    rows are written, so no extra pass is made. Returns a report row; a failure is reported and its
+    reason logged, not raised, so other tables carry on. A missing table is a failure."""
     try:
         path = os.path.join(folder, table)
         source = read(table) if read else read_source(spark, root, table)
-        bound = None if read else export_bound(spark, root, table)
-        source_rows = export_table(source, TABLES[table], path, max_records_per_file=bound)
+        source_rows = export_table(source, TABLES[table], path)
         result = load_table(spark, path, TABLES[table], target, table, raise_on_error=False)
         if result.status != "loaded":
+            log.error("%s: %d malformed records, first in %s", table, result.bad_records, result.failed_file)
             return (table, source_rows, None, "failed")
         target_rows = result.rows_loaded
         return (table, source_rows, target_rows, "ok" if target_rows == source_rows else "failed")
     except Exception:
+        log.exception("%s was not migrated", table)
         return (table, None, None, "failed")
 
 
@@ -85,7 +75,7 @@ def completed_tables(target: TargetDatabase) -> dict[str, tuple]:
 
 def migrate_tables(spark: SparkSession, root: str | None, target: TargetDatabase, names: list[str] | None = None,
                    parallel: int = PARALLEL_TABLES, read=None) -> DataFrame:
-    """Move every listed base table and return the report, also written as the table
+    """Move every base table of the catalog, or those in ``names``, and return the report, also written as the table
     ``migration_report``.
 
     Finished tables are logged one by one, so a stopped run can be resumed by calling this again on
@@ -93,7 +83,7 @@ def migrate_tables(spark: SparkSession, root: str | None, target: TargetDatabase
     and the remaining tables are moved. ``read`` (a function of the table name, such as
     ``jdbc_reader``) replaces the Parquet source under ``root``.
     """
-    tables = list(names or TABLE_NAMES) if read else list_base_tables(spark, root, names)
+    tables = list(names or TABLE_NAMES)
     done = completed_tables(target)
     folder = new_run_dir(spark, "interchange")
     rows = dict(done)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators.constraints import guard_deletes
-from ferry.operators.layout import sorted_key_order, write_sorted_projection
+from ferry.operators.layout import key_order, write_sorted_projection
 from ferry.operators.mutate import soft_delete, upsert
 from ferry.plans.catalog import read_source
 from ferry.sources.target import TargetDatabase
@@ -20,7 +20,7 @@ class DeleteRefused(RuntimeError):
     """A new version of a table would remove rows; it was not written."""
 
     def __init__(self, message: str, deleted: DataFrame, count: int):
-        super().__init__(f"{message} ({count} row(s) would be deleted)")
+        super().__init__(message)
         self.deleted = deleted
         self.count = count
 
@@ -82,9 +82,26 @@ def person_name_index(spark: SparkSession, root: str) -> DataFrame:
     firstname, middlename, key (code-point order, NULLs last), so a name-range read skips files."""
     keys = ["lastname", "firstname", "middlename", "businessentityid"]
     target = TargetDatabase.fresh(spark, "person_name_index")
-    stored = write_sorted_projection(read_source(spark, root, "person").select(*keys), sorted_key_order(keys),
-                                     target, "person_name_index")
-    return stored.orderBy(*sorted_key_order(keys))
+    stored = write_sorted_projection(read_source(spark, root, "person"), keys, target, "person_name_index", include=[])
+    return stored.orderBy(*key_order(keys))
+
+
+def current_component_index(spark: SparkSession, root: str) -> DataFrame:
+    """Current bill-of-materials rows by component, newest first, with assembly and quantity.
+
+    Stored as sorted files of disjoint key ranges, so a read of one component skips the others' files.
+    """
+    keys = ["componentid", "startdate desc"]
+    target = TargetDatabase.fresh(spark, "current_component_index")
+    stored = write_sorted_projection(read_source(spark, root, "billofmaterials"), keys, target, "current_component_index",
+                                     include=["productassemblyid", "perassemblyqty"], where=F.col("enddate").isNull())
+    return stored.orderBy(*key_order(keys))
+
+
+# Rows of the bill of materials that are still valid.
+CURRENT_COMPONENT_INDEX_SQL = """
+SELECT componentid, startdate, productassemblyid, perassemblyqty FROM billofmaterials WHERE enddate IS NULL
+"""
 
 
 # Soft-deleted employees.

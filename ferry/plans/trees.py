@@ -113,7 +113,7 @@ def remap_productdocument(spark: SparkSession, root: str) -> DataFrame:
     Writes the link table keyed by (productid, documentid) without the node column and returns
     ``productid, documentnode, documentid, modifieddate``.
     """
-    docs = rekeyed_documents(read_source(spark, root, "techdoc"))
+    docs = rekeyed_documents(read_source(spark, root, "techdoc").select("documentnode", "documentlevel"))
     links = materialize(remapped_links(read_source(spark, root, "productdocument"), docs))
     target = TargetDatabase.fresh(spark, "remap_productdocument")
     target.write("productdocument", links.drop("documentnode"))
@@ -142,14 +142,14 @@ def employee_ancestor_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_subtree(spark: SparkSession, root: str, node: str = DOCUMENT_ROOT) -> DataFrame:
-    """A folder and everything below it, read from a copy of techdoc stored sorted by path.
+    """A folder and everything below it, read from an index of titles stored sorted by path.
 
-    The sorted copy's files cover disjoint path ranges, so the prefix filter skips unrelated files and
+    The index's files cover disjoint path ranges, so the prefix filter skips unrelated files and
     row groups.
     """
     target = TargetDatabase.fresh(spark, "document_subtree")
     stored = write_sorted_projection(read_source(spark, root, "techdoc"), ["documentnode"],
-                                     target, "techdoc_by_path")
+                                     target, "techdoc_by_path", include=["title"])
     return subtree(stored, "documentnode", node).select("documentnode", "title", "levels_below")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.operators import views
-from ferry.plans.catalog import read_sources
+from ferry.plans.catalog import read_sources, table_path
 
 
 def individual_customer_view(spark: SparkSession, root: str) -> DataFrame:
@@ -36,16 +36,17 @@ WHERE c.storeid IS NULL
 """
 
 
-def sales_person_view(spark: SparkSession, root: str, salesperson: DataFrame) -> DataFrame:
-    """Salespeople (``salesperson``: businessentityid, territoryid, salesquota, salesytd, saleslastyear)
-    with name, job title, phone, e-mail, address and territory; not deduplicated."""
+def sales_person_view(spark: SparkSession, root: str) -> DataFrame:
+    """Salespeople and their sales figures with name, job title, phone, e-mail, address and territory; not deduplicated."""
     t = read_sources(spark, root, ["employee", "person", "businessentityaddress", "address", "emailaddress",
                                    "personphone", "refcode"])
+    salesperson = spark.read.parquet(table_path(root, "salesperson"))
     return views.sales_person_view(salesperson, t["employee"], t["person"], t["businessentityaddress"],
                                    t["address"], t["emailaddress"], t["personphone"], t["refcode"])
 
 
-def store_contacts_view(spark: SparkSession, root: str, store: DataFrame, contact: DataFrame) -> DataFrame:
+def store_contacts_view(spark: SparkSession, root: str) -> DataFrame:
     """Store contacts with store name, contact type, person name, phone and e-mail; not deduplicated."""
     t = read_sources(spark, root, ["person", "emailaddress", "personphone", "refcode"])
+    store, contact = (spark.read.parquet(table_path(root, n)) for n in ("store", "businessentitycontact"))
     return views.store_contacts_view(store, contact, t["person"], t["emailaddress"], t["personphone"], t["refcode"])

@@ -28,10 +28,6 @@ from ferry.spec import TableSpec
 RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)*+\r?\n'
 FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^~"]*+)~'
 
-# Records per file for tables with unbounded text or binary columns, and for the others.
-WIDE_RECORDS_PER_FILE = 20_000
-NARROW_RECORDS_PER_FILE = 200_000
-
 
 class LoadError(RuntimeError):
     """A folder held a malformed record; nothing from it was loaded."""
@@ -43,22 +39,14 @@ class LoadError(RuntimeError):
         self.file = file
 
 
-# Aim for interchange files of about this many bytes, so one task can hold a whole file in memory.
+# Interchange files hold about this many bytes, so one task can hold a whole file in memory.
 TARGET_FILE_BYTES = 64 * 1024 * 1024
 
 
-def records_per_file(spec: TableSpec, average_row_bytes: float | None = None) -> int:
-    """Records per interchange file.
-
-    With a measured average row size (see ``ferry.operators.counts.average_row_bytes``) files aim at
-    ``TARGET_FILE_BYTES``, counting binary twice for its hex form. Without one, a fixed bound is used
-    that depends on whether the table has unbounded text or binary columns.
-    """
-    wide = any(c.length is None and (c.is_quoted_text or c.dtype == "binary") for c in spec.columns)
-    if average_row_bytes:
-        per_record = 2.0 * average_row_bytes + len(spec.columns) * 4
-        return int(min(NARROW_RECORDS_PER_FILE, max(100, TARGET_FILE_BYTES // per_record)))
-    return WIDE_RECORDS_PER_FILE if wide else NARROW_RECORDS_PER_FILE
+def records_per_file(encoded: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Records per file so that an average file of ``encoded`` (column ``record``) has ``target_bytes``; at least 1."""
+    average = encoded.agg(F.avg(F.octet_length("record"))).first()[0]
+    return max(1, int(target_bytes // (average + 1))) if average is not None else 1
 
 
 def encode_table(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -70,11 +58,12 @@ def export_table(df: DataFrame, spec: TableSpec, path: str, line_sep: str = "\n"
                  max_records_per_file: int | None = None) -> int:
     """Write ``df`` as an interchange folder at ``path``: one record per row, each ending with
     ``line_sep``. Column order follows the spec. Returns the number of records written, counted
-    while writing."""
+    while writing. Without ``max_records_per_file`` the records are measured first."""
     seen = Observation(f"export_{spec.name}_{uuid.uuid4().hex[:8]}")
-    (encode_table(df, spec).observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    encoded = encode_table(df, spec)
+    (encoded.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
      .option("lineSep", line_sep)
-     .option("maxRecordsPerFile", max_records_per_file or records_per_file(spec))
+     .option("maxRecordsPerFile", max_records_per_file or records_per_file(encoded))
      .text(path))
     return int(seen.get["rows"])
 
@@ -110,8 +99,9 @@ def split_records(files: DataFrame) -> DataFrame:
     checked = matched.select(
         "_file", "_records", (_total_length(F.col("_records")) == F.col("_size")).alias("_file_ok"))
     # Only the file name and its check travel with each exploded record, never the file's record list.
+    # A file cut off inside its first record has none, but must not pass for an empty one.
     records = (checked.select("_file", "_file_ok", F.explode_outer("_records").alias("_match"))
-               .where(F.col("_match").isNotNull()))
+               .where(F.col("_match").isNotNull() | ~F.col("_file_ok")))
     return records.select("_file", "_file_ok", _record_body(F.col("_match")).alias("record"))
 
 

@@ -60,7 +60,7 @@ def test_relative_date_rule_clamps_month_end(spark):
 def test_orphans_count_repeated_children(spark):
     child = spark.createDataFrame([(1,), (1,), (2,), (None,), (9,), (9,), (9,)], "ref int")
     parent = spark.createDataFrame([(1,), (2,), (2,)], "id int")
-    assert C.count_orphans(child, "ref", parent).first()["orphan_rows"] == 3
+    assert C.count_orphans_by_parent([("r", child, "ref", None)], parent, "id").first()["orphan_rows"] == 3
 
 
 def test_guard_deletes_reports_missing_keys(spark):

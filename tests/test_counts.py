@@ -52,3 +52,9 @@ def test_table_profile_is_close_to_exact(spark, root, duck):
         assert abs(row.approx_distinct - distinct) <= max(2, 0.15 * distinct)
         if row.max_length is not None:
             assert row.max_length == longest
+
+
+def test_value_moved_to_an_empty_neighbour_is_a_change(spark):
+    one = spark.createDataFrame([(1, "x", None)], "k int, a string, b string")
+    other = spark.createDataFrame([(1, None, "x")], "k int, a string, b string")
+    assert counts.reconcile_contents({"t": one}, {"t": other}).first()["status"] == "changed"

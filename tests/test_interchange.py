@@ -143,15 +143,32 @@ def test_type_class_encoders(spark):
     assert (row.id, row.flag, row.amount, row.day) == ("1", "1", "-0.2150", "2024-02-29")
 
 
-def test_file_bound_follows_row_size(spark, root):
-    from ferry.operators.counts import average_row_bytes
-    from ferry.plans.catalog import TABLES as CATALOG, table_path
-    from ferry.sources.interchange import records_per_file
-    wide = average_row_bytes(spark, table_path(root, "techdoc"))
-    narrow = average_row_bytes(spark, table_path(root, "personphone"))
-    assert wide > narrow > 0
-    assert records_per_file(CATALOG["techdoc"], wide) < records_per_file(CATALOG["personphone"], narrow)
-    assert records_per_file(CATALOG["techdoc"], 10 * 1024 * 1024) == 100
+def test_files_stay_within_bound(spark):
+    from ferry.sources.interchange import encode_table, records_per_file
+    df = frame(spark).limit(1)
+    big = df.select(*[F.lit(bytearray(3000)).alias(c) if c == "blob" else F.col(c) for c in df.columns])
+    encoded = encode_table(big.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(50)))), SPEC)
+    size = encoded.select(F.octet_length("record")).first()[0]
+    assert records_per_file(encoded, 10 * (size + 1)) == 10
+    assert records_per_file(encoded, 100) == 1
+    assert records_per_file(encoded.limit(0)) == 1
+
+
+def test_file_cut_inside_its_first_record_fails(spark):
+    from ferry.sources.interchange import parse_interchange
+    path = _write(spark, GOOD[:10])
+    assert [r["_valid"] for r in parse_interchange(spark, path, SPEC).collect()] == [False]
+
+
+def test_zoneless_times_ignore_the_session_zone(spark):
+    from ferry.functions.encode import encode_timestamp_columns
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = frame(spark).withColumn("at", F.lit("2024-03-10 02:30:00.12").cast("timestamp_ntz"))
+        assert {r["at"] for r in encode_timestamp_columns(df, SPEC).collect()} == {"2024-03-10 02:30:00.120"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 @pytest.mark.parametrize("line_sep", ["\n", "\r\n"])

@@ -10,6 +10,7 @@ from ferry.operators.hierarchy import subtree
 from ferry.plans.catalog import TABLES, read_source
 from ferry.session import new_run_dir
 from ferry.sources.interchange import encode_table, export_table, parse_interchange
+from tests.conftest import same_rows
 
 
 def plan_of(df):
@@ -42,9 +43,9 @@ def test_encoding_and_decoding_stay_in_the_jvm(spark, root):
 
 def test_name_index_files_cover_disjoint_sorted_ranges(spark, root):
     people = read_source(spark, root, "person").select("lastname", "firstname", "middlename", "businessentityid")
-    from ferry.operators.layout import sorted_key_order, sorted_projection
+    from ferry.operators.layout import sorted_projection
     folder = new_run_dir(spark, "index")
-    sorted_projection(people, sorted_key_order(["lastname", "firstname", "middlename", "businessentityid"]),
+    sorted_projection(people, ["lastname", "firstname", "middlename", "businessentityid"],
                       partitions=4).write.parquet(folder)
     ranges = []
     for f in sorted(os.listdir(folder)):
@@ -53,3 +54,28 @@ def test_name_index_files_cover_disjoint_sorted_ranges(spark, root):
             ranges.append((stats.min, stats.max))
     ranges.sort()
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_index_keeps_descending_keys_and_included_columns(spark):
+    from ferry.operators.layout import sorted_projection
+    df = spark.createDataFrame([(1, 5, "a", 0), (1, 9, "b", 0), (0, None, "c", 0), (0, 3, "d", 0), (2, 2, "e", 1)],
+                               "k int, at int, v string, gone int")
+    index = sorted_projection(df, ["k", "at desc"], include=["v"], where=df.gone == 0, partitions=1)
+    assert index.columns == ["k", "at", "v"]
+    assert [r.v for r in index.collect()] == ["d", "c", "b", "a"]
+
+
+def test_missing_table_is_reported_and_others_move(spark, root, tmp_path):
+    from ferry.plans.migration import migrate_tables
+    from ferry.sources.target import TargetDatabase
+    (tmp_path / "refcode.parquet").symlink_to(os.path.join(root, "refcode.parquet"))
+    report = migrate_tables(spark, str(tmp_path), TargetDatabase.fresh(spark, "partial"), ["refcode", "person"])
+    assert {r.table_name: r.status for r in report.collect()} == {"refcode": "ok", "person": "failed"}
+
+
+def test_new_audit_and_index_match_sql(spark, root, duck):
+    from ferry.plans import audits, mutations
+    for name in ("pricestaging", "salesperson", "store", "businessentitycontact"):
+        duck.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(root, name + '.parquet')}')")
+    same_rows(audits.audit_cast_fit(spark, root), duck, audits.AUDIT_CAST_FIT_SQL)
+    same_rows(mutations.current_component_index(spark, root), duck, mutations.CURRENT_COMPONENT_INDEX_SQL)
