@@ -52,7 +52,9 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
     recipes = chunk_recipes(docs)
     groups = recipes.groupBy("recipe", "text_sha256").agg(
         F.max(F.struct("doc_id", "row_id")).alias("keep"), F.count("*").alias("group_size"))
-    groups = groups.select(F.col("recipe").alias("_recipe"), F.col("text_sha256").alias("_sha256"), "keep", "group_size")
+    # Stored, so that the join below only shuffles, and Spark can split the rows of a large group over several tasks.
+    groups = store(groups.select(F.col("recipe").alias("_recipe"), F.col("text_sha256").alias("_sha256"), "keep", "group_size"),
+                   "groups")
     return recipes.join(groups, (F.col("text_sha256") == F.col("_sha256")) & (F.col("recipe") == F.col("_recipe"))).select(
         "doc_id", "text_hash", "text_sha256", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row_id") == F.col("keep.row_id")).alias("kept"))
