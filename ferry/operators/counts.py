@@ -1,12 +1,11 @@
-"""Row counts for migration checks: exact, per stored file, estimated from file footers, reconciled."""
+"""Row counts and content comparisons for migration checks."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -46,43 +45,6 @@ def partition_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
 
 
-def _footer_rows(batches):
-    import pyarrow.parquet as pq
-    from pyarrow import fs
-
-    for pdf in batches:
-        rows = []
-        for path in pdf["path"]:
-            filesystem, inner = fs.FileSystem.from_uri(path)
-            with filesystem.open_input_file(inner) as handle:
-                rows.append(pq.ParquetFile(handle).metadata.num_rows)
-        yield pd.DataFrame({"table_name": pdf["table_name"], "rows": rows})
-
-
-def list_files(spark: SparkSession, paths: Mapping[str, str], suffix: str = ".parquet") -> DataFrame:
-    """``table_name, path, length`` of every data file under each table folder, as a distributed
-    listing: file contents are not read and the list never passes through the driver as data."""
-    parts = [
-        spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").option("recursiveFileLookup", "true")
-        .load(path).select(F.lit(name).alias("table_name"), "path", "length")
-        for name, path in paths.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def estimate_row_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """``table_name, estimated_rows`` from the row counts in Parquet file footers.
-
-    Reads no data pages: each task opens the footers of its share of the files. The figure is the
-    stored row count, so it is exact for Parquet and always positive for a table with rows.
-    """
-    files = list_files(spark, paths).where(F.col("length") > 0)
-    counts = (files.select("table_name", "path").mapInPandas(_footer_rows, "table_name string, rows long")
-              .groupBy("table_name").agg(F.sum("rows").cast("double").alias("estimated_rows")))
-    return _names(spark, paths).join(counts, "table_name", "left").select(
-        "table_name", F.coalesce("estimated_rows", F.lit(0.0)).alias("estimated_rows"))
-
-
 def reconcile_row_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     """Compare ``table_name, row_count`` lists of two systems; names match ignoring case.
 
@@ -102,6 +64,34 @@ def reconcile_row_counts(source: DataFrame, target: DataFrame) -> DataFrame:
                          status.alias("status"))
 
 
+def row_digest(df: DataFrame) -> tuple[Column, Column]:
+    """Two 64-bit hashes that tell whole rows apart.
+
+    A hash skips NULLs, so each column goes in with a flag; else a value could move to an empty neighbour unseen.
+    """
+    values = [x for c in df.columns for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    return F.xxhash64(*values), F.xxhash64(F.lit("second"), *values)
+
+
+def count_differences(source: DataFrame, target: DataFrame) -> DataFrame:
+    """One row: ``added_rows`` that ``source`` holds beyond ``target``, ``removed_rows`` the other way round, and
+    ``source_rows``.
+
+    Whole rows are compared, NULLs being equal, and repeated rows count each time. Only digests are shuffled, after
+    a count per task.
+    """
+    sides = []
+    for df, sign in ((source, 1), (target.select(*source.columns), -1)):
+        h1, h2 = row_digest(df)
+        sides.append(df.select(h1.alias("h1"), h2.alias("h2"), F.lit(sign).alias("side")))
+    rows = sides[0].unionByName(sides[1]).groupBy("h1", "h2").agg(
+        F.sum("side").alias("beyond"), F.count_if(F.col("side") == 1).alias("n"))
+    zero = F.lit(0).cast("bigint")
+    return rows.agg(F.coalesce(F.sum(F.greatest("beyond", zero)), zero).alias("added_rows"),
+                    F.coalesce(F.sum(F.greatest(-F.col("beyond"), zero)), zero).alias("removed_rows"),
+                    F.coalesce(F.sum("n"), zero).alias("source_rows"))
+
+
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """One row: ``rows`` and two sums of 64-bit row hashes over all columns.
 
@@ -109,14 +99,8 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
     tables with equal fingerprints hold the same multiset of rows except with negligible probability.
     Sums are taken as decimals, which cannot overflow.
     """
-    # The hash skips NULLs, so each column goes in with a flag; else a value could move to an empty neighbour unseen.
-    cols = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
-    return df.agg(
-        F.count("*").cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.xxhash64(*cols).cast("decimal(20,0)")), F.lit(0)).cast("decimal(38,0)").alias("h1"),
-        F.coalesce(F.sum(F.xxhash64(F.lit("ferry"), *cols).cast("decimal(20,0)")), F.lit(0))
-        .cast("decimal(38,0)").alias("h2"),
-    )
+    h1, h2 = (F.coalesce(F.sum(h.cast("decimal(20,0)")), F.lit(0)).cast("decimal(38,0)") for h in row_digest(df))
+    return df.agg(F.count("*").cast("bigint").alias("rows"), h1.alias("h1"), h2.alias("h2"))
 
 
 def reconcile_contents(source: Mapping[str, DataFrame], target: Mapping[str, DataFrame]) -> DataFrame:

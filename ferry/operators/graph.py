@@ -19,6 +19,9 @@ from ferry.session import materialize
 
 # Depth after which an explosion is taken to be a cycle and fails.
 DEFAULT_MAX_DEPTH = 100
+# Levels walked before the graph is searched for cycles. Most walks end sooner. Once a path has entered a cycle it stays
+# in reach of it, so every later frontier still shows the cycle.
+LEVELS_BEFORE_SEARCH = 6
 
 
 class CycleError(RuntimeError):
@@ -52,13 +55,13 @@ def traverse_edges(edges: DataFrame, starts: DataFrame, src: str, dst: str,
 
     Returns one row per (start, depth, edge row) reached, with ``depth`` (0 for edges leaving the start)
     and ``n_paths``, the number of distinct paths from the start that arrive at that edge row at that
-    depth. Repeated edge rows are separate paths. Raises ``CycleError`` when a reachable cycle is proven
-    or the depth passes ``max_depth``.
+    depth. Repeated edge rows are separate paths. Raises ``CycleError`` when a start reaches a cycle or the
+    depth passes ``max_depth``; cycles out of reach don't matter.
     """
     edge_cols = edges.columns
     frontier = materialize(starts.select("start", "node", F.lit(1).cast("bigint").alias("n_paths")))
     levels: list[DataFrame] = []
-    frontiers: list[DataFrame] = [frontier]
+    on_cycles = None
     depth = 0
     while True:
         level = (
@@ -73,21 +76,42 @@ def traverse_edges(edges: DataFrame, starts: DataFrame, src: str, dst: str,
             raise CycleError(f"traversal passed {max_depth} levels; the graph has a reachable cycle")
         levels.append(level)
         frontier = level.groupBy("start", F.col(dst).alias("node")).agg(F.sum("n_paths").alias("n_paths"))
-        frontiers.append(frontier)
         depth += 1
-        if depth >= 8:
-            _prove_cycle(frontiers, depth)
+        if depth == LEVELS_BEFORE_SEARCH:
+            on_cycles = materialize(nodes_on_cycles(edges, src, dst))
+        if on_cycles is not None and not frontier.join(on_cycles, "node", "left_semi").isEmpty():
+            raise CycleError("a reachable cycle makes the traversal endless")
     if not levels:
         return level
     return reduce(DataFrame.unionByName, levels)
 
 
-def _prove_cycle(frontiers: list[DataFrame], depth: int) -> None:
-    """A path of ``depth`` edges visits ``depth + 1`` nodes; fewer distinct nodes than that proves a cycle."""
-    nodes = reduce(DataFrame.unionByName, [f.select("node") for f in frontiers]
-                   + [frontiers[0].select(F.col("start").alias("node"))])
-    if nodes.distinct().count() < depth + 1:
-        raise CycleError("a reachable cycle makes the traversal endless")
+def shortest_levels_up(edges: DataFrame, node, src: str, dst: str) -> DataFrame:
+    """``node, levels``: every node from which edges lead to the given node, with the edges of the shortest way.
+
+    Each node is expanded once, at its first level, so cycles end too. The given node itself appears only if it lies
+    on a cycle.
+    """
+    steps = materialize(edges.select(F.col(src).alias("node"), F.col(dst).alias("below")).distinct())
+    frontier = steps.where(F.col("below") == F.lit(node)).select("node", F.lit(1).alias("levels"))
+    found, size = _stored(frontier.distinct())
+    frontier, level = found, 1
+    while size:
+        level += 1
+        above = steps.join(frontier.select(F.col("node").alias("below")), "below").select("node").distinct()
+        frontier, size = _stored(above.join(found, "node", "left_anti").select("node", F.lit(level).alias("levels")))
+        found = found.unionByName(frontier)
+    return found
+
+
+def valid_edges(bom: DataFrame, product: DataFrame, check_date) -> DataFrame:
+    """Bill-of-materials rows with an assembly, in force at ``check_date``, whose component exists in ``product``."""
+    return (
+        valid_at(bom, check_date)
+        .where(F.col("productassemblyid").isNotNull())
+        .select("productassemblyid", "componentid", "perassemblyqty", "bomlevel")
+        .join(product.select(F.col("productid").alias("componentid")), "componentid", "left_semi")
+    )
 
 
 def explode_bom(bom: DataFrame, product: DataFrame, starts: DataFrame, check_date,
@@ -98,15 +122,7 @@ def explode_bom(bom: DataFrame, product: DataFrame, starts: DataFrame, check_dat
     ``product`` are edges; the others end their paths. Output columns: start, depth, n_paths and the
     edge columns productassemblyid, componentid, perassemblyqty, bomlevel.
     """
-    edges = (
-        valid_at(bom, check_date)
-        .where(F.col("productassemblyid").isNotNull())
-        .select("productassemblyid", "componentid", "perassemblyqty", "bomlevel")
-        .join(product.select(F.col("productid").alias("componentid")), "componentid", "left_semi")
-    )
-    # Stored hash-partitioned by assembly: the checkpoint keeps that layout, so when a frontier is too
-    # large to broadcast, each level's join shuffles only the frontier, never the edges again.
-    edges = materialize(edges.repartition("productassemblyid"))
+    edges = materialize(valid_edges(bom, product, check_date))
     starts = starts.select(F.col("start"), F.col("start").alias("node"))
     return traverse_edges(edges, starts, "productassemblyid", "componentid", max_depth)
 
@@ -137,13 +153,22 @@ def summarize_bom(reached: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
+#: Copies of a row made from one array.
+COPIES = 1 << 16
+
+
 def bom_path_edges(reached: DataFrame) -> DataFrame:
-    """One row per path edge: an edge row reached by k paths at a depth gives k rows."""
-    return reached.select(
+    """One row per path edge: an edge row reached by k paths at a depth gives k rows.
+
+    Copies are made in chunks, so no row ever holds an array of all its paths.
+    """
+    chunks = reached.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(n_paths - 1) div {COPIES}"))))
+    copies = F.least(F.lit(COPIES), F.col("n_paths") - F.col("_chunk") * COPIES).cast("int")
+    return chunks.select(
         "start", "productassemblyid", "componentid", "perassemblyqty",
         F.col("bomlevel").cast("smallint").alias("bomlevel"),
         F.col("depth").cast("int").alias("recursionlevel"),
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n_paths"))).alias("_copy"),
+        F.explode(F.sequence(F.lit(1), copies)).alias("_copy"),
     ).drop("_copy")
 
 

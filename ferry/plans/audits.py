@@ -163,7 +163,7 @@ def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return foreign_key_counts(read_sources(spark, root)).select("relation", "orphan_rows")
 
 
-def _row_rules(table: str, as_of) -> list[tuple[tuple[str, str], Column]]:
+def row_rules(table: str, as_of=AS_OF_DAY) -> list[tuple[tuple[str, str], Column]]:
     """Every rule of one table that a single row decides, labelled (audit, rule_name)."""
     spec = TABLES[table]
     rules = [(("audit_not_null", c), F.col(c).isNull()) for c in spec.required_columns()]
@@ -185,7 +185,7 @@ def audit_counts(tables: dict[str, DataFrame], as_of=AS_OF_DAY) -> DataFrame:
     """
     parts = []
     for t in TABLE_NAMES:
-        parts.append(C.rule_counts(tables[t], _row_rules(t, as_of), ("audit", "rule_name"))
+        parts.append(C.rule_counts(tables[t], row_rules(t, as_of), ("audit", "rule_name"))
                      .select("audit", F.lit(t).alias("table_name"), "rule_name", "violations"))
         if TABLES[t].primary_key:
             parts.append(C.check_primary_key(tables[t], TABLES[t].primary_key).select(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.operators.graph import bom_path_edges, explode_bom, nodes_on_cycles, summarize_bom, valid_at
+from ferry.operators.graph import (
+    bom_path_edges, explode_bom, nodes_on_cycles, shortest_levels_up, summarize_bom, valid_at, valid_edges)
 from ferry.plans.catalog import read_source
 
 CHECK_DATE = "2020-06-01 00:00:00"
@@ -68,6 +69,19 @@ def bom_cycles(spark: SparkSession, root: str) -> DataFrame:
     return nodes_on_cycles(bom, "productassemblyid", "componentid").select(F.col("node").alias("productid"))
 
 
+def bom_where_used(spark: SparkSession, root: str, component: int = 1, check_date: str = CHECK_DATE) -> DataFrame:
+    """Every assembly that holds a component at any depth as of a date, with the fewest levels between them.
+
+    Answers which products a recall or a changed part affects. An assembly is listed once, however many ways lead to
+    the component; cycles don't fail the job.
+    """
+    product = read_source(spark, root, "product")
+    edges = valid_edges(read_source(spark, root, "billofmaterials"), product, check_date)
+    found = shortest_levels_up(edges, component, "productassemblyid", "componentid").withColumnRenamed("node", "assemblyid")
+    names = product.select(F.col("productid").alias("assemblyid"), "name", "finishedgoodsflag").dropDuplicates(["assemblyid"])
+    return found.join(names, "assemblyid", "left").select("assemblyid", "name", "finishedgoodsflag", "levels")
+
+
 _VALID = ("startdate <= TIMESTAMP '2020-06-01 00:00:00' "
           "AND (enddate IS NULL OR enddate >= TIMESTAMP '2020-06-01 00:00:00')")
 
@@ -149,3 +163,18 @@ WITH RECURSIVE e AS (
 )
 SELECT DISTINCT origin AS productid FROM reach WHERE origin = node
 """
+
+# Assemblies that hold component 1, found by walking upwards level by level.
+BOM_WHERE_USED_SQL = f"""
+WITH RECURSIVE edges AS (
+  SELECT DISTINCT productassemblyid AS above, componentid AS below FROM billofmaterials
+  WHERE {_VALID} AND productassemblyid IS NOT NULL AND componentid IN (SELECT productid FROM product)
+), ways AS (
+  SELECT above, 1 AS levels FROM edges WHERE below = 1
+  UNION
+  SELECT e.above, w.levels + 1 FROM ways w JOIN edges e ON e.below = w.above WHERE w.levels < 50
+)
+SELECT w.above AS assemblyid, any_value(p.name) AS name, any_value(p.finishedgoodsflag) AS finishedgoodsflag,
+       CAST(min(w.levels) AS INTEGER) AS levels
+FROM ways w LEFT JOIN product p ON p.productid = w.above GROUP BY w.above
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ferry.operators.conform import apply_defaults, conform_types, name_map
-from ferry.plans.catalog import TABLE_NAMES, TABLES, read_source
+from ferry.plans.catalog import TABLE_NAMES, TABLES, read_source, table_path
 
 
 def column_name_map(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -22,8 +22,8 @@ def column_name_map(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFr
 
 
 def conform_names(spark: SparkSession, root: str) -> DataFrame:
-    """Target name of every source column: fixed renames, then lower case."""
-    return column_name_map(spark, {t: read_source(spark, root, t) for t in TABLE_NAMES})
+    """Target name of every column the stored tables have: fixed renames, then lower case."""
+    return column_name_map(spark, {t: spark.read.parquet(table_path(root, t)) for t in TABLE_NAMES})
 
 
 def _conform(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferry.operators import counts
-from ferry.plans.catalog import TABLE_NAMES, read_sources, table_path
+from ferry.plans.catalog import TABLE_NAMES, read_sources
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -20,8 +20,12 @@ def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def estimate_table_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Fast row count of every table from Parquet footers, to size a migration before it runs."""
-    return counts.estimate_row_counts(spark, {t: table_path(root, t) for t in TABLE_NAMES})
+    """Fast row count of every table, to size a migration before it runs.
+
+    On Parquet, Spark counts from the row groups' metadata and reads no column, so the estimate is exact.
+    """
+    return counts.table_row_counts(read_sources(spark, root)).select(
+        "table_name", F.col("row_count").cast("double").alias("estimated_rows"))
 
 
 # Exact counts, largest first.
@@ -37,7 +41,8 @@ def reconcile_table_counts(source: dict[str, DataFrame], target: dict[str, DataF
     flagged."""
     return counts.reconcile_row_counts(counts.table_row_counts(source), counts.table_row_counts(target))
 
-# Footer row counts equal the exact counts for Parquet.
+
+# The estimates equal the exact counts for Parquet.
 ESTIMATE_TABLE_ROWS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS DOUBLE) AS estimated_rows FROM {t}" for t in (
         "techdoc", "productdocument", "employee", "product", "billofmaterials", "person", "address",

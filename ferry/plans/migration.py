@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from ferry.operators.conform import conform_names as rename_columns
 from ferry.operators.conform import conform_types
-from ferry.plans.audits import AUDIT_SUMMARY_SQL, audit_counts
+from ferry.operators.enforce import ACCEPTED, KEY, RULE, UNIQUE, mark_broken_rules, refuse_rows
+from ferry.plans.audits import AUDIT_SUMMARY_SQL, audit_counts, row_rules
 from ferry.plans.catalog import TABLE_NAMES, TABLES, read_source, read_sources
 from ferry.session import new_run_dir
-from ferry.operators.counts import reconcile_contents
+from ferry.operators.counts import count_differences, reconcile_contents
 from ferry.sources.interchange import export_table, load_table
 from ferry.sources.target import TargetDatabase
 
@@ -118,12 +119,21 @@ def migrate_conform_audit(spark: SparkSession, root: str) -> DataFrame:
                   audits.groupBy("table_name").agg(F.sum("violations").alias("v")).collect()}
 
     def move(table: str) -> tuple:
+        found = int(violations.get(table, 0))
+        try:
+            return (table, *write_conformed(table), found, "ok")
+        except Exception:
+            log.exception("%s was not migrated", table)
+            return (table, None, None, found, "failed")
+
+    def write_conformed(table: str) -> tuple[int, int]:
         seen = Observation(f"conform_{table}_{uuid.uuid4().hex[:8]}")
         conformed = rename_columns(conform_types(sources[table], TABLES[table]))
         written = target.write(table, conformed.observe(seen, F.count(F.lit(1)).alias("rows")))
         source_rows, target_rows = int(seen.get["rows"]), written.count()
-        return (table, source_rows, target_rows, int(violations.get(table, 0)),
-                "ok" if source_rows == target_rows else "failed")
+        if source_rows != target_rows:
+            raise RuntimeError(f"{table}: {target_rows} of {source_rows} rows arrived")
+        return source_rows, target_rows
 
     with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
         rows = list(pool.map(move, TABLE_NAMES))
@@ -132,6 +142,59 @@ def migrate_conform_audit(spark: SparkSession, root: str) -> DataFrame:
     return target.write("migration_report", report)
 
 
+def migrate_enforcing_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Load each table as a target that enforces its rules would accept it, and report how many rows were refused where.
+
+    Accepted rows go to the table itself, refused ones to ``<table>_refused`` with the names of the rules they break in
+    ``broken_rules``. Foreign keys are not enforced.
+    """
+    target = TargetDatabase.fresh(spark, "migrate_enforcing_rules")
+
+    def load(table: str) -> tuple:
+        spec = TABLES[table]
+        rules = [(f"{audit}: {rule}", broken) for (audit, rule), broken in row_rules(table)]
+        staged = target.write(f"{table}__marked", mark_broken_rules(read_source(spark, root, table), rules))
+        judged = refuse_rows(staged, spec.primary_key, spec.uniques)
+        target.write(table, judged.where(F.col("_stage") == ACCEPTED).select(*spec.column_names))
+        refused = target.write(f"{table}_refused", judged.where(F.col("_stage") != ACCEPTED).select(
+            *spec.column_names, F.col("_stage").alias("refused_at"), F.col("_broken").alias("broken_rules")))
+        at = {r["refused_at"]: r["count"] for r in refused.groupBy("refused_at").count().collect()}
+        report = (table, staged.count(), target.read(table).count(), *(at.get(stage, 0) for stage in (RULE, KEY, UNIQUE)))
+        target.drop(f"{table}__marked")
+        return report
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        rows = list(pool.map(load, TABLE_NAMES))
+    return target.write("refusal_report", spark.createDataFrame(
+        rows, "table_name string, source_rows bigint, loaded_rows bigint, rule_refused bigint, key_refused bigint, "
+              "unique_refused bigint"))
+
+
+def sync_tables(target: TargetDatabase, sources: dict[str, DataFrame]) -> DataFrame:
+    """Bring the tables of ``target`` level with ``sources``, deletions included, and report what changed.
+
+    A table without differences isn't touched. Another is replaced as a whole once the new rows are complete, so a
+    second run finds nothing to do. The report is also written as the table ``sync_report``.
+    """
+    def sync(table: str) -> tuple:
+        source = sources[table]
+        current = target.read(table) if target.exists(table) else source.limit(0)
+        found = count_differences(source, current).first()
+
+        def complete(stored: DataFrame) -> None:
+            if (rows := stored.count()) != found["source_rows"]:
+                raise RuntimeError(f"{table}: {rows} of {found['source_rows']} rows arrived")
+
+        if found["added_rows"] or found["removed_rows"] or not target.exists(table):
+            target.replace(table, source, complete)
+        return table, found["added_rows"], found["removed_rows"], found["source_rows"]
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+        rows = list(pool.map(sync, sources))
+    return target.write("sync_report", target.spark.createDataFrame(
+        rows, "table_name string, added_rows bigint, removed_rows bigint, target_rows bigint"))
+
+
 # Every table moves with all its rows.
 MIGRATE_DATABASE_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS source_rows, count(*) AS target_rows, 'ok' AS status FROM {t}"

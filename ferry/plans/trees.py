@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ferry.operators.hierarchy import ancestor_pairs, duplicate_nodes, rekey_paths, subtree
 from ferry.operators.keys import assign_surrogate_key
 from ferry.operators.layout import write_sorted_projection
-from ferry.operators.mutate import swap_column, update_where
+from ferry.operators.mutate import assert_unique_keys, swap_column, update_where
 from ferry.plans.catalog import read_source
 from ferry.session import materialize
 from ferry.sources.target import TargetDatabase
@@ -22,18 +22,26 @@ class TreeCheckError(RuntimeError):
     """A re-keyed tree failed its checks and was not swapped in."""
 
 
-def rekeyed_documents(techdoc: DataFrame) -> DataFrame:
-    """techdoc with a generated ``documentid`` and the positional node replaced by a key path.
+def document_keys(techdoc: DataFrame) -> DataFrame:
+    """``documentid``, ``sourcenode`` (the old node), ``documentnode`` (the new dotted path) and ``documentlevel``
+    (labels in it) of each document. Stored once.
 
-    Keys follow the source node order, so a rerun over the same table gives the same keys. Columns: documentid, sourcenode (the old node), documentnode (the new dotted path),
-    documentlevel (labels in the new path), then the other source columns. Stored once.
+    Keys follow the source node order, so a rerun over the same table gives the same keys.
     """
-    keyed = assign_surrogate_key(techdoc, "documentid", ["documentnode"])
+    keyed = assign_surrogate_key(techdoc.select("documentnode", "documentlevel"), "documentid", ["documentnode"])
     paths = rekey_paths(keyed, "documentid", "documentnode", "documentlevel")
-    rest = [c for c in techdoc.columns if c not in ("documentnode", "documentlevel")]
     return materialize(paths.select(
         "documentid", F.col("documentnode").alias("sourcenode"), F.col("new_path").alias("documentnode"),
-        F.col("new_level").alias("documentlevel"), *rest))
+        F.col("new_level").alias("documentlevel")))
+
+
+def rekeyed_documents(techdoc: DataFrame, keys: DataFrame) -> DataFrame:
+    """techdoc with its ``document_keys`` in place of node and level. The payloads move once, in this join."""
+    check_paths(keys, "documentnode")
+    rest = [c for c in techdoc.columns if c not in ("documentnode", "documentlevel")]
+    old = techdoc.select(F.col("documentnode").alias("_node"), *rest)
+    return old.join(keys, F.col("_node").eqNullSafe(F.col("sourcenode"))).select(
+        "documentid", "documentnode", "documentlevel", *rest)
 
 
 def check_paths(df: DataFrame, path: str, unique: bool = True) -> None:
@@ -45,6 +53,12 @@ def check_paths(df: DataFrame, path: str, unique: bool = True) -> None:
         raise TreeCheckError(f"{stats['n'] - stats['distinct']} rows repeat a {path}")
 
 
+def check_links(links: DataFrame) -> None:
+    """Each link has a document key and appears once."""
+    check_paths(links, "documentid", unique=False)
+    assert_unique_keys(links, ["productid", "documentid"], "productdocument")
+
+
 def rekey_document_tree(spark: SparkSession, root: str) -> DataFrame:
     """Give each document an integer key and replace its node by the dotted path of ancestor keys.
 
@@ -52,10 +66,11 @@ def rekey_document_tree(spark: SparkSession, root: str) -> DataFrame:
     that paths are present and unique, and returns ``documentid, sourcenode, documentnode,
     documentlevel``.
     """
-    docs = rekeyed_documents(read_source(spark, root, "techdoc"))
+    techdoc = read_source(spark, root, "techdoc")
+    keys = document_keys(techdoc)
     target = TargetDatabase.fresh(spark, "rekey_document_tree")
-    target.replace("techdoc", docs.drop("sourcenode"), lambda t: check_paths(t, "documentnode"))
-    return docs.select("documentid", "sourcenode", "documentnode", "documentlevel")
+    target.replace("techdoc", rekeyed_documents(techdoc, keys), lambda t: check_paths(t, "documentnode"))
+    return keys
 
 
 def repaired_employees(employee: DataFrame) -> DataFrame:
@@ -113,7 +128,7 @@ def remap_productdocument(spark: SparkSession, root: str) -> DataFrame:
     Writes the link table keyed by (productid, documentid) without the node column and returns
     ``productid, documentnode, documentid, modifieddate``.
     """
-    docs = rekeyed_documents(read_source(spark, root, "techdoc").select("documentnode", "documentlevel"))
+    docs = document_keys(read_source(spark, root, "techdoc"))
     links = materialize(remapped_links(read_source(spark, root, "productdocument"), docs))
     target = TargetDatabase.fresh(spark, "remap_productdocument")
     target.write("productdocument", links.drop("documentnode"))
@@ -198,11 +213,13 @@ def rekey_and_verify(spark: SparkSession, root: str) -> DataFrame:
     productdocument = read_source(spark, root, "productdocument")
     employee = read_source(spark, root, "employee")
     target = TargetDatabase.fresh(spark, "rekey_and_verify")
+    for name, old in (("techdoc", techdoc), ("productdocument", productdocument), ("employee", employee)):
+        target.write(name, old)
 
-    docs = rekeyed_documents(techdoc)
-    doc_out = target.replace("techdoc", docs.drop("sourcenode"), lambda t: check_paths(t, "documentnode"))
-    links = remapped_links(productdocument, docs)
-    link_out = target.replace("productdocument", links.drop("documentnode"))
+    keys = document_keys(techdoc)
+    doc_out = target.replace("techdoc", rekeyed_documents(techdoc, keys), lambda t: check_paths(t, "documentnode"))
+    links = remapped_links(productdocument, keys)
+    link_out = target.replace("productdocument", links.drop("documentnode"), check_links)
     emps = rekeyed_employees(employee)
     emp_out = target.replace("employee", emps.drop("sourcenode"),
                              lambda t: check_paths(t, "organizationnode", unique=False))

@@ -18,9 +18,6 @@ def test_partition_counts_keep_empty_tables(spark, tmp_path):
     tables = {"full": spark.read.parquet(full), "empty": spark.read.parquet(empty)}
     got = {r.table_name: (r.files, r.row_count) for r in counts.partition_row_counts(tables).collect()}
     assert got == {"full": (4, 100), "empty": (0, 0)}
-    est = {r.table_name: r.estimated_rows for r in
-           counts.estimate_row_counts(spark, {"full": full, "empty": empty}).collect()}
-    assert est == {"full": 100.0, "empty": 0.0}
 
 
 def test_reconcile_statuses(spark):
