@@ -34,6 +34,11 @@ FILE_OPTIONS = {
 #: Byte-level vocabularies write bytes as characters: printable ones of Latin-1 as themselves, others from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_BYTE_CHARS[32])
+#: Letters, or what is between them.
+_RUNS = re.compile(r"[^\W\d_]+|[\W\d_]+")
+#: Characters that may join runs of letters, or whose token or lower case depends on what follows.
+_UNSPLIT = re.compile(r"['\dİΣ]|\s\s")
 
 
 class _Words(dict):
@@ -42,6 +47,7 @@ class _Words(dict):
     def __init__(self, tokenizer, space_joins_word: bool):
         super().__init__()
         self.older: dict[str, bytes] = {}
+        self.inner: dict[str, bytes] = {}
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.before = " " if space_joins_word else ""
 
@@ -49,20 +55,40 @@ class _Words(dict):
         return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def encode_word(self, word: str) -> bytes:
-        """The ids of ``word``; one of letters alone is a single piece, which can go to the model at once."""
-        stem, last = word[:-1], word[-1:]
-        if last in (".", ",") and stem.lower().isalpha():
-            return self[stem] + self.encode(last)
-        if not self.before:
-            plain = word.lower() if word.isascii() or "Σ" not in word and is_normalized("NFC", word) else ""
-        else:
-            plain = word
-        if not plain.isalpha():
+        """The ids of ``word``. Runs of letters and of marks between them are separate tokens, so each goes in alone.
+
+        Words with digits, apostrophes or successive white space are left to the tokenizer, as are texts that it would
+        compose first.
+        """
+        if word.isalpha():
+            return self.encode_letters(self.before, word)
+        runs = _RUNS.findall(word)
+        if _UNSPLIT.search(word) or not runs or not runs[0].isalpha() or not word.isascii() and not is_normalized("NFC", word):
             return self.encode(self.before + word)
-        if not plain.isascii():
-            plain = plain.encode().decode("latin-1").translate(_BYTE_CHARS)
-        piece = self.before.replace(" ", chr(_BYTE_CHARS[32])) + plain
-        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+        # Only the first run follows a space. Those after it are remembered apart.
+        return self[runs[0]] + b"".join([self.inner.get(run) or self.encode_inner(run) for run in runs[1:]])
+
+    def encode_inner(self, run: str) -> bytes:
+        ids = self.encode_letters("", run) if run.isalpha() else self.encode(run)
+        if len(self.inner) >= REMEMBERED // 8:
+            self.inner.clear()
+        self.inner[run] = ids
+        return ids
+
+    def encode_letters(self, before: str, letters: str) -> bytes:
+        """Letters alone are a single piece, which can go to the model at once."""
+        plain = letters
+        if self.before:
+            if not letters.isascii():
+                plain = letters.encode().decode("latin-1").translate(_BYTE_CHARS)
+            plain = _SPACE + plain if before else plain
+        else:
+            plain = letters.lower() if letters.isascii() or "Σ" not in letters and is_normalized("NFC", letters) else ""
+            if not plain.isalpha():
+                return self.encode(letters)
+            if not plain.isascii():
+                plain = plain.encode().decode("latin-1").translate(_BYTE_CHARS)
+        return array("I", [t.id for t in self.model.tokenize(plain)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word) or self.encode_word(word)
