@@ -65,7 +65,7 @@ def links_in_list(members: np.ndarray, max_bits: int) -> Iterator[tuple[int, int
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             at = frontier.pop()
-            near = np.bitwise_count(rest ^ at) <= max_bits
+            near = np.bitwise_count((rest ^ at).view(np.uint64)) <= max_bits  # signed, it would count the absolute value
             if near.any():
                 found, rest = rest[near], rest[~near]
                 frontier.extend(found)

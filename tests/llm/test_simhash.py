@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from ferry.llm.components import connected_components
-from ferry.llm.simhash import drop_near_duplicates, fingerprint, near_duplicates, near_links
+from ferry.llm.simhash import drop_near_duplicates, fingerprint, links_in_list, near_duplicates, near_links
 
 
 def plain_fingerprint(text: str) -> int:
@@ -35,14 +35,25 @@ def test_fingerprint_matches_definition():
 
 def test_links_connect_what_brute_force_connects(spark):
     rng = np.random.default_rng(5)
-    centres = [int(x) for x in rng.integers(0, 2**63, 12)]
-    prints = sorted({c ^ (1 << int(i)) ^ (1 << int(j)) for c in centres for i, j in rng.integers(0, 63, (9, 2))} | {0, 1, 7})
-    expected = smallest_reachable(prints, lambda a, b: (a ^ b).bit_count() <= 2)
+    centres = [int(x) for x in rng.integers(0, 2**64, 12, dtype=np.uint64)]
+    flipped = {c ^ (1 << int(i)) ^ (1 << int(j)) for c in centres for i, j in rng.integers(0, 64, (9, 2))}
+    top = {1 << 63, (1 << 63) + 1, 0b111 << 61, 0xFF << 56}  # the sign bit with others
+    prints = sorted(p - 2**64 if p >> 63 else p for p in flipped | top | {0, 1, 7})
+    expected = smallest_reachable(prints, lambda a, b: ((a ^ b) % 2**64).bit_count() <= 2)
     edges = near_links(spark.createDataFrame([(p,) for p in prints], "print long"))
     roots = {r.node: r.root for r in connected_components(edges).collect()}
     assert {p: roots.get(p, p) for p in prints} == expected
 
 
+def test_every_pair_of_differing_bits_links():
+    for i in range(64):
+        for j in range(64):
+            pair = np.array([0, 1 << i | 1 << j], np.uint64).view(np.int64)
+            assert len(list(links_in_list(pair, 2))) == 1
+    for bits in (0b111 << 61, 0xFF << 56):
+        assert not list(links_in_list(np.array([0, bits], np.uint64).view(np.int64), 2))
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901), (5, 5)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(edges).collect()}
