@@ -8,7 +8,6 @@ may change from page to page; lines inside a marked article stay, because articl
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,22 +23,33 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 DROPPED = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template "
                     "textarea title".split())
 ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Words in an element's class or id that name what is not main text.
+#: Classes and ids that name what is not main text.
 NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies "
                   "disqus footer header masthead menu nav navbar navigation newsletter notice notices popup promo related "
                   "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Host and path of a URL.
 URL = r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?([^/?#]*)([^?#]*)"
-_NAME = re.compile(r"[a-z]+")
 
 
 class PageLines(HTMLParser):
-    """``lines``: (text, inside a marked article) for each block that isn't dropped."""
+    """``lines``: (text, inside a marked article) for each block that isn't dropped.
+
+    A form, or an element dropped for its class or id, stays if the page's only marked article is inside it.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
+        self.wrappers: set[int] = set()  # such elements, by their number in the page
+        self._read(html, frozenset())
+        if self.wrappers and not self.marked:
+            self._read(html, frozenset(self.wrappers))
+
+    def _read(self, html: str, spared: frozenset[int]) -> None:
+        self.reset()
+        self.spared, self.count, self.marked = spared, 0, False
         self.lines: list[tuple[str, bool]] = []
         self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, dropped, in an article
+        self.around: list[tuple[int, ...] | None] = [()]  # wrappers that drop what is here; None: something else does
         self.parts: list[str] = []
         self.feed(html)
         self.close()
@@ -57,19 +67,31 @@ class PageLines(HTMLParser):
             return
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
-        _, dropped, article = self.open[-1]
+            self.around.pop()
+        (_, dropped, article), around = self.open[-1], self.around[-1]
         found = dict(attrs)
-        names = _NAME.findall(f"{found.get('class') or ''} {found.get('id') or ''}".lower())
-        dropped = (dropped or tag in DROPPED or tag == "header" and not article or "hidden" in found
-                   or found.get("role") in ROLES or tag not in ("html", "body", "article", "main") and not NAMES.isdisjoint(names))
-        self.open.append((tag, dropped, article or tag in ("article", "main") and not dropped))
+        names = f"{found.get('class') or ''} {found.get('id') or ''}".lower().split()
+        self.count += 1
+        if (tag in DROPPED and tag != "form" or tag == "header" and not article or "hidden" in found
+                or found.get("role") in ROLES):
+            dropped, around = True, None
+        elif (tag == "form" or tag not in ("html", "body", "article", "main") and not NAMES.isdisjoint(names)
+              ) and self.count not in self.spared:
+            dropped, around = True, None if around is None else (*around, self.count)
+        if tag in ("article", "main"):
+            if not dropped:
+                article = self.marked = True
+            elif around:
+                self.wrappers.update(around)
+        self.open.append((tag, dropped, article))
+        self.around.append(around)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_line()
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
-                del self.open[at:]
+                del self.open[at:], self.around[at:]
                 break
             if tag in INLINE and self.open[at][0] not in INLINE:
                 break

@@ -30,6 +30,14 @@ def test_markup_decides_where_it_speaks():
     assert PageLines(html).lines == [("A & B", True), ("one two", True), ("three", True)]
 
 
+def test_wrappers_of_the_article_stay():
+    for wrapper in ("<div class='content has-sidebar'>", "<div id=no-comments>", "<div class=widget><div id=content>", "<form>"):
+        html = f"<nav>menu</nav>{wrapper}<div class='big ad'>buy</div><article><p>story</p></article></div></form>"
+        assert PageLines(html).lines == [("story", True)]
+    both = "<article>story</article><div class='related'><article>other</article></div><aside><article>more</article></aside>"
+    assert PageLines(both).lines == [("story", True)]
+
+
 def test_template_lines_go_where_markup_is_silent(spark):
     def page(body):
         return f"<div>Site name</div><div>{body}</div><div>All rights reserved</div>"
