@@ -152,6 +152,11 @@ def predict(docs: DataFrame, model: dict) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: dict) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language; those that are NULL or have no letter go."""
+    """The rows of ``docs`` whose text is in some language; those that are NULL or have no letter go.
+
+    This holds as well where nothing was learned and no language can be named.
+    """
+    if not model["languages"]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     return predict(rows, model).filter("lang_pred <> 'und'").select("row.*")

@@ -1,6 +1,7 @@
 """The whole corpus pipeline, stage by stage, on small rows made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ferry.llm.storage import store
@@ -29,6 +30,14 @@ def test_stages_keep_columns_and_take_effect(spark, root, docs):
     assert kept.groupBy("sequence_id").agg({"length": "sum"}).filter("`sum(length)` > 4096").isEmpty()
 
 
+def test_documents_without_any_label_stay(spark, root, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, root)
+    assert kept.columns == docs.columns
+    with_letters = [r.doc_id for r in docs.collect() if any(c.isalpha() for c in r.text or "")]
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(with_letters) != []
+
+
 def test_empty_tables_pass_through(spark, root, docs):
     kept = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
