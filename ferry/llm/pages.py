@@ -1,9 +1,10 @@
 """Main text of web pages, by markup and by comparison with the nearest page of the same host.
 
 Pages are ordered by host and URL path, so a page's nearest relative stands beside it. Both are read as lists of text
-lines. Lines outside a marked article that the two share, by longest common subsequence, belong to the site's template
-and go. Elements that declare themselves as menus, footers, adverts and the like go in any case, because their words
-may change from page to page; lines inside a marked article stay, because articles may quote each other.
+lines. Lines that the two share, by longest common subsequence, belong to the site's template and go; all others stay,
+wherever they stand. Markup corrects this twice. Elements that declare themselves as menus, footers, adverts and the
+like go in any case, because their words may change from page to page. A marked article with a line of its own stays
+whole, because articles may quote each other; one that is shared throughout goes only if the page has more text elsewhere.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ URL = r"^(?:[a-zA-Z][\w+.-]*:)?(?://)?([^/?#]*)([^?#]*)"
 
 
 class PageLines(HTMLParser):
-    """``lines``: (text, inside a marked article) for each block that isn't dropped.
+    """``lines``: (text, number of the innermost marked article, or 0) for each block that isn't dropped.
 
     A form, or an element dropped for its class or id, stays if the page's only marked article is inside it.
     """
@@ -46,9 +47,9 @@ class PageLines(HTMLParser):
 
     def _read(self, html: str, spared: frozenset[int]) -> None:
         self.reset()
-        self.spared, self.count, self.marked = spared, 0, False
-        self.lines: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, dropped, in an article
+        self.spared, self.count, self.marked = spared, 0, 0
+        self.lines: list[tuple[str, int]] = []
+        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, dropped, article
         self.around: list[tuple[int, ...] | None] = [()]  # wrappers that drop what is here; None: something else does
         self.parts: list[str] = []
         self.feed(html)
@@ -80,7 +81,7 @@ class PageLines(HTMLParser):
             dropped, around = True, None if around is None else (*around, self.count)
         if tag in ("article", "main"):
             if not dropped:
-                article = self.marked = True
+                article = self.marked = self.marked + 1
             elif around:
                 self.wrappers.update(around)
         self.open.append((tag, dropped, article))
@@ -131,13 +132,25 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[str, bool]], relative: list[tuple[str, bool]]) -> str:
-    """The lines of a marked article, or else all that ``relative``, the nearest page, doesn't share."""
-    if any(article for _, article in lines):
-        return " ".join(text for text, article in lines if article)
-    own, other = [text for text, _ in lines], [text for text, _ in relative]
-    shared = shared_lines(own, other)
-    return " ".join(text for i, text in enumerate(own) if i not in shared)
+def template_lines(lines: list, articles: list[int], sizes: list[int], relative: list) -> set[int]:
+    """Positions of the lines that belong to the template, judged by those of ``relative``, the nearest page.
+
+    ``articles`` and ``sizes`` hold the number of each line's article and its length.
+    """
+    shared = shared_lines(lines, relative)
+    own = [i for i in range(len(lines)) if i not in shared]
+    own_size, whole = sum(sizes[i] for i in own), {articles[i] for i in own}
+    article_size: dict[int, int] = {}
+    for article, size in zip(articles, sizes):
+        article_size[article] = article_size.get(article, 0) + size
+    return {i for i in shared if not articles[i] or articles[i] not in whole and article_size[articles[i]] < own_size}
+
+
+def main_text(lines: list[tuple[str, int]], relative: list[tuple[str, int]]) -> str:
+    """The lines that don't belong to the template that ``relative``, the nearest page, shows."""
+    texts = [text for text, _ in lines]
+    template = template_lines(texts, [article for _, article in lines], [*map(len, texts)], [text for text, _ in relative])
+    return " ".join(text for i, text in enumerate(texts) if i not in template)
 
 
 def _common(a: str, b: str) -> int:

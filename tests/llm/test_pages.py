@@ -48,3 +48,15 @@ def test_template_lines_go_where_markup_is_silent(spark):
     got = sorted((r.page_id, r.text) for r in extract_main_text(pages).collect())
     assert got == sorted([(i, f"story {i}") for i in range(60) if i != 5] + [(100, ""), (101, "only page")] + [(5, "story 5")] * 2)
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_story_outside_marked_teasers_stays(spark):
+    teasers = "<article><h2>Read this</h2></article><article><h2>And that</h2></article>"
+    quote = "<p>A line that both articles quote</p>"
+    rows = [(i, f"http://teasers.example/{i}", f"{teasers}<div><p>The story of page {i}, told at length</p></div>") for i in range(4)]
+    rows += [(10 + i, f"http://quotes.example/{i}", f"<div>Site</div><article>{quote}<p>story {i}</p></article>") for i in range(4)]
+    rows += [(20 + i, f"http://same.example/{i}", f"<div>{i} views</div><article>{quote}</article>") for i in range(2)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"The story of page {i}, told at length" for i in range(4)},
+                   **{10 + i: f"A line that both articles quote story {i}" for i in range(4)},
+                   **{20 + i: f"{i} views A line that both articles quote" for i in range(2)}}
