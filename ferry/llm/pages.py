@@ -1,10 +1,12 @@
 """Main text of web pages, by markup and by comparison with the nearest page of the same host.
 
-Pages are ordered by host and URL path, so a page's nearest relative stands beside it. Both are read as lists of text
-lines. Lines that the two share, by longest common subsequence, belong to the site's template and go; all others stay,
-wherever they stand. Markup corrects this twice. Elements that declare themselves as menus, footers, adverts and the
-like go in any case, because their words may change from page to page. A marked article with a line of its own stays
-whole, because articles may quote each other; one that is shared throughout goes only if the page has more text elsewhere.
+Pages are read as lists of text lines. Each distinct list of a host is taken once and ordered by URL path, so its
+nearest relative stands beside it and all copies of a page get the same text. Only hashes of the lines are ordered and
+compared; the pages themselves stay in place and are read again when it is known which of their lines go. Lines that a
+page and its relative share, by longest common subsequence, are the site's template and go; all others stay.
+Markup corrects this twice. Elements that declare themselves as menus, footers, adverts and the like go in any case,
+because their words may change from page to page. A marked article with a line of its own stays whole, because articles
+may quote each other; one that is shared throughout goes only if the page has more text elsewhere.
 """
 
 from __future__ import annotations
@@ -12,11 +14,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.neighbours import deal_in_order
+from ferry.llm.storage import store
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -146,52 +151,88 @@ def template_lines(lines: list, articles: list[int], sizes: list[int], relative:
     return {i for i in shared if not articles[i] or articles[i] not in whole and article_size[articles[i]] < own_size}
 
 
-def main_text(lines: list[tuple[str, int]], relative: list[tuple[str, int]]) -> str:
-    """The lines that don't belong to the template that ``relative``, the nearest page, shows."""
-    texts = [text for text, _ in lines]
-    template = template_lines(texts, [article for _, article in lines], [*map(len, texts)], [text for text, _ in relative])
-    return " ".join(text for i, text in enumerate(texts) if i not in template)
-
-
 def _common(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``text`` of every page. NULL html counts as empty and gives an empty text.
+def outline_pages(pages: DataFrame) -> DataFrame:
+    """``host``, ``key``, ``page_hash`` and, of the page's lines, ``hashes``, ``articles``, ``sizes`` and ``list_hash``."""
+    names = ["host", "key", "page_hash", "list_hash", "hashes", "articles", "sizes"]
+    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
 
-    White space inside a block becomes one space and blocks are joined by one. Pages without a URL share one host. A
-    neighbour with the same lines throughout is a copy, says nothing about the template and is passed over.
+    def outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for html in batch["html"]:
+                lines = PageLines(html.as_py()).lines
+                hashes = np.array([xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) for text, _ in lines], "<u8")
+                articles = np.array([article for _, article in lines], "<i4")
+                whole = np.array([xxhash.xxh64_intdigest(hashes.tobytes() + articles.tobytes())], "<u8").view("<i8")[0]
+                rows.append((whole, hashes.view("<i8"), articles, [len(text) for text, _ in lines]))
+            columns = [*(batch[c] for c in names[:3]), *(pa.array([row[i] for row in rows], types[3 + i]) for i in range(4))]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return pages.select("host", "key", "page_hash", "html").mapInArrow(
+        outlined, "host string, key string, page_hash long, list_hash long, hashes array<long>, articles array<int>, sizes array<int>")
+
+
+def find_templates(lists: DataFrame) -> DataFrame:
+    """``host``, ``list_hash`` and ``template``, the positions of the lines that go, where there are any.
+
+    ``lists`` has each distinct list of a host once, under its first ``key``.
     """
 
-    def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = page = None  # (range, key, lines, page_id, url, role)
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = page = None
 
-        def text(before, page, after):
-            host = page[1].split("\0")[0]
-            near = [p for p in (before, after)
-                    if p and p[0] == page[0] and p[1].split("\0")[0] == host and p[2] != page[2]]
-            relative = max(near, key=lambda p: _common(p[1], page[1]), default=None)
-            return page[3], page[4], main_text(page[2], relative[2] if relative else [])
+        def template(before, page, after):
+            near = [p for p in (before, after) if p and (p["_range"], p["host"]) == (page["_range"], page["host"])]
+            relative = max(near, key=lambda p: _common(p["key"], page["key"]), default=None)
+            gone = relative and template_lines(page["hashes"], page["articles"], page["sizes"], relative["hashes"])
+            return [(page["host"], page["list_hash"], sorted(gone))] if gone else []
 
         def batch_of(rows):
             return pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))],
-                ["page_id", "url", "text"])
+                [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.list_(pa.int32())))],
+                ["host", "list_hash", "template"])
 
         for batch in batches:
             rows = []
-            for number, role, key, page_id, url, html in zip(*(batch[c] for c in ("_range", "place", "key", "page_id", "url", "html"))):
-                after = (number.as_py(), key.as_py(), PageLines(html.as_py() or "").lines, page_id.as_py(), url.as_py(), role.as_py())
-                if page and page[5] == 0:
-                    rows.append(text(before, page, after))
+            for after in batch.to_pylist():
+                if page and page["place"] == 0:
+                    rows += template(before, page, after)
                 before, page = page, after
             yield batch_of(rows)
-        if page and page[5] == 0:
-            yield batch_of([text(before, page, None)])
+        if page and page["place"] == 0:
+            yield batch_of(template(before, page, None))
+
+    dealt = deal_in_order(lists, "key").withColumnRenamed("_role", "place")
+    return dealt.mapInArrow(found, "host string, list_hash long, template array<int>")
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``text`` of every page. NULL html counts as empty and gives an empty text.
+
+    White space inside a block becomes one space and blocks are joined by one. Pages without a URL share one host.
+    """
+
+    def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for html, template in zip(batch["html"], batch["template"].to_pylist()):
+                gone = set(template or ())
+                texts.append(" ".join(text for i, (text, _) in enumerate(PageLines(html.as_py()).lines) if i not in gone))
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
+                                             ["page_id", "url", "text"])
 
     host, path = (F.coalesce(F.regexp_extract("url", URL, part), F.lit("")) for part in (1, 2))
-    key = F.concat_ws("\0", F.lower(host), path, F.coalesce(F.col("page_id").cast("string"), F.lit("")))
-    keyed = pages.select(key.alias("key"), F.col("page_id").cast("long").alias("page_id"), "url", "html")
-    dealt = deal_in_order(keyed, "key").select("_range", F.col("_role").alias("place"), "key", "page_id", "url", "html")
-    return dealt.mapInArrow(extracted, "page_id long, url string, text string")
+    html = F.coalesce("html", F.lit(""))
+    keyed = pages.select(F.lower(host).alias("host"), F.xxhash64(html).alias("page_hash"), html.alias("html"),
+                         F.concat_ws("\0", F.lower(host), path, F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("key"),
+                         F.col("page_id").cast("long").alias("page_id"), "url")
+    outlines = store(outline_pages(keyed), "page-outlines")
+    first = F.min(F.struct("key", "hashes", "articles", "sizes")).alias("first")
+    lists = store(outlines.groupBy("host", "list_hash").agg(first).select("first.*", "host", "list_hash"), "page-lists")
+    templates = outlines.select("host", "page_hash", "list_hash").distinct().join(find_templates(lists), ["host", "list_hash"])
+    return keyed.join(templates.drop("list_hash"), ["host", "page_hash"], "left").select(
+        "page_id", "url", "html", "template").mapInArrow(extracted, "page_id long, url string, text string")

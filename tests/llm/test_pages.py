@@ -60,3 +60,15 @@ def test_story_outside_marked_teasers_stays(spark):
     assert got == {**{i: f"The story of page {i}, told at length" for i in range(4)},
                    **{10 + i: f"A line that both articles quote story {i}" for i in range(4)},
                    **{20 + i: f"{i} views A line that both articles quote" for i in range(2)}}
+
+
+def test_all_copies_of_a_page_get_the_same_text(spark):
+    def page(body):
+        return f"<div>Site name</div><div>{body}</div>"
+
+    rows = [(i, "http://copies.example/a", page("crawled often")) for i in range(30)]
+    rows += [(40, "http://copies.example/b", page("other")), (41, "http://copies.example/z", page("crawled often"))]
+    rows += [(50 + i, "http://only.example/a", page("copies only")) for i in range(3)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**dict.fromkeys([*range(30), 41], "crawled often"), 40: "other",
+                   **dict.fromkeys(range(50, 53), "Site name copies only")}
