@@ -13,7 +13,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A word: letters only.
@@ -105,7 +105,8 @@ def fit(labelled: DataFrame, pieces: list[str], documents: int = 1000, words: in
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{1,{LONGEST}}}"), F.lit(0)))
     counted = labelled.filter(draw < share).select("lang", word.alias("word")).groupBy("lang", "word").count()
-    common = counted.orderBy(F.desc("count"), "lang", "word").limit(words * len(totals)).collect()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    common = counted.withColumn("rank", rank).filter(F.col("rank") <= words).orderBy("lang", "rank").collect()
     return learn(((r["lang"], r["word"], r["count"]) for r in common), pieces)
 
 

@@ -36,6 +36,12 @@ def test_odd_texts_have_a_defined_language(spark):
     assert language.predict(docs.limit(0), model).count() == 0
 
 
+def test_a_rare_language_keeps_its_words(spark):
+    rows = [("x", "aba bab abab baba " * 50)] * 3 + [("y", "cdc dcd")]
+    model = language.fit(spark.createDataFrame(rows, "lang string, text string"), ["a", "b", "c", "d", "▁"], words=2)
+    assert model["languages"] == ["x", "y"]
+
+
 def test_clauses_tell_readings_apart():
     # Insults made up for the test.
     insults = {"blorb": 2.0}
