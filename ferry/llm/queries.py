@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferry.llm import exact, language, mixing, packing, pages, sharding, simhash, tokens, toxicity, winnowing
+from ferry.llm import divergence, exact, language, lines, mixing, packing, pages, sharding, simhash, tokens, toxicity, winnowing
 from ferry.llm.storage import store
 
 
@@ -88,3 +88,14 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.fit(docs.join(labels, "doc_id")))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def drop_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document has and loses because ten documents or more share them, and a digest of the rest."""
+    marked = lines.mark_common_lines(_table(spark, root, "documents"), min_documents=10, min_chars=1)
+    return marked.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("row.text"), 256).alias("kept_sha256"))
+
+
+def audit_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and each source's 200 most distinctive terms."""
+    return divergence.audit_sources(_table(spark, root, "documents"), min_documents=3, top=200)
