@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferry.llm.exact import normalised
+from ferry.llm.grouped import whole_groups
 from ferry.llm.storage import store
 
 #: Letters of Western European words.
@@ -103,17 +104,8 @@ def _halves(words: DataFrame) -> DataFrame:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs one edit apart among rows sorted by ``longer`` and ``tile``; only rows of one tile meet."""
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = pa.concat_tables([held, table]) if held is not None else table
-        tiles = held["tile"].to_numpy()
-        last = int(np.flatnonzero(tiles != tiles[-1])[-1]) + 1 if len(tiles) and (tiles != tiles[-1]).any() else 0
-        if last:
-            yield from _compare_tiles(held.slice(0, last))
-            held = held.slice(last)
-    if held is not None and len(held):
-        yield from _compare_tiles(held)
+    for rows in whole_groups(batches, ["tile"]):
+        yield from _compare_tiles(rows)
 
 
 def _compare_tiles(rows: pa.Table) -> Iterator[pa.RecordBatch]:

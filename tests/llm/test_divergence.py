@@ -11,6 +11,7 @@ import pytest
 
 from ferry.llm import divergence
 
+TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -29,7 +30,7 @@ def plain_audit(rows, least, top):
     counts, held, groups = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
     for r in rows:
         lang, source = r.lang or "", r.source or ""
-        found = re.findall(divergence.TERM, (r.text or "").translate(LOWER))
+        found = re.findall(TERM, (r.text or "").translate(LOWER))
         groups[lang].add(source)
         counts[lang, source].update(found)
         held[lang].update(set(found))
@@ -55,6 +56,7 @@ def plain_audit(rows, least, top):
 @pytest.mark.parametrize("least,top", [(3, 200), (1, 4), (50, 3)])
 def test_matches_plain_version(docs, least, top, monkeypatch):
     monkeypatch.setattr(divergence, "COUNTS_PER_TASK", 40)
+    monkeypatch.setattr(divergence, "TERMS_HELD", 20)
     rows = divergence.audit_sources(docs, least, top).collect()
     assert {tuple(r) for r in rows} == plain_audit(docs.collect(), least, top)
     assert len(rows) == len(set(rows))
@@ -71,6 +73,7 @@ def test_skyband_keeps_exactly_what_few_dominate(monkeypatch):
     for source in "ab":
         n = draw.geometric(0.2, 700)
         rows += [("en", source, f"{i:04}", int(x), int(x + y)) for i, (x, y) in enumerate(zip(n, draw.geometric(0.1, 700)))]
+    rows.sort(key=lambda r: r[2])
     names = ["lang", "source", "term", "n", "total"]
     table = pa.table(dict(zip(names, map(list, zip(*rows)))))
     kept = pa.Table.from_batches(divergence._skyband(9)(iter(table.to_batches(max_chunksize=333)))).to_pylist()
