@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ferry.session import new_run_dir
 
 #: A worker remembers the ids of this many words, and as many of the words before them.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 20
 #: A space right after other white space. Elsewhere a text can be split before each space without changing its tokens.
 _RUN = re.compile(r"\s ")
 
