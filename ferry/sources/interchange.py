@@ -2,10 +2,9 @@
 
 Export builds each record with column expressions (``ferry.functions.encode``) and writes it with the
 text writer, so NULL and the text ``null`` stay distinct and binary comes out as hex; the native CSV
-writer cannot do either. The number of records per file is bounded so that the loader, which reads
-each file whole, never needs more than one file's text in a task.
+writer cannot do either. The size of each file is bounded, so that a loader can read it whole.
 
-Load reads every file whole and splits it with two regular expressions: records are runs of quoted
+Load splits a file with two regular expressions, or reads a large one in many tasks (``textfiles``): records are runs of quoted
 values (which may hold line breaks) or unquoted characters up to ``\\n`` or ``\\r\\n``; fields are
 quoted values with doubled quotes, or runs without ``~`` and ``"``. Quotes survive the split, so bare
 ``null`` (NULL) and quoted ``"null"`` (text) stay distinct. Every record is checked: the record
@@ -23,10 +22,11 @@ from pyspark.sql import functions as F
 
 from ferry.functions.decode import decode_field
 from ferry.functions.encode import FIELD_SEPARATOR, encode_record
+from ferry.sources.textfiles import fill_files, largest_file, split_large_files
 from ferry.spec import TableSpec
 
 RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)*+\r?\n'
-FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^~"]*+)~'
+FIELD_PATTERN = r'("[^"]*+(?:""[^"]*+)*+"|[^~"\r\n]*+)~'
 
 
 class LoadError(RuntimeError):
@@ -39,14 +39,8 @@ class LoadError(RuntimeError):
         self.file = file
 
 
-# Interchange files hold about this many bytes, so one task can hold a whole file in memory.
-TARGET_FILE_BYTES = 64 * 1024 * 1024
-
-
-def records_per_file(encoded: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Records per file so that an average file of ``encoded`` (column ``record``) has ``target_bytes``; at least 1."""
-    average = encoded.agg(F.avg(F.octet_length("record"))).first()[0]
-    return max(1, int(target_bytes // (average + 1))) if average is not None else 1
+# No interchange file is larger, unless a single record is, so one task can hold a whole file in memory.
+MAX_FILE_BYTES = 64 * 1024 * 1024
 
 
 def encode_table(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -55,19 +49,23 @@ def encode_table(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) ->
 
 
 def export_table(df: DataFrame, spec: TableSpec, path: str, line_sep: str = "\n",
-                 max_records_per_file: int | None = None) -> int:
+                 max_file_bytes: int = MAX_FILE_BYTES) -> int:
     """Write ``df`` as an interchange folder at ``path``: one record per row, each ending with
     ``line_sep``. Column order follows the spec. Returns the number of records written, counted
-    while writing. Without ``max_records_per_file`` the records are measured first."""
+    while writing. No file exceeds ``max_file_bytes``, except one with a single larger record."""
     seen = Observation(f"export_{spec.name}_{uuid.uuid4().hex[:8]}")
-    encoded = encode_table(df, spec)
-    (encoded.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-     .option("lineSep", line_sep)
-     .option("maxRecordsPerFile", max_records_per_file or records_per_file(encoded))
-     .text(path))
+    encoded = encode_table(df, spec).observe(seen, F.count(F.lit(1)).alias("rows"))
+    write_records(encoded, path, line_sep, max_file_bytes)
     return int(seen.get["rows"])
 
 
+def write_records(records: DataFrame, path: str, line_sep: str = "\n", max_file_bytes: int = MAX_FILE_BYTES,
+                  mode: str = "overwrite") -> None:
+    """Write encoded records (the only column) as text files of bounded size."""
+    (fill_files(records, line_sep, max_file_bytes).write.mode(mode).option("lineSep", line_sep)
+     .option("maxRecordsPerFile", 1).text(path))
+
+
 def _record_body(match: Column) -> Column:
     """A record match without its terminator (``\\n`` or ``\\r\\n``)."""
     n = F.length(match)
@@ -84,10 +82,12 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), F.col("value"))
 
 
-def parse_interchange(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Typed rows of an interchange folder, bound by position to the spec, plus ``_file`` and
+def parse_interchange(spark: SparkSession, path: str, spec: TableSpec, max_whole_bytes: int = 2 * MAX_FILE_BYTES) -> DataFrame:
+    """Typed rows of an interchange folder or file, bound by position to the spec, plus ``_file`` and
     ``_valid`` (false for a malformed record, or for every record of a file that does not parse to
-    its end)."""
+    its end). Files up to ``max_whole_bytes`` are read whole; larger ones are split over many tasks."""
+    if largest_file(spark, path) > max_whole_bytes:
+        return parse_records(split_large_files(spark, path), spec)
     return parse_files(read_files(spark, path), spec)
 
 
@@ -107,8 +107,13 @@ def split_records(files: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed rows of whole-file texts (columns ``_file, value``); see ``parse_interchange``."""
+    return parse_records(split_records(files), spec)
+
+
+def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed rows of separated records (``_file, _file_ok, record``); see ``parse_interchange``."""
     n = len(spec.columns)
-    fields = split_records(files).select(
+    fields = records.select(
         "_file", "_file_ok", F.concat(F.col("record"), F.lit(FIELD_SEPARATOR)).alias("_line"),
     ).select(
         "_file", "_file_ok", F.length("_line").alias("_line_size"),
@@ -141,15 +146,15 @@ class LoadResult:
 
 
 def load_table(spark: SparkSession, path: str, spec: TableSpec, target, table: str | None = None,
-               raise_on_error: bool = True) -> LoadResult:
-    """Load an interchange folder into ``target`` (a ``TargetDatabase``) as one table.
+               raise_on_error: bool = True, max_whole_bytes: int = 2 * MAX_FILE_BYTES) -> LoadResult:
+    """Load an interchange folder or file into ``target`` (a ``TargetDatabase``) as one table.
 
     Rows are decoded and written to a staging table in a single pass while the malformed records are
     counted; only when there are none is the staging table renamed into place. A damaged folder leaves
     the target untouched and reports its first bad file.
     """
     name = table or spec.name
-    parsed = parse_interchange(spark, path, spec)
+    parsed = parse_interchange(spark, path, spec, max_whole_bytes)
     seen = Observation(f"load_{name}_{uuid.uuid4().hex[:8]}")
     observed = parsed.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("_valid")).alias("bad"),
                               F.min(F.when(~F.col("_valid"), F.col("_file"))).alias("bad_file"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ferry.functions.encode import encode_record
 from ferry.operators.constraints import rule_counts, violates
-from ferry.sources.interchange import parse_files, split_records
+from ferry.sources.interchange import MAX_FILE_BYTES, parse_files, split_records
+from ferry.sources.textfiles import fill_files
 from ferry.spec import TableSpec
 
 BOM_RULES = ("bom_enddate", "bom_perassemblyqty", "bom_productassemblyid", "bom_bomlevel")
@@ -49,10 +50,13 @@ def stream_export(spark: SparkSession, source: str, spec: TableSpec, out: str, c
                   files_per_batch: int | None = None, line_sep: str = "\n", one_batch: bool = False) -> None:
     """Encode rows as interchange records as their files arrive and write headerless text files.
 
-    The text sink commits files through its own log, so each record lands once even after restarts.
+    The text sink commits files through its own log, so each record lands once even after restarts. Files are bounded
+    as those of a batch export are.
     """
-    rows = file_stream(spark, source, spec, files_per_batch).select(encode_record(spec).alias("value"))
-    _run(rows.writeStream.format("text").option("path", out).option("lineSep", line_sep), checkpoint, one_batch)
+    records = file_stream(spark, source, spec, files_per_batch).select(encode_record(spec).alias("value"))
+    files = fill_files(records, line_sep, MAX_FILE_BYTES)
+    _run(files.writeStream.format("text").option("path", out).option("lineSep", line_sep).option("maxRecordsPerFile", 1),
+         checkpoint, one_batch)
 
 
 def exported_records(spark: SparkSession, out: str, key: str) -> DataFrame:

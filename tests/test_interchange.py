@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 import uuid
 from decimal import Decimal
 
@@ -58,12 +59,13 @@ def test_field_encoding(spark):
 
 
 @pytest.mark.parametrize("line_sep", ["\n", "\r\n"])
-def test_hostile_values_round_trip(spark, line_sep):
+@pytest.mark.parametrize("whole", [0, 1 << 30])
+def test_hostile_values_round_trip(spark, line_sep, whole):
     df = frame(spark)
     path = new_run_dir(spark, "rt")
-    export_table(df, SPEC, path, line_sep=line_sep, max_records_per_file=4)
+    export_table(df, SPEC, path, line_sep=line_sep, max_file_bytes=500)
     target = TargetDatabase.fresh(spark, "rt")
-    result = load_table(spark, path, SPEC, target)
+    result = load_table(spark, path, SPEC, target, max_whole_bytes=whole)
     back = target.read("sample")
     assert result.rows_loaded == df.count()
     assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
@@ -143,15 +145,36 @@ def test_type_class_encoders(spark):
     assert (row.id, row.flag, row.amount, row.day) == ("1", "1", "-0.2150", "2024-02-29")
 
 
-def test_files_stay_within_bound(spark):
-    from ferry.sources.interchange import encode_table, records_per_file
-    df = frame(spark).limit(1)
-    big = df.select(*[F.lit(bytearray(3000)).alias(c) if c == "blob" else F.col(c) for c in df.columns])
-    encoded = encode_table(big.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(50)))), SPEC)
-    size = encoded.select(F.octet_length("record")).first()[0]
-    assert records_per_file(encoded, 10 * (size + 1)) == 10
-    assert records_per_file(encoded, 100) == 1
-    assert records_per_file(encoded.limit(0)) == 1
+def test_no_file_exceeds_its_bound_but_for_one_large_record(spark):
+    from ferry.sources.interchange import write_records
+    sizes = [10, 900, 80, 1200, 5, 5, 5, 990, 1, 400, 400, 400]
+    path = new_run_dir(spark, "bounded")
+    write_records(spark.createDataFrame([("é" * (n // 2) + "x" * (n % 2),) for n in sizes], "record string").coalesce(1), path, "\r\n", 1000)
+    files = spark.read.text(path, wholetext=True).select(F.octet_length("value"), F.regexp_count("value", F.lit("\r\n"))).collect()
+    assert sum(n for n, _ in files) == sum(sizes) + 2 * len(sizes) and sum(r for _, r in files) == len(sizes)
+    assert all(n <= 1000 or r == 1 for n, r in files) and len(files) == 6
+
+
+def test_one_file_is_split_over_many_tasks(spark):
+    from ferry.sources.textfiles import split_large_files
+    draw = random.Random(4)
+    pieces = ["a", "~", '""', "\n", "\r\n", "é", "text "]
+    records = [f'{i}~"{"".join(draw.choices(pieces, k=draw.choice([1, 5, 400])))}"~x' for i in range(3000)]
+    good, cut, open_quote = "\r\n".join(records) + "\r\n", "\r\n".join(records[:50]), '1~"a"~x\n2~"b~x\n3~"c"~x\n'
+    path = new_run_dir(spark, "split")
+    os.makedirs(path)
+    for name, text in (("good", good), ("cut", cut), ("open", open_quote)):
+        with open(os.path.join(path, f"{name}.txt"), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        assert spark.read.text(path, lineSep="\n").rdd.getNumPartitions() > 20
+        rows = split_large_files(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    assert sorted(r.record for r in rows if r._file_ok) == sorted(records)
+    assert sorted(os.path.basename(r._file) for r in rows if not r._file_ok) == ["cut.txt", "open.txt"]
 
 
 def test_file_cut_inside_its_first_record_fails(spark):
