@@ -2,13 +2,14 @@
 
 A target is a catalog database whose tables live in a folder the caller names (on a cluster, a
 shared folder). A replacement is written under a new name, checked, and only then renamed into
-place; the previous table is kept until the check has passed. A ``TargetDatabase`` drops only tables
-it wrote itself in the same run.
+place, so at any moment the old or the new table is complete. A ``TargetDatabase`` drops only tables
+it wrote itself in the same run; a table of an earlier run that it replaces stays under another name.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Callable
 
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ferry.session import new_run_dir
 
 _NAME = re.compile(r"^[a-z_][a-z0-9_]*$")
+# A replaced table's name goes on with the time of its replacement.
+_RETIRED = re.compile(r"^(.+)__old_(\d{20})$")
 
 
 class TargetDatabase:
@@ -28,6 +31,14 @@ class TargetDatabase:
         self.location = location
         self._written: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+        self._recover()
+
+    def _recover(self) -> None:
+        """Give tables their names back that a stopped run had retired without putting the new ones in place."""
+        latest = dict(sorted((m[1], m[0]) for m in map(_RETIRED.match, self._names()) if m))
+        for table, retired in latest.items():
+            if not self.exists(table):
+                self.rename(retired, table)
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> "TargetDatabase":
@@ -41,9 +52,17 @@ class TargetDatabase:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.name}.{table.lower()}")
 
-    def tables(self) -> list[str]:
+    def _names(self) -> list[str]:
         return sorted(t.name for t in self.spark.catalog.listTables(self.name) if not t.isTemporary)
 
+    def tables(self) -> list[str]:
+        """The current tables, without replaced ones."""
+        return [t for t in self._names() if not _RETIRED.match(t)]
+
+    def replaced_tables(self) -> list[str]:
+        """Tables of earlier runs that were replaced, oldest first. Drop them once they are no longer needed."""
+        return sorted(filter(_RETIRED.match, self._names()), key=lambda t: _RETIRED.match(t)[2])
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
@@ -72,22 +91,23 @@ class TargetDatabase:
         return table.lower() in self._written
 
     def commit(self, staged: str, table: str) -> DataFrame:
-        """Put the staged table in place of ``table``.
+        """Put the staged table in place of ``table`` by renames alone.
 
-        A table this run wrote is swapped by renames and then dropped. A table left by an earlier
-        run (for example a partly written one) is overwritten as a whole from the staged rows; its
-        storage is never deleted by hand.
+        The old table is dropped if this run wrote it, and otherwise listed in ``replaced_tables``. Should the run end
+        between the two renames, the old table gets its name back when the database is opened again.
         """
         if not self.exists(table):
             self.rename(staged, table)
-        elif self.owns(table):
-            retired = f"{table}__old"
-            self.rename(table, retired)
+            return self.read(table)
+        retired, own = f"{table}__old_{time.time_ns():020d}", self.owns(table)
+        self.rename(table, retired)
+        try:
             self.rename(staged, table)
+        except Exception:
+            self.rename(retired, table)
+            raise
+        if own:
             self.drop(retired)
-        else:
-            self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(table)} SELECT * FROM {self.qualified(staged)}")
-            self.drop(staged)
         return self.read(table)
 
     def replace(self, table: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:

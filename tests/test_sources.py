@@ -1,6 +1,7 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from ferry.plans.catalog import read_source
@@ -77,3 +78,30 @@ def test_migration_from_a_database(spark, root):
         assert report[name] == (n, n, "ok")
         source = read_source(spark, root, name)
         assert target.read(name).exceptAll(source).count() == 0 and source.exceptAll(target.read(name)).count() == 0
+
+
+@pytest.mark.parametrize("stopped_at", [0, 1, 2])
+def test_a_stopped_replacement_leaves_a_complete_table(spark, monkeypatch, stopped_at):
+    earlier = TargetDatabase.fresh(spark, "stopped")
+    earlier.write("t", spark.range(3))
+    target = TargetDatabase(spark, earlier.name, earlier.location)
+    renames, rename = [], TargetDatabase.rename
+
+    def stop(self, old, new):
+        if len(renames) == stopped_at:
+            raise KeyboardInterrupt  # as when the process ends: nothing is cleaned up
+        renames.append(new)
+        rename(self, old, new)
+
+    monkeypatch.setattr(TargetDatabase, "rename", stop)
+    if stopped_at < 2:
+        with pytest.raises(KeyboardInterrupt):
+            target.replace("t", spark.range(7))
+    else:
+        target.replace("t", spark.range(7))
+    monkeypatch.undo()
+    opened = TargetDatabase(spark, earlier.name, earlier.location)
+    assert opened.read("t").count() == (3 if stopped_at < 2 else 7)
+    assert [opened.read(t).count() for t in opened.replaced_tables()] == ([] if stopped_at < 2 else [3])
+    opened.replace("t", spark.range(9))
+    assert opened.read("t").count() == 9 and "t" in opened.tables()
