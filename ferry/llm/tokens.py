@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from ferry.session import new_run_dir
 
 #: A worker remembers the ids of this many words, and as many of the words before them.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
+#: The same for writing token files, which leaves more memory free.
+REMEMBERED_FOR_FILES = 1 << 20
 #: A space right after other white space. Elsewhere a text can be split before each space without changing its tokens.
 _RUN = re.compile(r"\s ")
 
@@ -44,8 +46,9 @@ _UNSPLIT = re.compile(r"['\dİΣ]|\s\s")
 class _Words(dict):
     """Ids by word. A word that is not there is encoded; the words used longest ago are forgotten."""
 
-    def __init__(self, tokenizer, space_joins_word: bool):
+    def __init__(self, tokenizer, space_joins_word: bool, most: int):
         super().__init__()
+        self.most = most
         self.older: dict[str, bytes] = {}
         self.inner: dict[str, bytes] = {}
         self.tokenizer, self.model = tokenizer, tokenizer.model
@@ -70,7 +73,7 @@ class _Words(dict):
 
     def encode_inner(self, run: str) -> bytes:
         ids = self.encode_letters("", run) if run.isalpha() else self.encode(run)
-        if len(self.inner) >= REMEMBERED // 8:
+        if len(self.inner) >= self.most // 8:
             self.inner.clear()
         self.inner[run] = ids
         return ids
@@ -92,7 +95,7 @@ class _Words(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self.older.get(word) or self.encode_word(word)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.older = dict(self)
             self.clear()
         self[word] = ids
@@ -102,7 +105,7 @@ class _Words(dict):
 def text_encoder(memory: dict, space_joins_word: bool) -> Callable[[str], bytes]:
     """A function from a text to its ids, as little-endian unsigned 32-bit integers.
 
-    ``memory`` holds the tokenizer's JSON under ``"file"``. The loaded tokenizer and the ids of words are kept there
+    ``memory`` holds the tokenizer's JSON under ``"file"`` and may hold the number of words to remember under ``"most"``. The loaded tokenizer and the ids of words are kept there
     too: as the value of a broadcast it lives as long as the Python worker, so later tasks find them. Encoding word by
     word is exact, because both kinds of tokenizer end a token before a space. ``space_joins_word`` tells that a space
     belongs to the word after it; without it, white space must leave no tokens. Special tokens' names in a text are
@@ -114,7 +117,7 @@ def text_encoder(memory: dict, space_joins_word: bool) -> Callable[[str], bytes]
 
         tokenizer = Tokenizer.from_str(memory["file"])
         tokenizer.encode_special_tokens = True
-        memory["words"] = _Words(tokenizer, space_joins_word)
+        memory["words"] = _Words(tokenizer, space_joins_word, memory.get("most", REMEMBERED))
     words = memory["words"]
 
     def joined(text: str) -> bytes:
@@ -140,7 +143,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int) -
     Every file holds one range of ids, in order, and ``part`` numbers the ranges. NULL counts as an empty text, and
     NULL ids come first. Rows that share an id are ordered by text.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast({"file": read_text(tokenizer_file)})
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"file": read_text(tokenizer_file), "most": REMEMBERED_FOR_FILES})
     end = np.array([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
