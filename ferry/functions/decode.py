@@ -21,8 +21,11 @@ _TS = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z
 _HEX = r"\A\\x([0-9a-fA-F]{2})*\z"
 
 
-def decode_field(field: Column, spec: ColumnSpec) -> tuple[Column, Column]:
+def decode_field(field: Column, spec: ColumnSpec, empty_binary_is_null: bool = False) -> tuple[Column, Column]:
+    """The field's value and whether it is well formed. Some tools write a NULL binary value as an empty field."""
     is_null = field == F.lit(NULL_TOKEN)
+    if empty_binary_is_null and (spec.dtype.lower() == "binary" or spec.base_type in BINARY_TYPES):
+        is_null |= field == F.lit("")
     dtype = spec.dtype.lower()
     base = spec.base_type
     if spec.is_quoted_text:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferry.spec import BINARY_TYPES, TableSpec
+from ferry.spec import BINARY_TYPES, KNOWN_TYPES, TableSpec
 
 # Source column names the target cannot use as they are, and their replacements.
 DEFAULT_RENAMES = {"Database Version": "database_version", "Group": "grouping", "Primary": "IsPrimary"}
@@ -57,9 +57,11 @@ def round_money(column: Column, scale: int = 2, precision: int = 18) -> Column:
 
 
 def conform_column(spec_col, source_tz: str = "UTC", money_scale: int = 2) -> Column:
-    """The target value of one column, following the source-to-target type mapping."""
+    """The target value of one column, following the source-to-target type mapping. Unknown types raise."""
     c = F.col(spec_col.name)
     base = spec_col.base_type
+    if base not in KNOWN_TYPES:
+        raise ValueError(f"column {spec_col.name} has type {spec_col.source_type!r}, which has no target type")
     if base in ("datetime", "datetime2", "smalldatetime"):
         out = to_instant(c, source_tz)
     elif base == "uniqueidentifier":
@@ -93,7 +95,8 @@ def conform_types(df: DataFrame, spec: TableSpec, source_tz: str = "UTC", money_
 
 def apply_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Add each declared column the input omits, filled from its default; present columns, NULLs
-    included, are kept. Columns come out in declared order."""
+    included, are kept. Columns come out in declared order. An omitted column that is required and has no
+    default raises."""
     present = set(df.columns)
     cols = []
     for c in spec.columns:
@@ -101,6 +104,8 @@ def apply_defaults(df: DataFrame, spec: TableSpec) -> DataFrame:
             cols.append(F.col(c.name))
         elif c.default is not None:
             cols.append(F.expr(c.default).cast(c.dtype).alias(c.name))
-        else:
+        elif c.nullable:
             cols.append(F.lit(None).cast(c.dtype).alias(c.name))
+        else:
+            raise ValueError(f"{spec.name}.{c.name} is required, has no default and is not in the input")
     return df.select(*cols)

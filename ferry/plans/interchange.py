@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 import os
+import re
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferry.operators.counts import reconcile_contents
 from ferry.plans.catalog import TABLES, read_source
 from ferry.session import new_run_dir
 from ferry.sources.interchange import encode_table, export_table, load_table
 from ferry.sources.target import TargetDatabase
+from ferry.spec import TableSpec
+
+log = logging.getLogger(__name__)
 
 KEYS = {
     "techdoc": "documentnode", "person": "businessentityid", "product": "productid",
@@ -103,6 +111,40 @@ def load_billofmaterials(spark: SparkSession, root: str) -> DataFrame:
     return round_trip(spark, root, "billofmaterials")
 
 
+def load_export_files(spark: SparkSession, folder: str, specs: Mapping[str, TableSpec], target: TargetDatabase,
+                      parallel: int = 8) -> DataFrame:
+    """Load an export that holds one file for each table, ``<schema>.<table>.csv``, whatever its size.
+
+    Each file is read by many tasks. A malformed record refuses its table, and no target table is left for it; the others
+    go on. Reports per file how many rows arrived, the NULLs in them, the characters of their text and the bytes of their
+    binary values, also as the table ``load_report``. NULL binary values may be empty fields.
+    """
+    paths = [r[0] for r in spark.read.format("binaryFile").load(folder).select("path").collect()]
+    files = {m[1].lower(): path for path in paths if (m := re.search(r"[^/.]+\.([^/.]+)\.csv$", path))}
+
+    def load(table: str) -> tuple:
+        try:
+            load_table(spark, files[table], specs[table], target, table, max_whole_bytes=0, empty_binary_is_null=True)
+            return table, "ok", *map(int, target.read(table).agg(*_contents(specs[table])).first())
+        except Exception:
+            log.exception("%s was not loaded", table)
+            return table, "failed", None, None, None, None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(load, files))
+    return target.write("load_report", spark.createDataFrame(
+        rows, "table_name string, status string, loaded_rows bigint, null_values bigint, text_characters bigint, binary_bytes bigint"))
+
+
+def _contents(spec: TableSpec) -> list[Column]:
+    """Rows, NULLs, characters of text and bytes of binary values of a table, 0 where it has none."""
+    def total(measure: Callable[[str], Column], names: list[str]) -> Column:
+        return F.coalesce(F.sum(sum((F.coalesce(measure(n), F.lit(0)) for n in names), F.lit(0))), F.lit(0))
+    of_type = {kind: [c.name for c in spec.columns if c.dtype == kind] for kind in ("string", "binary")}
+    return [F.count("*"), total(lambda n: F.col(n).isNull().cast("int"), spec.column_names),
+            total(F.length, of_type["string"]), total(F.octet_length, of_type["binary"])]
+
+
 def _records_sql(table: str) -> str:
     cols = []
     for c in TABLES[table].columns:

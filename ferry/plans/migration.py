@@ -7,6 +7,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,8 +20,10 @@ from ferry.plans.audits import AUDIT_SUMMARY_SQL, audit_counts, row_rules
 from ferry.plans.catalog import TABLE_NAMES, TABLES, read_source, read_sources
 from ferry.session import new_run_dir
 from ferry.operators.counts import count_differences, reconcile_contents
+from ferry.sources.discovery import FoundTable
 from ferry.sources.interchange import export_table, load_table
 from ferry.sources.target import TargetDatabase
+from ferry.spec import TableSpec
 
 REPORT_SCHEMA = "table_name string, source_rows bigint, target_rows bigint, status string"
 LOG_TABLE = "migration_log"
@@ -44,15 +47,15 @@ def jdbc_reader(spark: SparkSession, url: str, properties: dict | None = None,
 
 
 def migrate_table(spark: SparkSession, root: str, table: str, target: TargetDatabase, folder: str,
-                  read=None) -> tuple:
+                  read=None, specs: Mapping[str, TableSpec] = TABLES) -> tuple:
     """Export one table, load it into ``target`` and compare counts. Both counts are taken while the
     rows are written, so no extra pass is made. Returns a report row; a failure is reported and its
     reason logged, not raised, so other tables carry on. A missing table is a failure."""
     try:
         path = os.path.join(folder, table)
         source = read(table) if read else read_source(spark, root, table)
-        source_rows = export_table(source, TABLES[table], path)
-        result = load_table(spark, path, TABLES[table], target, table, raise_on_error=False)
+        source_rows = export_table(source, specs[table], path)
+        result = load_table(spark, path, specs[table], target, table, raise_on_error=False)
         if result.status != "loaded":
             log.error("%s: %d malformed records, first in %s", table, result.bad_records, result.failed_file)
             return (table, source_rows, None, "failed")
@@ -75,14 +78,14 @@ def completed_tables(target: TargetDatabase) -> dict[str, tuple]:
 
 
 def migrate_tables(spark: SparkSession, root: str | None, target: TargetDatabase, names: list[str] | None = None,
-                   parallel: int = PARALLEL_TABLES, read=None) -> DataFrame:
+                   parallel: int = PARALLEL_TABLES, read=None, specs: Mapping[str, TableSpec] = TABLES) -> DataFrame:
     """Move every base table of the catalog, or those in ``names``, and return the report, also written as the table
     ``migration_report``.
 
     Finished tables are logged one by one, so a stopped run can be resumed by calling this again on
     the same target: logged tables are left untouched, a partly written table is replaced as a whole
     and the remaining tables are moved. ``read`` (a function of the table name, such as
-    ``jdbc_reader``) replaces the Parquet source under ``root``.
+    ``jdbc_reader``) replaces the Parquet source under ``root``, and ``specs`` the declared columns.
     """
     tables = list(names or TABLE_NAMES)
     done = completed_tables(target)
@@ -90,7 +93,7 @@ def migrate_tables(spark: SparkSession, root: str | None, target: TargetDatabase
     rows = dict(done)
     todo = [t for t in tables if t not in done]
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {pool.submit(migrate_table, spark, root, t, target, folder, read): t for t in todo}
+        futures = {pool.submit(migrate_table, spark, root, t, target, folder, read, specs): t for t in todo}
         for future in as_completed(futures):
             row = future.result()
             rows[row[0]] = row
@@ -105,6 +108,47 @@ def migrate_database(spark: SparkSession, root: str) -> DataFrame:
     return migrate_tables(spark, root, TargetDatabase.fresh(spark, "migrate_database"))
 
 
+def migrate_between_databases(found: list[FoundTable], targets: Callable[[str], TargetDatabase], report: TargetDatabase,
+                              parallel: int = PARALLEL_TABLES) -> DataFrame:
+    """Move every table found in a source into the target database of its schema, conformed to target names and types.
+
+    ``targets`` gives that database for a schema's name. A failed table keeps the reason and doesn't stop the others. The
+    report has a row for each table and is also written as the table ``migration_report`` of ``report``.
+    """
+    databases = {schema: targets(schema) for schema in {t.schema for t in found}}
+
+    def move(table: FoundTable) -> tuple:
+        place = table.schema.lower(), table.name.lower()
+        source_rows = target_rows = None
+        try:
+            seen = Observation(f"move_{uuid.uuid4().hex[:12]}")
+            conformed = rename_columns(conform_types(table.read(), table.spec)).observe(seen, F.count(F.lit(1)).alias("rows"))
+            written = databases[table.schema].write(table.name, conformed)
+            source_rows, target_rows = int(seen.get["rows"]), written.count()
+            reason = None if source_rows == target_rows else f"{target_rows} of {source_rows} rows arrived"
+        except Exception as error:
+            log.exception("%s.%s was not migrated", *place)
+            reason = str(error).strip().splitlines()[0] if str(error).strip() else type(error).__name__
+        return *place, source_rows, target_rows, "failed" if reason else "ok", reason
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(move, found))
+    return report.write("migration_report", report.spark.createDataFrame(
+        rows, "schema_name string, table_name string, source_rows bigint, target_rows bigint, status string, reason string"))
+
+
+def migrate_found_tables(spark: SparkSession, found: list[FoundTable], target: TargetDatabase) -> DataFrame:
+    """Move every table found in a source through the interchange format into ``target``; see ``migrate_tables``.
+
+    All tables go to one database, so two schemas must not hold tables of the same name.
+    """
+    tables = {t.name.lower(): t for t in found}
+    if len(tables) < len(found):
+        raise ValueError("two schemas hold a table of the same name; use a target database for each schema")
+    return migrate_tables(spark, None, target, list(tables), read=lambda name: tables[name].read(),
+                          specs={name: t.spec for name, t in tables.items()})
+
+
 def migrate_conform_audit(spark: SparkSession, root: str) -> DataFrame:
     """Migrate every table with conforming and auditing on the way, then reconcile counts.
 

@@ -82,13 +82,14 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), F.col("value"))
 
 
-def parse_interchange(spark: SparkSession, path: str, spec: TableSpec, max_whole_bytes: int = 2 * MAX_FILE_BYTES) -> DataFrame:
+def parse_interchange(spark: SparkSession, path: str, spec: TableSpec, max_whole_bytes: int = 2 * MAX_FILE_BYTES,
+                      empty_binary_is_null: bool = False) -> DataFrame:
     """Typed rows of an interchange folder or file, bound by position to the spec, plus ``_file`` and
     ``_valid`` (false for a malformed record, or for every record of a file that does not parse to
     its end). Files up to ``max_whole_bytes`` are read whole; larger ones are split over many tasks."""
     if largest_file(spark, path) > max_whole_bytes:
-        return parse_records(split_large_files(spark, path), spec)
-    return parse_files(read_files(spark, path), spec)
+        return parse_records(split_large_files(spark, path), spec, empty_binary_is_null)
+    return parse_records(split_records(read_files(spark, path)), spec, empty_binary_is_null)
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def parse_files(files: DataFrame, spec: TableSpec) -> DataFrame:
     return parse_records(split_records(files), spec)
 
 
-def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+def parse_records(records: DataFrame, spec: TableSpec, empty_binary_is_null: bool = False) -> DataFrame:
     """Typed rows of separated records (``_file, _file_ok, record``); see ``parse_interchange``."""
     n = len(spec.columns)
     fields = records.select(
@@ -121,7 +122,7 @@ def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     )
     decoded, checks = [], []
     for i, c in enumerate(spec.columns):
-        value, valid = decode_field(F.get(F.col("_fields"), i), c)
+        value, valid = decode_field(F.get(F.col("_fields"), i), c, empty_binary_is_null)
         decoded.append(value.alias(c.name))
         checks.append(valid)
     # Each field was matched with its separator, so the fields consume their lengths plus one each.
@@ -146,7 +147,8 @@ class LoadResult:
 
 
 def load_table(spark: SparkSession, path: str, spec: TableSpec, target, table: str | None = None,
-               raise_on_error: bool = True, max_whole_bytes: int = 2 * MAX_FILE_BYTES) -> LoadResult:
+               raise_on_error: bool = True, max_whole_bytes: int = 2 * MAX_FILE_BYTES,
+               empty_binary_is_null: bool = False) -> LoadResult:
     """Load an interchange folder or file into ``target`` (a ``TargetDatabase``) as one table.
 
     Rows are decoded and written to a staging table in a single pass while the malformed records are
@@ -154,7 +156,7 @@ def load_table(spark: SparkSession, path: str, spec: TableSpec, target, table: s
     the target untouched and reports its first bad file.
     """
     name = table or spec.name
-    parsed = parse_interchange(spark, path, spec, max_whole_bytes)
+    parsed = parse_interchange(spark, path, spec, max_whole_bytes, empty_binary_is_null)
     seen = Observation(f"load_{name}_{uuid.uuid4().hex[:8]}")
     observed = parsed.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("_valid")).alias("bad"),
                               F.min(F.when(~F.col("_valid"), F.col("_file"))).alias("bad_file"))

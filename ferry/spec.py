@@ -15,6 +15,10 @@ TEXT_TYPES = {"char", "nchar", "varchar", "nvarchar", "text", "ntext"}
 FIXED_TYPES = {"char", "nchar"}
 BINARY_TYPES = {"binary", "varbinary", "image", "geography"}
 INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
+# Every source type that has a target type.
+KNOWN_TYPES = TEXT_TYPES | BINARY_TYPES | INTEGER_TYPES | {
+    "bit", "date", "datetime", "datetime2", "datetimeoffset", "smalldatetime", "decimal", "numeric", "money", "smallmoney", "float", "real",
+    "uniqueidentifier", "hierarchyid", "xml"}
 
 
 @dataclass(frozen=True)
