@@ -3,17 +3,21 @@ or counts the rows breaking it before a target is written.
 
 Row rules of one table are evaluated together in one aggregate (``rule_counts``), so a table is
 scanned once however many rules it has. Key rules group by the key with map-side partial counts, so
-a hot key costs one partial row per task rather than a shuffle of all its rows.
+a hot key costs one partial row per task rather than a shuffle of all its rows. ``count_violations``
+does both for many tables at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferry.operators.counts import row_digest
+
 
 def violates(rule: Column) -> Column:
     """True only where a CHECK rule is false; a NULL result passes, as in SQL."""
@@ -38,6 +42,61 @@ def rule_counts(df: DataFrame, rules: Sequence[tuple[tuple[str, ...], Column]],
     return counts.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
 
 
+@dataclass(frozen=True)
+class KeyRule:
+    """Rows that pass ``where`` and have no NULL in ``columns`` must not share their values.
+
+    A broken rule counts every row that shares its values with another, or with ``keep_first`` all but one of them.
+    """
+
+    labels: tuple[str, ...]
+    columns: tuple[str, ...]
+    where: Column | None = None
+    keep_first: bool = False
+
+
+#: Row rules whose results fit one number.
+RULES_PER_MASK = 62
+
+
+def count_violations(tables: Mapping[str, tuple[DataFrame, Sequence[tuple[tuple[str, ...], Column]], Sequence[KeyRule]]],
+                     labels: Sequence[str]) -> DataFrame:
+    """``table_name``, ``labels`` and ``violations`` for the row rules and key rules of many tables, zero counts included.
+
+    Every table is read once. A row becomes one small row for each key, holding a digest of the key, and one for the set
+    of row rules that it breaks, if any. All of them are counted by a single grouping, with partial counts in each task.
+    Rules with the same labels are added up.
+    """
+    spark = next(iter(tables.values()))[0].sparkSession
+    stacked, names = [], []
+    for table, (rows, row_rules, key_rules) in tables.items():
+        entries = []
+        for at in range(0, len(row_rules), RULES_PER_MASK):
+            some = row_rules[at:at + RULES_PER_MASK]
+            broken = sum((F.when(condition, 1 << bit).otherwise(0) for bit, (_, condition) in enumerate(some)), F.lit(0)).cast("long")
+            names += [(table, len(entries), bit, False, *values) for bit, (values, _) in enumerate(some)]
+            entries.append((broken != 0, broken, F.lit(0).cast("long")))
+        for rule in key_rules:
+            complete = reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in rule.columns])
+            names.append((table, len(entries), None, rule.keep_first, *rule.labels))
+            entries.append((complete if rule.where is None else complete & rule.where, *row_digest(rows.select(*rule.columns))))
+        each = F.array(*[F.when(counts, F.struct(F.lit(i).alias("entry"), one.alias("one"), two.alias("two")))
+                         for i, (counts, one, two) in enumerate(entries)])
+        stacked.append(rows.select(F.lit(table).alias("table_name"), F.inline(each)).where(F.col("entry").isNotNull()))
+    groups = reduce(DataFrame.unionByName, stacked).groupBy("table_name", "entry", "one", "two").agg(F.count("*").alias("n"))
+    rules = spark.createDataFrame(names, ", ".join(["table_name string", "entry int", "bit int", "keep_first boolean",
+                                                    *[f"{name} string" for name in labels]]))
+    # Sets of broken rules stay apart, as few as they are; digests of keys are added up before the rules get their names.
+    masks = rules.where("bit IS NOT NULL").select("table_name", "entry").distinct().withColumn("is_mask", F.lit(True))
+    sums = groups.join(F.broadcast(masks), ["table_name", "entry"], "left").groupBy(
+        "table_name", "entry", F.when(F.col("is_mask"), F.col("one")).alias("mask")).agg(
+        F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("beyond_first"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("sharing"))
+    met = rules.join(sums, ["table_name", "entry"], "left")
+    violations = F.when(F.col("bit").isNotNull(), F.when(F.expr("(mask & shiftleft(1L, bit)) <> 0"), F.col("rows"))).when(
+        F.col("keep_first"), F.col("beyond_first")).otherwise(F.col("sharing"))
+    return met.groupBy("table_name", *labels).agg(F.coalesce(F.sum(violations), F.lit(0)).cast("bigint").alias("violations"))
+
+
 def null_rules(columns: Sequence[str]) -> list[tuple[tuple[str, ...], Column]]:
     return [((c,), F.col(c).isNull()) for c in columns]
 
@@ -177,7 +236,8 @@ def orphan_references_by_parent(children: Sequence[tuple[str, DataFrame, str, st
     if not group:
         stacked = stacked.drop("_group")
         keys = keys.drop("_group")
-    orphans = stacked.join(keys, on, "left_anti")
+    # Not an anti join, which Spark would move below the grouping and repeat for every child.
+    orphans = stacked.join(keys.withColumn("_held", F.lit(True)), on, "left").where(F.col("_held").isNull())
     return orphans.select("relation", F.col("_ref").cast("string").alias("reference"),
                           F.col("n").cast("bigint").alias("rows"))
 

@@ -180,22 +180,19 @@ def row_rules(table: str, as_of=AS_OF_DAY) -> list[tuple[tuple[str, str], Column
 def audit_counts(tables: dict[str, DataFrame], as_of=AS_OF_DAY) -> DataFrame:
     """All audits as ``audit, table_name, rule_name, violations``.
 
-    Row rules of a table are evaluated together in one pass over it; key, unique and foreign-key
-    audits add one grouping each.
+    All rules of a table's own rows and keys are counted in one pass over it, and one grouping serves all tables;
+    foreign keys add a join for each parent.
     """
-    parts = []
+    rules = {}
     for t in TABLE_NAMES:
-        parts.append(C.rule_counts(tables[t], row_rules(t, as_of), ("audit", "rule_name"))
-                     .select("audit", F.lit(t).alias("table_name"), "rule_name", "violations"))
-        if TABLES[t].primary_key:
-            parts.append(C.check_primary_key(tables[t], TABLES[t].primary_key).select(
-                F.lit("audit_primary_keys").alias("audit"), F.lit(t).alias("table_name"),
-                F.lit("primary_key").alias("rule_name"),
-                (F.col("excess_rows") + F.col("null_key_rows")).alias("violations")))
-    for t, rule in _unique_rules():
-        parts.append(C.check_unique(tables[t], rule.columns, rule.filter()).select(
-            F.lit("audit_unique").alias("audit"), F.lit(t).alias("table_name"),
-            F.lit(rule.name).alias("rule_name"), F.col("rows_in_groups").alias("violations")))
+        spec, of_rows = TABLES[t], row_rules(t, as_of)
+        keys = [C.KeyRule(("audit_unique", r.name), r.columns, r.filter()) for r in spec.uniques]
+        if spec.primary_key:
+            label = ("audit_primary_keys", "primary_key")
+            of_rows.append((label, reduce(lambda a, b: a | b, [F.col(k).isNull() for k in spec.primary_key])))
+            keys.append(C.KeyRule(label, spec.primary_key, keep_first=True))
+        rules[t] = (tables[t], of_rows, keys)
+    parts = [C.count_violations(rules, ("audit", "rule_name")).select("audit", "table_name", "rule_name", "violations")]
     parts.append(foreign_key_counts(tables).select(
         F.lit("audit_foreign_keys").alias("audit"), F.col("child_table").alias("table_name"),
         F.col("relation").alias("rule_name"), F.col("orphan_rows").alias("violations")))

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,10 +70,25 @@ def test_guard_deletes_reports_missing_keys(spark):
     assert [r["k"] for r in C.guard_deletes(cur, new, ["k"]).collect()] == [2]
 
 
-def test_summary_rows_of_one_table_come_from_one_scan(spark, root):
-    from ferry.plans.catalog import read_sources
+def test_own_rules_of_a_table_come_from_one_scan(spark, root):
+    from ferry.plans.catalog import FOREIGN_KEYS, TABLE_NAMES, read_sources
     plan = audits.audit_counts(read_sources(spark, root, None))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation [") >= 12
+    parents = {(parent, column) for _, _, parent, column, _ in FOREIGN_KEYS}
+    assert len(re.findall(r"\bRelation \[", plan)) == len(TABLE_NAMES) + len(FOREIGN_KEYS) + len(parents)
+
+
+def test_rules_of_many_tables_are_counted_together(spark, monkeypatch):
+    monkeypatch.setattr(C, "RULES_PER_MASK", 2)
+    one = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (None, "b"), (2, None), (3, None)], "id int, code string")
+    two = spark.createDataFrame([], "id int")
+    rules = [(("null id",), F.col("id").isNull()), (("a code",), F.col("code") == "a"), (("no code",), F.col("code").isNull()),
+             (("never",), F.col("id") > 9)]
+    keys = [C.KeyRule(("id",), ("id",), keep_first=True), C.KeyRule(("code",), ("code",)), C.KeyRule(("both",), ("id", "code")),
+            C.KeyRule(("code of 1",), ("code",), F.col("id") == 1)]
+    got = C.count_violations({"one": (one, rules, keys), "two": (two, rules[:1], keys[:1])}, ("rule",))
+    assert {(r.table_name, r.rule): r.violations for r in got.collect()} == {
+        ("one", "null id"): 1, ("one", "a code"): 1, ("one", "no code"): 2, ("one", "never"): 0, ("one", "id"): 2, ("one", "code"): 3,
+        ("one", "both"): 2, ("one", "code of 1"): 2, ("two", "null id"): 0, ("two", "id"): 0}
 
 
 def test_cast_fit_counts_values_the_target_cannot_hold(spark):
