@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -92,6 +92,42 @@ def count_differences(source: DataFrame, target: DataFrame) -> DataFrame:
                     F.coalesce(F.sum("n"), zero).alias("source_rows"))
 
 
+#: Buckets of keys whose digests are compared before any row is.
+BUCKETS = 1 << 16
+
+
+def locate_changes(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """``row_key``, ``column_name`` and ``status`` for every value that differs between two versions of a table.
+
+    Rows are matched by ``key``. A row on one side only gives ``missing_in_target`` or ``missing_in_source`` with an
+    empty ``column_name``, one on both sides ``changed`` for each column with another value. NULLs are equal, text and
+    bytes compare exactly and numbers by value. Rows that share a key are matched in the order of their digests.
+
+    Both sides first add up the digests of their rows in buckets of keys. Only rows of buckets that differ are shuffled
+    and compared, so equal tables shuffle nothing but digests.
+    """
+    columns = source.columns
+    sides = [df.select(*columns, F.pmod(F.xxhash64(key), F.lit(BUCKETS)).alias("_bucket"), row_digest(df.select(*columns))[0].alias("_digest"))
+             for df in (source, target)]
+    sums = [side.groupBy(F.col("_bucket").alias("_in")).agg(F.count("*").alias("n"), F.sum(F.col("_digest").cast("decimal(20,0)")).alias("sum"))
+            for side in sides]
+    # At most one row for each bucket, so this is small whatever the tables' size.
+    differing = sums[0].unionByName(sums[1]).groupBy("_in", "n", "sum").agg(F.count("*").alias("sides")).where(
+        "sides = 1").select("_in").distinct()
+    in_order = Window.partitionBy(key).orderBy("_digest")
+    left, right = (side.join(F.broadcast(differing), F.col("_bucket") == F.col("_in"), "left_semi").select(
+        F.struct(*columns).alias(name), F.col(key).alias(f"{name}_key"), F.row_number().over(in_order).alias(f"{name}_turn"))
+        for side, name in zip(sides, ("old", "new")))
+    met = left.join(right, F.col("old_key").eqNullSafe(F.col("new_key")) & (F.col("old_turn") == F.col("new_turn")), "full_outer")
+
+    def found(column: str, status: str) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.lit(status).alias("status"))
+    changed = F.array_compact(F.array(*[F.when(~F.col("old")[c].eqNullSafe(F.col("new")[c]), found(c, "changed")) for c in columns]))
+    differences = (F.when(F.col("new_turn").isNull(), F.array(found("", "missing_in_target")))
+                   .when(F.col("old_turn").isNull(), F.array(found("", "missing_in_source"))).otherwise(changed))
+    return met.select(F.coalesce("old_key", "new_key").cast("string").alias("row_key"), F.inline(differences))
+
+
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """One row: ``rows`` and two sums of 64-bit row hashes over all columns.
 

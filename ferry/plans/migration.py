@@ -9,6 +9,7 @@ import os
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, as_completed
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from ferry.operators.enforce import ACCEPTED, KEY, RULE, UNIQUE, mark_broken_rul
 from ferry.plans.audits import AUDIT_SUMMARY_SQL, audit_counts, row_rules
 from ferry.plans.catalog import TABLE_NAMES, TABLES, read_source, read_sources
 from ferry.session import new_run_dir
-from ferry.operators.counts import count_differences, reconcile_contents
+from ferry.operators.counts import count_differences, locate_changes, reconcile_contents
 from ferry.sources.discovery import FoundTable
 from ferry.sources.interchange import export_table, load_table
 from ferry.sources.target import TargetDatabase
@@ -239,6 +240,14 @@ def sync_tables(target: TargetDatabase, sources: dict[str, DataFrame]) -> DataFr
         rows, "table_name string, added_rows bigint, removed_rows bigint, target_rows bigint"))
 
 
+def locate_changed_values(sources: Mapping[str, DataFrame], targets: Mapping[str, DataFrame], report: TargetDatabase) -> DataFrame:
+    """Every row and column that differs between source and target tables, matched by their first columns, so that a
+    migration found faulty can be repaired. Also written as the table ``changed_values``."""
+    parts = [locate_changes(source, targets[name], source.columns[0]).select(F.lit(name).alias("table_name"), "*")
+             for name, source in sources.items()]
+    return report.write("changed_values", reduce(DataFrame.unionByName, parts))
+
+
 # Every table moves with all its rows.
 MIGRATE_DATABASE_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS source_rows, count(*) AS target_rows, 'ok' AS status FROM {t}"

@@ -55,3 +55,17 @@ def test_value_moved_to_an_empty_neighbour_is_a_change(spark):
     one = spark.createDataFrame([(1, "x", None)], "k int, a string, b string")
     other = spark.createDataFrame([(1, None, "x")], "k int, a string, b string")
     assert counts.reconcile_contents({"t": one}, {"t": other}).first()["status"] == "changed"
+
+
+def test_changed_values_are_located(spark):
+    from ferry.operators.counts import locate_changes
+    ddl = "id int, a string, b binary, c double"
+    same = [(i, "x", b"y", 1.0) for i in range(50, 90)]
+    old = spark.createDataFrame([*same, (1, "a", None, 1.0), (2, "b", b"", 2.0), (3, "c", b"c", 3.0), (None, "n", None, None), (4, "t", None, 1.0), (4, "t", None, 1.0)], ddl)
+    new = spark.createDataFrame([*same, (1, "a ", b"", 1.0), (2, "b", b"", None), (5, "e", b"c", 3.0), (None, "n", None, None), (4, "t", None, 1.0)], ddl)
+    forth, back = ({tuple(r) for r in locate_changes(*pair, "id").collect()} for pair in ((old, new), (new, old)))
+    assert forth == {("1", "a", "changed"), ("1", "b", "changed"), ("2", "c", "changed"), ("3", "", "missing_in_target"),
+                     ("5", "", "missing_in_source"), ("4", "", "missing_in_target")}
+    swap = {"missing_in_target": "missing_in_source", "missing_in_source": "missing_in_target"}
+    assert back == {(key, column, swap.get(status, status)) for key, column, status in forth}
+    assert locate_changes(old, old, "id").count() == 0
