@@ -1,4 +1,5 @@
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -50,6 +51,8 @@ def test_types_round_money_pad_codes_and_fix_instants(spark):
 
 def test_defaults_fill_only_omitted_columns(spark):
     df = spark.createDataFrame([(1, None), (2, 5)], "businessentityid bigint, vacationhours smallint")
-    out = apply_defaults(df, TABLES["employee"]).collect()
+    named = ("businessentityid", "vacationhours", "salariedflag", "currentflag")
+    spec = replace(TABLES["employee"], columns=tuple(c for c in TABLES["employee"].columns if c.name in named))
+    out = apply_defaults(df, spec).collect()
     assert all(r.salariedflag is True and r.currentflag is True for r in out)
     assert out[0].vacationhours is None
