@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ DEFAULT_MAX_DEPTH = 100
 # Levels walked before the graph is searched for cycles. Most walks end sooner. Once a path has entered a cycle it stays
 # in reach of it, so every later frontier still shows the cycle.
 LEVELS_BEFORE_SEARCH = 6
+# Layers peeled off a graph before its chains are shortened too. Most hierarchies are gone by then.
+LAYERS_BEFORE_SHORTENING = 4
 
 
 class CycleError(RuntimeError):
@@ -184,25 +187,42 @@ def _stored(df: DataFrame, total_of: str | None = None):
     return (stored, got["rows"], got["total"]) if total_of else (stored, got["rows"])
 
 
-def nodes_on_cycles(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    """Nodes that reach themselves through one or more edges (column ``node``).
+def _peel(edges: DataFrame) -> tuple[DataFrame, int]:
+    """``edges`` without those from a node that none enters or to a node that none leaves, and their number."""
+    return _stored(edges.join(edges.select(F.col("d").alias("s")).distinct(), "s", "left_semi")
+                   .join(edges.select(F.col("s").alias("d")).distinct(), "d", "left_semi").select("s", "d"))
+
 
-    First peels nodes without incoming or outgoing edges, which cannot lie on a cycle, until nothing
-    changes. The rest is split into strongly connected components by forward min-label propagation and
-    a backward sweep from each component's smallest node. A node is on a cycle when its component has
-    two or more nodes or it has an edge to itself.
+def _shorten_chains(e: DataFrame) -> tuple[DataFrame, int]:
+    """Nodes to take out of chains as ``node``, ``before`` and ``after``, and their number.
+
+    These are nodes with one edge in and one out that come before both neighbours in a random order: about a third of
+    a chain, and never two in a row.
+    """
+    entered = e.groupBy(F.col("d").alias("node")).agg(F.min("s").alias("before"), F.count("*").alias("n_in"))
+    left = e.groupBy(F.col("s").alias("node")).agg(F.min("d").alias("after"), F.count("*").alias("n_out"))
+    seed = F.lit(uuid.uuid4().int % 2**31)
+    place = {c: F.struct(F.xxhash64(seed, c), F.col(c)) for c in ("node", "before", "after")}
+    return _stored(entered.join(left, "node").where(
+        (F.col("n_in") == 1) & (F.col("n_out") == 1) & (place["node"] < place["before"]) & (place["node"] < place["after"])
+    ).select("node", "before", "after"))
+
+
+def _link_past(e: DataFrame, taken: DataFrame) -> tuple[DataFrame, int]:
+    """``e`` with an edge from ``before`` to ``after`` in place of each node taken out, and its size."""
+    gone = taken.select("node")
+    kept = (e.join(gone.withColumnRenamed("node", "s"), "s", "left_anti")
+            .join(gone.withColumnRenamed("node", "d"), "d", "left_anti").select("s", "d"))
+    return _stored(kept.union(taken.select("before", "after")).distinct())
+
+
+def _components(e: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``label`` of the nodes on cycles; those that reach each other share a label.
+
+    Forward min-label propagation, then a backward sweep from each component's smallest node.
     """
-    e, size = _stored(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
-                      .select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct())
-    while True:
-        peeled = (e.join(e.select(F.col("d").alias("s")).distinct(), "s", "left_semi")
-                  .join(e.select(F.col("s").alias("d")).distinct(), "d", "left_semi"))
-        e, new_size = _stored(peeled.select("s", "d"))
-        if new_size == size:
-            break
-        size = new_size
     self_loops = e.where(F.col("s") == F.col("d")).select(F.col("s").alias("node"))
-    found: list[DataFrame] = [self_loops]
+    found: list[DataFrame] = []
     nodes, _ = _stored(e.select(F.col("s").alias("node")).union(e.select(F.col("d").alias("node"))).distinct())
     while size:
         labels, _, total = _stored(nodes.select("node", F.col("node").alias("label")), "label")
@@ -225,9 +245,42 @@ def nodes_on_cycles(edges: DataFrame, src: str, dst: str) -> DataFrame:
                 break
             member, members = grown, grown_size
         sizes = member.groupBy("label").agg(F.count("*").alias("n"))
-        found.append(member.join(sizes.where(F.col("n") >= 2), "label").select("node"))
+        large = sizes.where(F.col("n") >= 2).select("label")
+        found.append(member.join(large.union(self_loops).distinct(), "label", "left_semi").select("node", "label"))
         done = member.select("node")
         nodes, _ = _stored(nodes.join(done, "node", "left_anti"))
         e, size = _stored(same.join(done.withColumnRenamed("node", "s"), "s", "left_anti")
                           .join(done.withColumnRenamed("node", "d"), "d", "left_anti").select("s", "d"))
-    return reduce(DataFrame.unionByName, found).distinct()
+    return reduce(DataFrame.unionByName, found) if found else nodes.select("node", F.col("node").alias("label"))
+
+
+def nodes_on_cycles(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """Nodes that reach themselves through one or more edges (column ``node``).
+
+    First peels nodes without incoming or outgoing edges, which cannot lie on a cycle, and shortens chains, until
+    nothing changes: a chain or ring of any length is gone after a number of rounds that grows with the logarithm of
+    its length. What is left is split into strongly connected components. A node taken out of a chain is on a cycle
+    when its two neighbours were in the same component.
+    """
+    e, size = _stored(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+                      .select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct())
+    chains: list[DataFrame] = []
+    for layer in count():
+        e, left = _peel(e)
+        taken_out = 0
+        if left and (left == size or layer >= LAYERS_BEFORE_SHORTENING):
+            taken, taken_out = _shorten_chains(e)
+        if taken_out:
+            chains.append(taken)
+            e, left = _link_past(e, taken)
+        elif left == size or not left:
+            break
+        size = left
+    cyclic, found = _stored(_components(e, left))
+    if found:
+        for taken in reversed(chains):  # the last taken out had neighbours that stayed longest
+            ends = cyclic.select(F.col("node").alias("after"), F.col("label").alias("_label"))
+            between = (taken.join(cyclic.withColumnRenamed("node", "before"), "before").join(ends, "after")
+                       .where(F.col("label") == F.col("_label")).select("node", "label"))
+            cyclic, _ = _stored(cyclic.unionByName(between))
+    return cyclic.select("node")

@@ -1,8 +1,12 @@
 """Cycles, path copies and where-used on small graphs."""
 
+import random
+
 import pytest
 
-from ferry.operators.graph import COPIES, CycleError, bom_path_edges, shortest_levels_up, traverse_edges
+from ferry.operators import graph
+from ferry.operators.graph import (
+    COPIES, CycleError, bom_path_edges, nodes_on_cycles, shortest_levels_up, traverse_edges)
 from ferry.plans import bom
 from tests.conftest import same_rows
 
@@ -47,3 +51,41 @@ def test_levels_up_are_shortest_and_cycles_end(spark):
 
 def test_where_used_matches_sql(spark, root, duck):
     same_rows(bom.bom_where_used(spark, root), duck, bom.BOM_WHERE_USED_SQL)
+
+
+def reach_themselves(edges):
+    after = {}
+    for a, b in edges:
+        after.setdefault(a, set()).add(b)
+    found = set()
+    for start in after:
+        seen, todo = set(), [start]
+        while todo:
+            for node in after.get(todo.pop(), ()):
+                if node not in seen:
+                    seen.add(node)
+                    todo.append(node)
+        if start in seen:
+            found.add(start)
+    return found
+
+
+def test_nodes_on_cycles_match_a_search_from_every_node(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LAYERS_BEFORE_SHORTENING", 0)
+    draw = random.Random(5)
+    edges, base = [], 0
+    for nodes, n in ((12, 12), (15, 16), (20, 22), (9, 14), (30, 30), (4, 6)):  # separate graphs in one table
+        edges += [(base + draw.randrange(nodes), base + draw.randrange(nodes)) for _ in range(n)]
+        base += 100
+    got = [r.node for r in nodes_on_cycles(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()]
+    assert sorted(got) == sorted(reach_themselves(edges))
+
+
+def test_long_chains_and_rings_take_few_rounds(spark, monkeypatch):
+    chain = [(i, i + 1) for i in range(2_000)]
+    ring = [(20_000 + i, 20_000 + (i + 1) % 400) for i in range(400)]
+    peeled, peel = [], graph._peel
+    monkeypatch.setattr(graph, "_peel", lambda e: peeled.append(1) or peel(e))
+    found = nodes_on_cycles(spark.createDataFrame([*chain, *ring], "a long, b long"), "a", "b")
+    assert sorted(r.node for r in found.collect()) == [a for a, _ in ring]
+    assert len(peeled) < 50
