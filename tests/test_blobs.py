@@ -5,6 +5,7 @@ import pytest
 from ferry.operators.blobs import MissingValueError, audit_blobs, lookup_first, reconcile_blobs
 from ferry.plans import blobs
 from ferry.session import new_run_dir
+from ferry.sources import blobs as sinks
 from ferry.sources.blobs import BlobExportError, export_blobs
 from pyspark.sql import functions as F
 from tests.conftest import same_rows
@@ -42,6 +43,35 @@ def test_export_blobs_writes_exact_files(spark):
     assert sorted(os.listdir(folder)) == sorted(out.values())
 
 
+def test_killed_attempts_and_failed_runs_leave_no_files(spark, monkeypatch):
+    def killed_once(staging):
+        stage = stager(staging)
+
+        def write(batches):
+            from pyspark import TaskContext
+
+            for batch in stage(batches):
+                if TaskContext.get().attemptNumber() == 0 and not os.path.exists(f"{marks}/again"):
+                    os.makedirs(f"{marks}/again")
+                    with open(f"{staging}/left-behind", "wb") as f:
+                        f.write(b"half")
+                yield batch.assign(verified=intact)
+        return write
+
+    stager, marks = sinks._stager, new_run_dir(spark, "marks")
+    monkeypatch.setattr(sinks, "_stager", killed_once)
+    df = spark.createDataFrame([(str(i), f"n{i}", b"x" * i) for i in range(20)], "k string, name string, v binary")
+    folder, intact = new_run_dir(spark, "blobs"), True
+    export_blobs(df, "k", "name", "v", folder)
+    assert os.path.exists(f"{marks}/again")
+    assert sorted(os.listdir(folder)) == sorted(f"n{i}.bin" for i in range(20))
+    intact = False
+    with pytest.raises(BlobExportError):
+        export_blobs(df.withColumn("v", F.lit(b"changed")), "k", "name", "v", folder)
+    assert [os.path.getsize(f"{folder}/n{i}.bin") for i in range(20)] == list(range(20))
+    assert len(os.listdir(folder)) == 20
+
+
 def test_export_blobs_refuses_null_and_clashing_names(spark):
     folder = new_run_dir(spark, "blobs")
     with pytest.raises(BlobExportError):
