@@ -8,6 +8,7 @@ learned by expectation-maximisation from the words of a bounded sample of labell
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterable
 from typing import Iterator
 
@@ -16,9 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Numbers that are neither letters nor digits, such as fractions and superscripts.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 #: A word: letters only.
-_LETTERS = re.compile(r"[^\W\d_]+")
-#: Words are scored whole up to this length, longer ones in parts of it.
+_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+#: Words up to this length are scored many at a time, longer ones one by one.
 LONGEST = 32
 #: Words whose scores a Python worker remembers, and words or texts handled at a time.
 REMEMBERED, BLOCK = 1 << 18, 1 << 9
@@ -37,10 +40,26 @@ def read_pieces(model_file: str) -> list[str]:
 
 
 def words_of(text: str) -> list[str]:
-    words = _LETTERS.findall(text.lower())
-    if any(len(w) > LONGEST for w in words):
-        words = [w[at:at + LONGEST] for w in words for at in range(0, len(w), LONGEST)]
-    return words
+    return _LETTERS.findall(text.lower())
+
+
+def long_word_score(word: str, model: dict) -> np.ndarray:
+    """The same as ``word_scores`` for one word of any length. Sums are scaled up on the way, as they would vanish."""
+    index, longest, table = model["index"], model["longest"], model["table"]
+    word, scale = "▁" + word, np.zeros(table.shape[1])
+    sums = np.zeros((longest, table.shape[1]))  # for the last places, the latest at the end
+    sums[-1] = 1
+    for j in range(1, len(word) + 1):
+        spans = [(-k, index.get(word[j - k:j], -1 if k == 1 else -2)) for k in range(1, min(longest, j) + 1)]
+        places, found = zip(*(s for s in spans if s[1] != -2))
+        new = (sums[list(places)] * table[list(found)]).sum(axis=0)
+        sums[:-1] = sums[1:]
+        sums[-1] = new
+        if new.min() < 1e-100:
+            top = sums.max(axis=0)
+            sums /= top
+            scale += np.log(top)
+    return scale + np.log(np.maximum(sums[-1], 1e-300))
 
 
 def word_scores(words: list[str], model: dict) -> np.ndarray:
@@ -52,6 +71,10 @@ def word_scores(words: list[str], model: dict) -> np.ndarray:
     for at, word in enumerate(words):
         by_length.setdefault(len(word), []).append(at)
     for length, places in by_length.items():
+        if length > LONGEST:
+            for at in places:
+                scores[at] = long_word_score(words[at], model)
+            continue
         spans = [(i, j) for j in range(1, length + 2) for i in range(max(0, j - longest), j)]
         for start in range(0, len(places), BLOCK):
             some = places[start:start + BLOCK]

@@ -24,6 +24,22 @@ def test_word_score_sums_all_segmentations():
             assert score == pytest.approx(math.log(all_segmentations("▁" + word, table)))
 
 
+def test_words_of_any_length_are_scored_whole(monkeypatch):
+    pieces = sorted(["▁a", "a", "b", "ab", "ba", "▁ab", "▁", "aba"])
+    model = language.learn([("x", "aba", 3), ("x", "ab", 1), ("y", "bab", 2)], pieces)
+    words = ["a", "babab", "abcab" * 6]
+    together = language.word_scores(words, model)
+    monkeypatch.setattr(language, "LONGEST", 0)
+    assert language.word_scores(words, model) == pytest.approx(together)
+    # Without vanishing sums, each further repetition adds the same.
+    a, b, c = (language.long_word_score("abcab" * n, model) for n in (1000, 2000, 3000))
+    assert c - b == pytest.approx(b - a)
+
+
+def test_numerals_are_no_letters():
+    assert language.words_of("x² + ½ Ⅷ ٣ = Größe_ñ") == ["x", "größe", "ñ"]
+
+
 def test_odd_texts_have_a_defined_language(spark):
     model = language.learn([("x", "aba", 3), ("y", "cdc", 2)], ["a", "b", "c", "d", "▁"])
     docs = spark.createDataFrame([(1, None, "p"), (2, "", "q"), (3, "12 !?", "r"), (4, "Aba", None), (5, "cdc " * 100_000, "s"),
