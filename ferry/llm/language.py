@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Numbers that are neither letters nor digits, such as fractions and superscripts.
 _NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+#: A word, which may hold such numerals: a quick search.
+_WORDS = re.compile(r"[^\W\d_]+")
 #: A word: letters only.
 _LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 #: Words up to this length are scored many at a time, longer ones one by one.
@@ -40,7 +42,9 @@ def read_pieces(model_file: str) -> list[str]:
 
 
 def words_of(text: str) -> list[str]:
-    return _LETTERS.findall(text.lower())
+    text = text.lower()
+    words = _WORDS.findall(text)
+    return words if not words or "".join(words).isalpha() else _LETTERS.findall(text)
 
 
 def long_word_score(word: str, model: dict) -> np.ndarray:
