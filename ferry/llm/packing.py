@@ -2,7 +2,7 @@
 
 A configuration is a set of piece lengths that fit into one sequence. The program asks how often each is to be used so
 that all pieces are covered by as few sequences as possible. It sees only the histogram of lengths, which has at most
-as many entries as a sequence has tokens, so it costs the same for any corpus. Multiplicative weights price the
+as many entries as a sequence has tokens, so it costs the same for any corpus. An interior-point method prices the
 lengths, a knapsack recursion finds the best configuration for each price list, and multiplicities are rounded down. The
 few pieces that remain go best-fit. Where there are very many lengths, nearly all have configurations that fill a sequence
 to the last token, which no solution can better; those are used straight away. Spark then numbers the pieces of each
@@ -12,7 +12,7 @@ length and looks up their places.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -77,46 +77,83 @@ def _fill(pick: np.ndarray, first: int, capacity: int) -> list[int]:
     return configuration
 
 
-def solve_program(counts: np.ndarray, capacity: int, gap: float = 0.002, rate: float = 0.05,
-                  turns: int = 12, steps: int = 4000) -> list[tuple[list[int], float]]:
+def solve_program(counts: np.ndarray, capacity: int, known: Iterable[Sequence[int]] = (), least: float = 0,
+                  gap: float = 0.001, turns: int = 100) -> list[tuple[tuple[int, ...], float]]:
     """Configurations and how often to use each, in fractions, so that together they hold ``counts`` of each length.
 
-    Multiplicative weights: a length's weight falls as it gets covered, and the configuration worth most is used next.
-    The weights' mean gives prices, at which the knapsack recursion looks for better configurations. Ends when there
-    are none or the total is within ``gap`` of what the prices prove to be necessary.
+    Column generation: the program over the configurations found so far gives prices, at which the knapsack recursion
+    looks for better ones, for each length the best that holds it. Prices are drawn half way to those that prove the
+    most, which saves turns. Ends when the total is within ``gap`` of what is proven to be necessary. ``known``
+    configurations and a proven ``least`` number of sequences shorten the search.
     """
     lengths = np.flatnonzero(counts)
     pieces, pool, found = counts[lengths].astype(float), {}, []
-    prices = lengths / capacity
+
+    def add(configuration: Sequence[int]) -> None:
+        parts, times = np.unique(configuration, return_counts=True)
+        pool.setdefault(tuple(sorted(configuration)), (np.searchsorted(lengths, parts), times))
+
+    for configuration in (*known, *([int(length)] for length in lengths)):
+        add(configuration)
+    prices = proving = lengths / capacity
     for _ in range(turns if len(lengths) else 0):
-        pick, known = best_fillings(lengths, prices, capacity), len(pool)
-        for length in lengths:
-            configuration = tuple(sorted(_fill(pick, int(length), capacity)))
-            pool.setdefault(configuration, np.bincount(np.searchsorted(lengths, configuration), minlength=len(lengths)))
-        if len(pool) == known:
-            break
-        held = np.array([*pool.values()], float)
-        share = held / pieces
-        step = 1 / share.max(axis=1)
-        uses, covered, weights = np.zeros(len(pool)), np.zeros(len(lengths)), np.zeros(len(lengths))
-        for _ in range(steps):
-            weight = np.exp(rate * (covered.min() - covered))
-            weights += weight / weight.sum()
-            best = int((share @ weight).argmax())
-            uses[best] += step[best]
-            covered += step[best] * share[best]
-        prices = weights / pieces
-        prices /= (held @ prices).max()
-        if not covered.min():
-            continue
-        found = [(list(c), float(u)) for c, u in zip(pool, uses / covered.min()) if u]
-        # The next pass over the pool may still find configurations worth more than 1 at these prices.
-        worth = _worth(best_fillings(lengths, prices, capacity), dict(zip(lengths.tolist(), prices)), capacity)
-        if sum(u for _, u in found) <= (1 + gap) * (prices @ pieces) / max(worth, 1):
+        pick = best_fillings(lengths, prices, capacity)
+        worth = _worth(pick, dict(zip(lengths.tolist(), prices)), capacity)
+        if prices @ pieces / worth > least:
+            least, proving = prices @ pieces / worth, prices / worth
+        if found and sum(uses for _, uses in found) <= (1 + gap) * least:
             break
+        for length in lengths:
+            add(_fill(pick, int(length), capacity))
+        uses, dual, spare = _interior_point([*pool.values()], pieces, gap / 4)
+        found, prices = [*zip(pool, uses.tolist())], (proving + dual) / 2
+        if len(pool) > 6 * len(lengths) + 1000:  # those far too dear at these prices are found again if needed
+            pool = {configuration: held for (configuration, held), loss in zip(pool.items(), spare) if loss < 0.1}
     return found
 
 
+def _interior_point(columns: list[tuple[np.ndarray, np.ndarray]], pieces: np.ndarray,
+                    gap: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fewest uses of ``columns`` (places of lengths, how many of each) that cover ``pieces``, up to ``gap``.
+
+    Also returns the price of each length and what each column lacks to be worth a whole sequence at these prices.
+    """
+    n, m = len(pieces), len(columns)
+    sizes = np.array([len(places) for places, _ in columns])
+    place, column = np.concatenate([places for places, _ in columns]), np.repeat(np.arange(m), sizes)
+    share = np.concatenate([times for _, times in columns]) / pieces[place]
+    # Every two lengths of one column meet in a cell of the equations' matrix.
+    first = np.repeat(np.arange(len(place)), sizes[column])
+    second = np.arange(len(first)) - np.repeat(np.cumsum(sizes[column]) - sizes[column], sizes[column])
+    second += (np.cumsum(sizes) - sizes)[column[first]]
+    cell, product, owner = place[first] * n + place[second], share[first] * share[second], column[first]
+
+    def cover(uses: np.ndarray) -> np.ndarray:
+        return np.bincount(place, share * uses[column], n)
+
+    def worth(price: np.ndarray) -> np.ndarray:
+        return np.bincount(column, share * price[place], m)
+
+    uses, price = np.full(m, 2 / cover(np.ones(m)).min()), np.full(n, 0.5 / worth(np.ones(n)).max())
+    excess, spare = cover(uses) - 1, 1 - worth(price)
+    for _ in range(100):
+        distance = uses @ spare + price @ excess
+        if distance < gap * price.sum():
+            break
+        matrix = np.bincount(cell, product * (uses / spare)[owner], n * n).reshape(n, n)
+        matrix[np.diag_indices(n)] += excess / price
+        aim = 0.15 * distance / (m + n)
+        of_uses, of_excess = aim / spare - uses, aim / price - excess
+        price_step = np.linalg.solve(matrix, of_excess - cover(of_uses))
+        spare_step = -worth(price_step)
+        uses_step = of_uses - uses / spare * spare_step
+        steps = (uses, uses_step), (excess, of_excess - excess / price * price_step), (price, price_step), (spare, spare_step)
+        far = min(1.0, *(0.95 / (-step / value).max(initial=0.5) for value, step in steps))
+        for value, step in steps:
+            value += far * step
+    return uses, price / pieces, spare
+
+
 def _worth(pick: np.ndarray, prices: dict[int, float], capacity: int) -> float:
     """The total price of the best filling of an empty sequence."""
     total, room = 0.0, capacity

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from ferry.llm.packing import configurations, pack_documents
+from ferry.llm.packing import configurations, pack_documents, solve_program
 
 
 def test_configurations_cover_the_histogram_with_few_sequences():
@@ -30,6 +30,18 @@ def test_few_lengths_take_hardly_more_sequences_than_needed():
         assert sum(copies for _, copies in used) <= 1.01 * enough
 
 
+def test_program_is_solved_for_any_number_of_lengths():
+    rng = np.random.default_rng(3)
+    for spread in (0, 5, 20):
+        sizes = np.repeat((1900, 1300, 800), 1000) + rng.integers(-spread, spread + 1, 3000)
+        counts, covered = np.bincount(sizes, minlength=4097), np.zeros(4097)
+        found = solve_program(counts, 4096)
+        for configuration, uses in found:
+            assert sum(configuration) <= 4096
+            np.add.at(covered, list(configuration), uses)
+        assert (covered >= 0.999999 * counts).all() and sum(uses for _, uses in found) <= 1.002 * 1000
+
+
 def test_pieces_match_the_plain_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["", None, "Two words", "don't  stop\n\tnow " * 50, "Größe ΣΑΣ 12,5 İx " * 40, "x" * 500, "a b" * 100]
