@@ -4,8 +4,8 @@ A configuration is a set of piece lengths that fit into one sequence. The progra
 that all pieces are covered by as few sequences as possible. It sees only the histogram of lengths, which has at most
 as many entries as a sequence has tokens, so it costs the same for any corpus. An interior-point method prices the
 lengths, a knapsack recursion finds the best configuration for each price list, and multiplicities are rounded down. The
-few pieces that remain go best-fit. Where there are very many lengths, nearly all have configurations that fill a sequence
-to the last token, which no solution can better; those are used straight away. Spark then numbers the pieces of each
+few pieces that remain go best-fit. Often configurations that fill a sequence to the last token hold nearly all pieces,
+which no solution can better; where that is proven, the program isn't solved. Spark then numbers the pieces of each
 length and looks up their places.
 """
 
@@ -25,8 +25,6 @@ from ferry.llm.tokens import read_text, text_encoder
 
 #: Pieces that are numbered together in one task, on average.
 PIECES_PER_BUCKET = 20_000
-#: Up to this many lengths the program is solved; beyond, completely full configurations are taken.
-SOLVED_LENGTHS = 64
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -95,18 +93,19 @@ def solve_program(counts: np.ndarray, capacity: int, known: Iterable[Sequence[in
 
     for configuration in (*known, *([int(length)] for length in lengths)):
         add(configuration)
-    prices = proving = lengths / capacity
+    prices, proving, total = lengths / capacity, lengths / capacity, np.inf
     for _ in range(turns if len(lengths) else 0):
         pick = best_fillings(lengths, prices, capacity)
         worth = _worth(pick, dict(zip(lengths.tolist(), prices)), capacity)
         if prices @ pieces / worth > least:
             least, proving = prices @ pieces / worth, prices / worth
-        if found and sum(uses for _, uses in found) <= (1 + gap) * least:
+        if total <= (1 + gap) * least:
             break
         for length in lengths:
             add(_fill(pick, int(length), capacity))
-        uses, dual, spare = _interior_point([*pool.values()], pieces, gap / 4)
-        found, prices = [*zip(pool, uses.tolist())], (proving + dual) / 2
+        # Prices need to be no more exact than what is left to gain.
+        uses, dual, spare = _interior_point([*pool.values()], pieces, min(max(gap, total / least - 1), 0.2) / 4)
+        total, found, prices = uses.sum(), [*zip(pool, uses.tolist())], (proving + dual) / 2
         if len(pool) > 6 * len(lengths) + 1000:  # those far too dear at these prices are found again if needed
             pool = {configuration: held for (configuration, held), loss in zip(pool.items(), spare) if loss < 0.1}
     return found
@@ -163,47 +162,107 @@ def _worth(pick: np.ndarray, prices: dict[int, float], capacity: int) -> float:
     return total
 
 
-def configurations(counts: np.ndarray, capacity: int, rounds: int = 8, rate: float = 0.5) -> list[tuple[list[int], int]]:
-    """Configurations and how many sequences use each, covering ``counts[length]`` pieces of each length exactly.
+def fewest_sequences(counts: np.ndarray, capacity: int) -> int:
+    """A number of sequences that no packing of ``counts[length]`` pieces of each length can do without.
 
-    First come those of the solved program, rounded down, if there are few lengths. Then, in rounds, the lengths are
-    priced and each one, longest first, gets the best configuration that holds it. Only full configurations are used
-    there, half as often as the pieces left allow, so that no early choice uses a length up. Lengths that lag behind
-    get dearer. The rest goes best-fit.
+    Pieces over half a sequence need one each. For any least length, those of up to half a sequence and at least that
+    long only fit into what the long pieces leave free where it is enough for them, or else into further sequences.
     """
-    left, used = counts.astype(np.int64).copy(), []
-    prices = np.arange(capacity + 1) / capacity
+    number = np.concatenate([[0], np.cumsum(counts)])  # of pieces shorter than the index
+    volume = np.concatenate([[0], np.cumsum(counts * np.arange(capacity + 1))])
+    least, half = np.arange(capacity // 2 + 1), capacity // 2 + 1
+    shared = capacity - least + 1
+    free = capacity * (number[shared] - number[half]) - (volume[shared] - volume[half])
+    further = -(-(volume[half] - volume[least] - free) // capacity)
+    return int(number[-1] - number[half] + np.maximum(further, 0).max())
+
+
+class _Plan:
+    """Configurations in use and the pieces ``left`` of each length."""
 
-    def use(configuration: list[int], part: int = 1, most: float = np.inf) -> None:
+    def __init__(self, counts: np.ndarray):
+        self.left, self.used = counts.astype(np.int64).copy(), []
+
+    def use(self, configuration: Sequence[int], part: int = 1, most: float = np.inf) -> int:
+        """Use it as often as a ``part``th of the pieces left allows, but not over ``most`` times."""
         parts, times = np.unique(configuration, return_counts=True)
-        copies = int(min(-(-(left[parts] // times).min() // part), most))
+        copies = int(min(-(-(self.left[parts] // times).min() // part), most))
         if copies:
-            left[parts] -= copies * times
-            used.append((configuration, copies))
+            self.left[parts] -= copies * times
+            self.used.append((list(configuration), copies))
+        return copies
+
+    def fit_rest(self) -> list[tuple[list[int], int]]:
+        """Best fit: the longest piece, then always the longest that still fits."""
+        while self.left.any():
+            free, room, configuration = self.left.copy(), len(self.left) - 1, []
+            while len(fitting := np.flatnonzero(free[:room + 1])):
+                configuration.append(int(fitting[-1]))
+                free[configuration[-1]] -= 1
+                room -= configuration[-1]
+            self.use(configuration)
+        return self.used
+
+
+def configurations(counts: np.ndarray, capacity: int, gap: float = 0.002) -> list[tuple[list[int], int]]:
+    """Configurations and how many sequences use each, covering ``counts[length]`` pieces of each length exactly.
+
+    Completely full configurations are quickly found, and nothing betters them where they hold nearly all pieces. Unless
+    that is proven, up to ``gap``, the program is solved as well, and the plan with fewer sequences is taken.
+    """
+    full = _full_configurations(counts, capacity)
+    if _sequences(full) <= (1 + gap) * fewest_sequences(counts, capacity):
+        return full
+    return min(full, _program_configurations(counts, capacity, [c for c, _ in full], gap), key=_sequences)
+
+
+def _sequences(used: list[tuple[list[int], int]]) -> int:
+    return sum(copies for _, copies in used)
 
-    if np.count_nonzero(counts) <= SOLVED_LENGTHS:
-        for configuration, copies in sorted(solve_program(counts, capacity), key=lambda found: -found[1]):
-            use(configuration, most=copies // 1)
+
+def _full_configurations(counts: np.ndarray, capacity: int, rounds: int = 8, rate: float = 0.5) -> list[tuple[list[int], int]]:
+    """Full configurations first, the rest best-fit.
+
+    In rounds, the lengths are priced and each one, longest first, gets the best configuration that holds it. Only full
+    ones are used, half as often as the pieces left allow, so that no early choice uses a length up. Lengths that lag
+    behind get dearer.
+    """
+    plan, prices = _Plan(counts), np.arange(capacity + 1) / capacity
     for _ in range(rounds):
-        lengths = np.flatnonzero(left)
+        lengths = np.flatnonzero(plan.left)
         if not len(lengths):
             break
         pick = best_fillings(lengths, prices[lengths], capacity)
         for length in lengths[::-1]:
-            if left[length]:
+            if plan.left[length]:
                 configuration = _fill(pick, int(length), capacity)
                 if sum(configuration) == capacity:
-                    use(configuration, part=2)
-        lag = left[lengths] / counts[lengths]
+                    plan.use(configuration, part=2)
+        lag = plan.left[lengths] / counts[lengths]
         prices[lengths] *= np.exp(rate * (lag - lag.mean()))
-    while left.any():  # best fit: the longest piece, then always the longest that still fits
-        free, room, configuration = left.copy(), capacity, []
-        while len(fitting := np.flatnonzero(free[:room + 1])):
-            configuration.append(int(fitting[-1]))
-            free[configuration[-1]] -= 1
-            room -= configuration[-1]
-        use(configuration)
-    return used
+    return plan.fit_rest()
+
+
+def _program_configurations(counts: np.ndarray, capacity: int, known: list[Sequence[int]], gap: float,
+                            rounds: int = 8) -> list[tuple[list[int], int]]:
+    """The solved program's configurations, rounded down; then again for the pieces left, and the last ones best-fit.
+
+    Where rounding leaves less than half of the sequences, the configurations that lost most are used once more each.
+    """
+    plan = _Plan(counts)
+    for _ in range(rounds):
+        if not plan.left.any():
+            break
+        found = solve_program(plan.left, capacity, known, fewest_sequences(plan.left, capacity), gap)
+        missing = sum(uses for _, uses in found) / 2
+        for configuration, uses in found:
+            missing -= plan.use(configuration, most=uses // 1)
+        for configuration, _ in sorted(found, key=lambda part: -(part[1] % 1)):
+            if missing <= 0:
+                break
+            missing -= plan.use(configuration, most=1)
+        known = [c for c, uses in found if uses > 0.001 and plan.left[list(c)].all()]
+    return plan.fit_rest()
 
 
 def place_table(used: list[tuple[list[int], int]]) -> np.ndarray:

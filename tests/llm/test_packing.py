@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from ferry.llm.packing import configurations, pack_documents, solve_program
+from ferry.llm.packing import configurations, fewest_sequences, pack_documents, solve_program
 
 
 def test_configurations_cover_the_histogram_with_few_sequences():
@@ -30,6 +30,18 @@ def test_few_lengths_take_hardly_more_sequences_than_needed():
         assert sum(copies for _, copies in used) <= 1.01 * enough
 
 
+def test_more_lengths_take_no_more_sequences():
+    rng = np.random.default_rng(5)
+    for sizes, least in ((np.repeat((1900, 1300, 800), 3000) + rng.integers(-20, 21, 9000), 3000), (rng.integers(900, 1700, 20_000), None)):
+        counts = np.bincount(sizes, minlength=4097)
+        assert sum(copies for _, copies in configurations(counts, 4096)) <= 1.003 * (least or fewest_sequences(counts, 4096))
+
+
+def test_proven_number_of_sequences():
+    for sizes, least in (([6, 6, 5], 3), ([6, 4, 4, 4], 2), ([7, 7, 4, 4], 3), ([5, 5, 5], 2), ([1] * 21, 3), ([10, 9, 1], 2), ([], 0)):
+        assert fewest_sequences(np.bincount(np.array(sizes, int), minlength=11), 10) == least
+
+
 def test_program_is_solved_for_any_number_of_lengths():
     rng = np.random.default_rng(3)
     for spread in (0, 5, 20):
