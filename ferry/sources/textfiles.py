@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from ferry.session import new_run_dir
 
+#: Records that are joined at a time.
+_JOINED = 256
+
 
 def fill_files(records: DataFrame, line_sep: str, max_bytes: int) -> DataFrame:
     """One row for each file to write: ``value``, its records joined by ``line_sep``.
@@ -26,24 +29,43 @@ def fill_files(records: DataFrame, line_sep: str, max_bytes: int) -> DataFrame:
 
 
 def _fill(line_sep: str, max_bytes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    end = line_sep.encode()
+
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[str] = []
-        size = 0
+        # One growing buffer of UTF-8, handed on as it is: a file is held once, and no record becomes a Python object.
+        held = bytearray()
         for batch in batches:
-            bytes_of = pc.add(pc.binary_length(batch.column(0)), len(line_sep)).to_pylist()
-            for record, more in zip(batch.column(0).to_pylist(), bytes_of):
-                if held and size + more > max_bytes:
-                    yield _file(held, line_sep)
-                    held, size = [], 0
-                held.append(record)
-                size += more
+            records = batch.column(0)
+            ends = np.cumsum(pc.binary_length(records).to_numpy() + len(end))
+            start = 0
+            while start < len(records):
+                before = int(ends[start - 1]) if start else 0
+                stop = int(np.searchsorted(ends, before + max_bytes - len(held), side="right"))
+                if stop <= start:
+                    if held:
+                        yield _file(held, end)
+                        held = bytearray()
+                        continue
+                    stop = start + 1  # a single larger record
+                for at in range(start, stop, _JOINED):
+                    _append(held, records[at:min(at + _JOINED, stop)], end)
+                start = stop
         if held:
-            yield _file(held, line_sep)
+            yield _file(held, end)
     return fill
 
 
-def _file(records: list[str], line_sep: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([line_sep.join(records)], pa.string())], ["value"])
+def _append(held: bytearray, records: pa.Array, end: bytes) -> None:
+    """Add records, each with its terminator."""
+    rows = pa.ListArray.from_arrays(pa.array([0, len(records)], pa.int32()), records.cast(pa.binary()))
+    held += pc.binary_join(rows, end)[0].as_buffer()
+    held += end
+
+
+def _file(held: bytearray, end: bytes) -> pa.RecordBatch:
+    """The file as one value, without the last terminator, which the writer adds."""
+    places = pa.py_buffer(np.array([0, len(held) - len(end)], np.int32))
+    return pa.RecordBatch.from_arrays([pa.StringArray.from_buffers(1, places, pa.py_buffer(held))], ["value"])
 
 
 def largest_file(spark: SparkSession, path: str) -> int:

@@ -155,6 +155,23 @@ def test_no_file_exceeds_its_bound_but_for_one_large_record(spark):
     assert all(n <= 1000 or r == 1 for n, r in files) and len(files) == 6
 
 
+def test_filling_holds_a_file_only_once():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from ferry.sources.textfiles import _fill
+    size, text = 8 << 20, "e" * 1000
+    batches = (pa.RecordBatch.from_arrays([pa.array([text] * 1000)], ["record"]) for _ in range(30))
+    tracemalloc.start()
+    try:
+        file = next(_fill("\n", size)(batches))
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * size
+    finally:
+        tracemalloc.stop()
+    assert file.column(0).to_pylist() == ["\n".join([text] * (size // 1001))]
+
+
 def test_one_file_is_split_over_many_tasks(spark):
     from ferry.sources.textfiles import split_large_files
     draw = random.Random(4)
