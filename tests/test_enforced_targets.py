@@ -25,6 +25,21 @@ def test_each_stage_sees_what_the_one_before_left(spark):
                    (5, 0, ()), (6, 0, ()), (7, 0, ()), (8, 0, ()), (9, 0, ())]
 
 
+def test_rows_are_not_shuffled_for_few_verdicts(spark):
+    target = TargetDatabase.fresh(spark, "few_verdicts")
+    rows = spark.range(20_000).select(F.when(F.col("id") > 2, F.col("id")).alias("id"), F.sha2(F.col("id").cast("string"), 512).alias("code"))
+    marked = target.write("marked", mark_broken_rules(rows, []))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")  # far below the size of the rows
+    try:
+        judged = refuse_rows(marked, ["id"], [])
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(map(tuple, judged.groupBy("_stage").count().collect())) == [(0, 19_998), (2, 2)]  # NULL keys are equal
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_every_row_is_loaded_or_refused(spark, root, duck):
     for r in migration.migrate_enforcing_rules(spark, root).collect():
         assert r["source_rows"] == duck.execute(f"SELECT count(*) FROM {r['table_name']}").fetchone()[0]
