@@ -50,9 +50,16 @@ def test_killed_attempts_and_failed_runs_leave_no_files(spark, monkeypatch):
         def write(batches):
             from pyspark import TaskContext
 
+            def first() -> bool:  # several tasks may ask at once
+                os.makedirs(marks, exist_ok=True)
+                try:
+                    os.mkdir(f"{marks}/again")
+                except FileExistsError:
+                    return False
+                return True
+
             for batch in stage(batches):
-                if TaskContext.get().attemptNumber() == 0 and not os.path.exists(f"{marks}/again"):
-                    os.makedirs(f"{marks}/again")
+                if TaskContext.get().attemptNumber() == 0 and first():
                     with open(f"{staging}/left-behind", "wb") as f:
                         f.write(b"half")
                 yield batch.assign(verified=intact)
