@@ -17,6 +17,7 @@ from ferry.session import new_run_dir
 
 #: Records that are joined at a time.
 _JOINED = 256
+_NOTHING = pa.RecordBatch.from_arrays([pa.array([], pa.string())], ["value"])
 
 
 def fill_files(records: DataFrame, line_sep: str, max_bytes: int) -> DataFrame:
@@ -43,8 +44,11 @@ def _fill(line_sep: str, max_bytes: int) -> Callable[[Iterator[pa.RecordBatch]],
                 stop = int(np.searchsorted(ends, before + max_bytes - len(held), side="right"))
                 if stop <= start:
                     if held:
-                        yield _file(held, end)
-                        held = bytearray()
+                        file, held = _file(held, end), bytearray()
+                        yield file
+                        # Whoever takes the batches keeps the last one until the next comes: let go of the file before filling another.
+                        del file
+                        yield _NOTHING
                         continue
                     stop = start + 1  # a single larger record
                 for at in range(start, stop, _JOINED):

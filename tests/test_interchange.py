@@ -172,6 +172,25 @@ def test_filling_holds_a_file_only_once():
     assert file.column(0).to_pylist() == ["\n".join([text] * (size // 1001))]
 
 
+def test_a_written_file_is_let_go_before_the_next_is_filled():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from ferry.sources.textfiles import _fill
+    size, text = 8 << 20, "e" * 1000
+    batches = (pa.RecordBatch.from_arrays([pa.array([text] * 1000)], ["record"]) for _ in range(60))
+    written = 0
+    tracemalloc.start()
+    try:
+        for file in _fill("\n", size)(batches):  # holds each batch until the next one comes
+            written += file.num_rows
+        assert tracemalloc.get_traced_memory()[1] < 1.5 * size
+    finally:
+        tracemalloc.stop()
+    assert written == 8
+
+
 def test_one_file_is_split_over_many_tasks(spark):
     from ferry.sources.textfiles import split_large_files
     draw = random.Random(4)
