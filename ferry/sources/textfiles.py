@@ -100,7 +100,8 @@ def split_large_files(spark: SparkSession, path: str) -> DataFrame:
         F.count_if("_turn").alias("turns"), F.sum(F.octet_length("value") + 1).alias("bytes"), F.first("_size").alias("size")).select(
         "_file", "_block", F.coalesce(F.sum("turns").over(earlier), F.lit(0)).alias("_before"),
         ((F.sum("turns").over(whole) % 2 == 0) & (F.sum("bytes").over(whole) == F.col("size"))).alias("_file_ok"))
-    placed = lines.join(blocks, ["_file", "_block"]).withColumn("_turns", F.col("_turns") + F.col("_before"))
+    # Spark can't tell how few blocks there are, and would shuffle every line to join them.
+    placed = lines.join(F.broadcast(blocks), ["_file", "_block"]).withColumn("_turns", F.col("_turns") + F.col("_before"))
     sound, inside = placed.filter("_file_ok"), (F.col("_turns") % 2 == 1) | F.col("_turn")
     # The line that opens a quote and those up to its end have seen 2n and 2n + 1 such lines before them.
     parts = sound.filter(inside).groupBy("_file", F.floor(F.col("_turns") / 2)).agg(

@@ -213,6 +213,19 @@ def test_one_file_is_split_over_many_tasks(spark):
     assert sorted(os.path.basename(r._file) for r in rows if not r._file_ok) == ["cut.txt", "open.txt"]
 
 
+def test_splitting_a_file_does_not_shuffle_its_lines(spark):
+    from ferry.sources.textfiles import split_large_files
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with files too large to broadcast
+    try:
+        rows = split_large_files(spark, _write(spark, GOOD * 3))
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r.record for r in rows.collect()] == [GOOD[:-1]] * 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_file_cut_inside_its_first_record_fails(spark):
     from ferry.sources.interchange import parse_interchange
     path = _write(spark, GOOD[:10])
