@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ferry.session import new_run_dir
 
-#: Records that are joined at a time.
-_JOINED = 256
+#: Bytes of records that are joined at a time: large records must not be held a second time beside their file.
+_JOINED = 1 << 20
 _NOTHING = pa.RecordBatch.from_arrays([pa.array([], pa.string())], ["value"])
 
 
@@ -40,8 +40,7 @@ def _fill(line_sep: str, max_bytes: int) -> Callable[[Iterator[pa.RecordBatch]],
             ends = np.cumsum(pc.binary_length(records).to_numpy() + len(end))
             start = 0
             while start < len(records):
-                before = int(ends[start - 1]) if start else 0
-                stop = int(np.searchsorted(ends, before + max_bytes - len(held), side="right"))
+                stop = _reach(ends, start, max_bytes - len(held))
                 if stop <= start:
                     if held:
                         file, held = _file(held, end), bytearray()
@@ -51,14 +50,20 @@ def _fill(line_sep: str, max_bytes: int) -> Callable[[Iterator[pa.RecordBatch]],
                         yield _NOTHING
                         continue
                     stop = start + 1  # a single larger record
-                for at in range(start, stop, _JOINED):
-                    _append(held, records[at:min(at + _JOINED, stop)], end)
-                start = stop
+                while start < stop:
+                    upto = min(max(_reach(ends, start, _JOINED), start + 1), stop)
+                    _append(held, records[start:upto], end)
+                    start = upto
         if held:
             yield _file(held, end)
     return fill
 
 
+def _reach(ends: np.ndarray, start: int, size: int) -> int:
+    """The first record that no longer fits when those from ``start`` on fill ``size`` bytes."""
+    return int(np.searchsorted(ends, (int(ends[start - 1]) if start else 0) + size, side="right"))
+
+
 def _append(held: bytearray, records: pa.Array, end: bytes) -> None:
     """Add records, each with its terminator."""
     rows = pa.ListArray.from_arrays(pa.array([0, len(records)], pa.int32()), records.cast(pa.binary()))

@@ -191,6 +191,23 @@ def test_a_written_file_is_let_go_before_the_next_is_filled():
     assert written == 8
 
 
+def test_large_records_are_not_held_beside_their_file():
+    import pyarrow as pa
+
+    from ferry.sources.textfiles import _fill
+    texts = [letter * (1 << 20) for letter in "abcdefghijklmnopqrstuvwx"]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["record"])
+    usual = pa.default_memory_pool()
+    counted = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(counted)
+    try:
+        files = list(_fill("\r\n", 64 << 20)(iter([batch])))
+        assert counted.max_memory() < 4 << 20
+    finally:
+        pa.set_memory_pool(usual)
+    assert [file.column(0).to_pylist() for file in files] == [["\r\n".join(texts)]]
+
+
 def test_one_file_is_split_over_many_tasks(spark):
     from ferry.sources.textfiles import split_large_files
     draw = random.Random(4)
